@@ -137,73 +137,3 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     15 contract columns (the two come back as NULL, with a warning)."""
     exports = read_exports(spark, data_dir).drop("dti", "purpose")
     return C.clean_loans(exports)
-
-
-# Reference SQL (DuckDB) for the clean loan table; other checks build on it.
-CLEAN_LOANS_SQL = r"""
-WITH raw AS (
-  SELECT *,
-    CASE WHEN regexp_full_match(trim(id, {ws}), '[+-]?[0-9]+')
-         THEN TRY_CAST(trim(id, {ws}) AS BIGINT) END AS loan_id
-  FROM loan_exports
-), latest AS (
-  SELECT * FROM raw WHERE loan_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY loan_id
-          ORDER BY exported_at DESC, source_file DESC, line_no DESC) = 1
-), tok AS (
-  SELECT loan_id,
-    CASE WHEN loan_status IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A')
-         THEN NULL ELSE trim(loan_status, {ws}) END AS st,
-    {num_fields}
-  FROM latest
-)
-SELECT loan_id, loan_amnt, term, int_rate, grade, emp_length, home_ownership, annual_inc,
-       purpose, dti, delinq_2yrs, fico_range_low, open_acc, pub_rec, revol_util,
-       CAST(CASE WHEN st IN ('Charged Off', 'Default', 'Late (31-120 days)', 'Late (16-30 days)',
-                             'Does not meet the credit policy. Status:Charged Off') THEN 1
-                 WHEN st IN ('Fully Paid', 'Does not meet the credit policy. Status:Fully Paid')
-                 THEN 0 END AS INTEGER) AS loan_status
-FROM tok
-WHERE st IN ('Charged Off', 'Default', 'Late (31-120 days)', 'Late (16-30 days)',
-             'Does not meet the credit policy. Status:Charged Off',
-             'Fully Paid', 'Does not meet the credit policy. Status:Fully Paid')
-"""
-
-
-def _tok(c: str) -> str:
-    return (f"CASE WHEN {c} IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A') "
-            f"THEN NULL ELSE {c} END")
-
-
-# DuckDB spelling of the whitespace trimmed from fields.
-WS_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
-
-
-def _trim(expr: str) -> str:
-    return f"trim({expr}, {WS_SQL})"
-
-
-def _num(expr: str) -> str:
-    t = _trim(expr)
-    v = (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-         f"THEN TRY_CAST({t} AS DOUBLE) END")
-    return f"CASE WHEN isfinite({v}) THEN {v} END"
-
-
-def _fields_sql() -> str:
-    def t(c):
-        return _trim(_tok(c))
-    parts = [f"{_num(_tok(c))} AS {c}" for c in C.NUMERIC_COLUMNS]
-    parts += [f"{_num('replace(' + _tok(c) + ', ' + repr('%') + ', ' + repr('') + ')')} AS {c}"
-              for c in C.PERCENT_COLUMNS]
-    parts.append(f"{t('term')} AS term")
-    parts.append(f"upper({t('grade')}) AS grade")
-    parts.append(f"CASE WHEN {t('emp_length')} IS NULL OR {t('emp_length')} IN ('nan', 'n/a', 'N/A') "
-                 f"THEN 'Unknown' ELSE {t('emp_length')} END AS emp_length")
-    parts.append(f"CASE WHEN upper({t('home_ownership')}) IN ('ANY', 'NONE') THEN 'OTHER' "
-                 f"ELSE upper({t('home_ownership')}) END AS home_ownership")
-    parts.append(f"{_tok('purpose')} AS purpose")
-    return ",\n    ".join(parts)
-
-
-CLEAN_LOANS_SQL = CLEAN_LOANS_SQL.replace("{num_fields}", _fields_sql()).replace("{ws}", WS_SQL)
