@@ -44,7 +44,9 @@ UNKNOWN_YEARS = -1
 CATEGORY_NULLS = {"home_ownership": "NAN", "purpose": "nan"}
 CODE_COLUMNS = {"home_ownership": "home_enc", "purpose": "purpose_enc"}
 
-# Code tables up to this many values are broadcast to the join.
+# Code tables up to this many values become literal lookups; up to the
+# second limit they are broadcast to a join; beyond it they are shuffled.
+LITERAL_CODES_LIMIT = 1_000
 BROADCAST_CODES_LIMIT = 100_000
 
 
@@ -125,9 +127,25 @@ def category_codes(df: DataFrame, columns=tuple(CODE_COLUMNS)) -> DataFrame:
                          "n_loans")
 
 
-def apply_codes(df: DataFrame, codes: DataFrame, column: str, out: str) -> DataFrame:
+def code_maps(codes: DataFrame, limit: int = LITERAL_CODES_LIMIT) -> dict | None:
+    """{column: {value: code}} when the code table is small enough to inline
+    as literal lookups (checked with one count), else None."""
+    if codes.count() > limit:
+        return None
+    maps: dict = {}
+    for r in codes.collect():
+        maps.setdefault(r["column"], {})[r["value"]] = r["code"]
+    return maps
+
+
+def apply_codes(df: DataFrame, codes: DataFrame, column: str, out: str,
+                maps: dict | None = None) -> DataFrame:
     """Add ``out``: the code of ``column``'s value; a value the table lacks
-    gets one past the last code."""
+    gets one past the last code. Small tables become a literal lookup; large
+    ones are joined (broadcast when their size allows)."""
+    if maps is not None:
+        known = maps.get(column, {})
+        return df.withColumn(out, lookup(category_value(column), known, len(known)).cast("double"))
     table = codes.where(F.col("column") == column).select(
         F.col("value").alias("_cv"), F.col("code").alias("_code"))
     size = table.count()
@@ -147,6 +165,7 @@ class Preparation:
     codes: DataFrame | None = None
     residual_medians: dict = field(default_factory=dict)
     residual_counts: dict = field(default_factory=dict)
+    maps: dict | None = None
 
     def derive(self, loans: DataFrame) -> DataFrame:
         """Steps 1-2: fill the first medians and derive the 16 features
@@ -158,7 +177,7 @@ class Preparation:
             "inc_to_loan": income_to_loan(), "monthly_payment_est": monthly_payment_est(),
         })
         for column, out in CODE_COLUMNS.items():
-            derived = apply_codes(derived, self.codes, column, out)
+            derived = apply_codes(derived, self.codes, column, out, self.maps)
         ids = [c for c in ("loan_id", "app_id") if c in derived.columns]
         tail = [c for c in (LABEL, "split") if c in derived.columns]
         return derived.select(*ids, *[F.col(f).cast("double").alias(f) for f in FEATURES], *tail)
@@ -176,8 +195,8 @@ class Preparation:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Preparation:
         meta = json.loads(spark.read.json(path + "/meta").first()["meta"])
-        return cls(meta["first_medians"], spark.read.parquet(path + "/codes"),
-                   meta["residual_medians"])
+        codes = spark.read.parquet(path + "/codes")
+        return cls(meta["first_medians"], codes, meta["residual_medians"], {}, code_maps(codes))
 
 
 def fit_preparation(loans: DataFrame, strict: bool = True) -> Preparation:
@@ -187,19 +206,25 @@ def fit_preparation(loans: DataFrame, strict: bool = True) -> Preparation:
     an error naming it (a median cannot be learned for it)."""
     first = column_medians(loans, FIRST_IMPUTE)
     codes = category_codes(loans).cache()
-    prep = Preparation({c: m for c, (_, m) in first.items()}, codes, {})
+    prep = Preparation({c: m for c, (_, m) in first.items()}, codes, {}, {}, code_maps(codes))
     derived = prep.derive(loans)
     nulls = derived.agg(*[F.count_if(F.col(f).isNull()).alias(f) for f in FEATURES]).first()
     need = [f for f in FEATURES if nulls[f] > 0]
     residual = column_medians(derived, need)
-    empty = [f for f in need if residual[f][1] is None]
-    if empty and strict:
-        raise ValueError("feature has no values to learn a median from: " + ", ".join(empty))
     prep.residual_medians = {f: residual[f][1] for f in need if residual[f][1] is not None}
     prep.residual_counts = {f: (nulls[f], residual[f][1]) for f in need}
+    if strict:
+        require_complete(prep)
     return prep
 
 
+def require_complete(prep: Preparation) -> None:
+    """Fail naming every feature that was NULL on all rows it was fitted on."""
+    empty = [f for f, (_, m) in prep.residual_counts.items() if m is None]
+    if empty:
+        raise ValueError("feature is NULL on every row: " + ", ".join(empty))
+
+
 def residual_report(derived: DataFrame) -> DataFrame:
     """Per feature still holding NULLs: how many are filled and the median."""
     spark = derived.sparkSession

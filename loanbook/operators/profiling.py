@@ -170,9 +170,34 @@ def correlation_matrix(features: DataFrame, variables=(*FEATURES, LABEL)) -> Dat
     """Pearson correlation of every pair (a after b in ``variables``) over the
     rows where both are present; NULL for a constant side or < 2 rows.
 
-    All pairs come from one aggregation pass of co-moment sums."""
+    When no variable has a gap (one counting pass checks), MLlib computes the
+    whole matrix in one tree aggregation of the Gram matrix; otherwise each
+    pair's co-moments are aggregated over its complete rows."""
     variables = list(variables)
     pairs = [(variables[i], variables[j]) for i in range(len(variables)) for j in range(i)]
+    gaps = features.agg(F.count("*").alias("_n"), *[
+        F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).alias(c)
+        for c in variables]).first()
+    if gaps["_n"] >= 2 and not any(gaps[c] for c in variables):
+        return _dense_correlations(features, variables, pairs)
+    return _pairwise_correlations(features, pairs)
+
+
+def _dense_correlations(features: DataFrame, variables, pairs) -> DataFrame:
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+    vec = VectorAssembler(inputCols=variables, outputCol="_v").transform(
+        features.select(*[F.col(c).cast("double").alias(c) for c in variables]))
+    m = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+    index = {c: i for i, c in enumerate(variables)}
+    rows = []
+    for a, b in pairs:
+        v = float(m[index[a], index[b]])
+        rows.append((a, b, None if v != v else max(-1.0, min(1.0, v))))
+    return features.sparkSession.createDataFrame(rows, "a string, b string, corr double")
+
+
+def _pairwise_correlations(features: DataFrame, pairs) -> DataFrame:
     aggs = []
     for k, (a, b) in enumerate(pairs):
         ya, xb = F.col(a).cast("double"), F.col(b).cast("double")

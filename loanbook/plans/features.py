@@ -48,10 +48,20 @@ def label_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.category_codes(clean_loan_table(spark, data_dir))
 
 
+_PREP: dict = {}
+
+
+def fitted_preparation(spark: SparkSession, data_dir: str) -> FE.Preparation:
+    """Medians and codes learned from all clean loans, once per session."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _PREP:
+        _PREP[key] = FE.fit_preparation(clean_loan_table(spark, data_dir), strict=False)
+    return _PREP[key]
+
+
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 features before residual imputation (NULLs remain)."""
-    loans = clean_loan_table(spark, data_dir)
-    return FE.fit_preparation(loans, strict=False).derive(loans)
+    return fitted_preparation(spark, data_dir).derive(clean_loan_table(spark, data_dir))
 
 
 def impute_residual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +72,18 @@ def approx_impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.approx_medians(clean_loan_table(spark, data_dir), FE.FIRST_IMPUTE)
 
 
+_FEATURES: dict = {}
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 16 complete features and the label, fitted on all clean loans."""
-    loans = clean_loan_table(spark, data_dir)
-    return FE.fit_preparation(loans).transform(loans)
+    """The 16 complete features and the label, fitted on all clean loans;
+    checkpointed once per session."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _FEATURES:
+        prep = fitted_preparation(spark, data_dir)
+        FE.require_complete(prep)
+        _FEATURES[key] = prep.transform(clean_loan_table(spark, data_dir)).checkpoint()
+    return _FEATURES[key]
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

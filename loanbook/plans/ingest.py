@@ -7,16 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import cleaning as C
-from loanbook.session import output_dir
+from loanbook.session import checkpoint_dir, output_dir
 from loanbook.sources.tables import read_exports
 
 # Rows of an export, one per delivered line, kept apart by this key.
 KEY = ["source_file", "line_no"]
 
 
+_CLEAN: dict = {}
+
+
 def clean_loan_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean loan table computed from the exports (not written)."""
-    return C.clean_loans(read_exports(spark, data_dir))
+    """The clean loan table computed from the exports.
+
+    Many jobs start from it, so it is computed once per session and data
+    folder and checkpointed to the shared checkpoint folder: later jobs read
+    the materialised table instead of re-cleaning the exports, and its
+    lineage is cut."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _CLEAN:
+        checkpoint_dir(spark)
+        _CLEAN[key] = C.clean_loans(read_exports(spark, data_dir)).checkpoint()
+    return _CLEAN[key]
 
 
 def ingest_loan_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from loanbook.operators import evaluation as EV
 from loanbook.operators import features as FE
 from loanbook.operators import models as MO
 from loanbook.operators import sampling as SA
+from loanbook.plans.features import feature_table, fitted_preparation
 from loanbook.plans.ingest import clean_loan_table
 from loanbook.session import checkpoint_dir, output_dir
 
@@ -52,9 +53,9 @@ def fitted_run(spark: SparkSession, data_dir: str, forest_trees: int = MO.FOREST
     if key in _RUNS:
         return _RUNS[key]
     checkpoint_dir(spark)
-    loans = clean_loan_table(spark, data_dir).checkpoint()
-    prep = FE.fit_preparation(loans)
-    features = prep.transform(loans).checkpoint()
+    loans = clean_loan_table(spark, data_dir)
+    features = feature_table(spark, data_dir)
+    prep = fitted_preparation(spark, data_dir)
     split = SA.stratified_split(features).checkpoint()
     balanced_ids = SA.upsample_minority(split)
     balanced = balanced_ids.select("loan_id").join(features, "loan_id").checkpoint()

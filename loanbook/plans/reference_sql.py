@@ -569,9 +569,9 @@ FROM loan_applications GROUP BY 1, 2
 """
 
 APPLICATION_VERSIONS_SQL = """
-SELECT app_id, received_at, min(ingested_at) AS ingested_at,
-       arg_min(channel, ingested_at) AS channel, arg_min(loan_amnt, ingested_at) AS loan_amnt
-FROM loan_applications GROUP BY app_id, received_at
+SELECT app_id, received_at, ingested_at, channel, loan_amnt
+FROM loan_applications
+QUALIFY row_number() OVER (PARTITION BY app_id, received_at ORDER BY ingested_at) = 1
 """
 
 HOURLY_APPLICATIONS_SQL = f"""
