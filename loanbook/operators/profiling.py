@@ -166,6 +166,10 @@ def default_rate_by_grade(loans: DataFrame) -> DataFrame:
     return default_rate_by(loans, "grade", keep=GRADES)
 
 
+def default_rate_by_purpose(loans: DataFrame) -> DataFrame:
+    return default_rate_by(loans, "purpose")
+
+
 def correlation_matrix(features: DataFrame, variables=(*FEATURES, LABEL)) -> DataFrame:
     """Pearson correlation of every pair (a after b in ``variables``) over the
     rows where both are present; NULL for a constant side or < 2 rows.

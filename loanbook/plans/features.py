@@ -129,5 +129,11 @@ def default_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.default_rate_by_grade(clean_loan_table(spark, data_dir))
 
 
+def default_rate_by_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate per stated loan purpose (text as delivered), with the
+    overall rate; missing purposes count only in the overall row."""
+    return P.default_rate_by_purpose(clean_loan_table(spark, data_dir))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.correlation_matrix(feature_table(spark, data_dir))

@@ -331,6 +331,13 @@ UNION ALL
 SELECT 'overall', NULL, count(*), avg(loan_status) FROM ({CLEAN_LOANS})
 """
 
+PURPOSE_RATES_SQL = f"""
+SELECT 'group' AS level, purpose, count(*) AS n_loans, avg(loan_status) AS default_rate
+FROM ({CLEAN_LOANS}) WHERE purpose IS NOT NULL GROUP BY purpose
+UNION ALL
+SELECT 'overall', NULL, count(*), avg(loan_status) FROM ({CLEAN_LOANS})
+"""
+
 _VARS = (*FEATURES, "loan_status")
 CORRELATIONS_SQL = "WITH t AS (" + FEATURE_TABLE_SQL + ")\n" + "\nUNION ALL\n".join(
     f"SELECT '{a}' AS a, '{b}' AS b, CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) > 0 "

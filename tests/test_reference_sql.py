@@ -53,6 +53,7 @@ CASES = {
     "int_rate_box_stats": (FT.int_rate_box_stats, S.INT_RATE_BOX_SQL),
     "default_rate_by_emp_length": (FT.default_rate_by_emp_length, S.EMP_LENGTH_RATES_SQL),
     "default_rate_by_grade": (FT.default_rate_by_grade, S.GRADE_RATES_SQL),
+    "default_rate_by_purpose": (FT.default_rate_by_purpose, S.PURPOSE_RATES_SQL),
     "correlation_matrix": (FT.correlation_matrix, S.CORRELATIONS_SQL),
     "roc_auc": (P.roc_auc, S.ROC_AUC_SQL),
     "average_precision": (P.average_precision, S.AVERAGE_PRECISION_SQL),
