@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Whole-field tokens that mean "missing" in delivered CSV files.
@@ -52,7 +52,8 @@ def parse_decimal(c: str | Column) -> Column:
     """
     t = trim_ws(col_of(c))
     v = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    # NaN compares above infinity in Spark, so one test drops NaN and +-inf.
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
 def parse_percent(c: str | Column) -> Column:
@@ -60,6 +61,30 @@ def parse_percent(c: str | Column) -> Column:
     return parse_decimal(F.replace(null_tokens(c), F.lit("%"), F.lit("")))
 
 
+def parse_number_columns(df: DataFrame, numeric=(), percent=(), keep=(),
+                         prefix: str = "") -> DataFrame:
+    """Parse text columns into finite doubles in three projections.
+
+    Layer one applies the null-token rule and trims (percent columns also
+    lose every '%'); layer two reads plain decimals; layer three drops
+    non-finite values. Each layer references the previous one's columns
+    twice, so Catalyst keeps the layers apart instead of repeating the regex
+    and the cast in one expression; this runs several times faster than the
+    single nested expression of :func:`parse_decimal`. Output: ``keep``
+    columns, then ``<prefix><name>`` for every parsed column."""
+    keep, numeric, percent = list(keep), list(numeric), list(percent)
+    names = numeric + percent
+    trimmed = df.select(*keep, *[trim_ws(null_tokens(c)).alias(c) for c in numeric],
+                        *[trim_ws(F.replace(null_tokens(c), F.lit("%"), F.lit(""))).alias(c)
+                          for c in percent])
+    read = trimmed.select(*keep, *[
+        F.when(F.col(c).rlike(DECIMAL_PATTERN), F.col(c).try_cast("double")).alias(c)
+        for c in names])
+    return read.select(*keep, *[
+        F.when(F.abs(F.col(c)) < F.lit(float("inf")), F.col(c)).alias(prefix + c)
+        for c in names])
+
+
 def parse_integer_id(c: str | Column) -> Column:
     """The trimmed text as a BIGINT when it is an integer, else NULL."""
     t = trim_ws(col_of(c))

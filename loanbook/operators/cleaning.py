@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.text import (
-    clean_text, lookup, null_tokens, parse_decimal, parse_integer_id, parse_percent,
+    clean_text, lookup, null_tokens, parse_decimal, parse_integer_id, parse_number_columns,
+    parse_percent,
 )
 
 # Status texts (after trimming, case-sensitive) that mean the loan defaulted.
@@ -227,14 +228,29 @@ def latest_snapshots(df: DataFrame, payload: Sequence[str]) -> DataFrame:
 
 def prepare_rows(df: DataFrame) -> DataFrame:
     """Raw export rows with normalised headers, loan_id and clean fields
-    (status as its 0/1 label) next to the snapshot version columns."""
+    (status as its 0/1 label) next to the snapshot version columns.
+
+    Text rules run in one projection; numbers are parsed by the layered
+    projections of :func:`parse_number_columns`, which keep each regex and
+    cast to a single evaluation per field."""
     df = normalize_headers(df)
     require_status(df)
-    exprs = field_exprs(df.columns)
-    cols = [parse_integer_id("id").alias("loan_id"),
-            *[F.col(c) for c in SNAPSHOT_ORDER if c in df.columns]]
-    cols += [expr.alias(name) for name, expr in exprs.items()]
-    return df.select(*cols)
+    present = set(df.columns)
+    numeric = [c for c in NUMERIC_COLUMNS if c in present]
+    percent = [c for c in PERCENT_COLUMNS if c in present]
+    text = {name: expr for name, expr in field_exprs(df.columns).items()
+            if name not in numeric and name not in percent}
+    if "fico_range_low" not in present:
+        # Derived from another column: an expression, not a parsed field.
+        numeric_derived = {"fico_range_low": text.pop("fico_range_low")}
+    else:
+        numeric_derived = {}
+    version = [c for c in SNAPSHOT_ORDER if c in present]
+    base = df.select(parse_integer_id("id").alias("loan_id"), *version,
+                     *[expr.alias(name) for name, expr in {**text, **numeric_derived}.items()],
+                     *numeric, *percent)
+    keep = ["loan_id", *version, *text, *numeric_derived]
+    return parse_number_columns(base, numeric, percent, keep=keep)
 
 
 def clean_loans(exports: DataFrame, warn: bool = True) -> DataFrame:

@@ -39,6 +39,17 @@ def assemble(df: DataFrame, features=FEATURES) -> DataFrame:
                            handleInvalid="error").transform(df)
 
 
+def training_input(df: DataFrame, features, label_col: str) -> DataFrame:
+    """Assembled vectors and label, spread over at least the session's
+    default parallelism: MLlib's passes run one task per partition, and a
+    small, coalesced training set would otherwise train on a few cores."""
+    data = assemble(df, features).select(VECTOR, F.col(label_col).cast("double"))
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < parallelism:
+        data = data.repartition(parallelism)
+    return data
+
+
 @dataclass
 class PopulationScaler:
     """z = (x - mean) / sd with the population deviation; sd 0 counts as 1."""
@@ -84,7 +95,7 @@ def train_logistic(train: DataFrame, features=FEATURES, label_col: str = LABEL,
                             regParam=1.0 / (C * n), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, tol=tol,
                             family="binomial")
-    return lr.fit(assemble(train, features).select(VECTOR, F.col(label_col).cast("double")))
+    return lr.fit(training_input(train, features, label_col))
 
 
 def logistic_coefficients(model, features=FEATURES) -> list[tuple[str, float]]:
@@ -102,8 +113,8 @@ def train_forest(train: DataFrame, features=FEATURES, label_col: str = LABEL,
                                 maxDepth=max_depth, minInstancesPerNode=min_leaf,
                                 featureSubsetStrategy=features_per_split, impurity="gini",
                                 bootstrap=True, subsamplingRate=1.0, seed=seed,
-                                cacheNodeIds=True, maxMemoryInMB=1024)
-    return rf.fit(assemble(train, features).select(VECTOR, F.col(label_col).cast("double")))
+                                cacheNodeIds=True)
+    return rf.fit(training_input(train, features, label_col))
 
 
 def predict(model, df: DataFrame, features=FEATURES, cutoff: float = PREDICT_CUTOFF) -> DataFrame:

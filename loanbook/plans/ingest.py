@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.functions.text import clean_text, null_tokens, parse_number_columns
 from loanbook.operators import cleaning as C
 from loanbook.session import checkpoint_dir, output_dir
 from loanbook.sources.tables import read_exports
@@ -43,7 +44,6 @@ def read_loan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines with null-like tokens turned into NULL, other text kept."""
     rows = C.distinct_rows(read_exports(spark, data_dir).select(
         *KEY, "id", "loan_amnt", "int_rate", "emp_length", "loan_status"))
-    from loanbook.functions.text import null_tokens
     return rows.select(*KEY, *[null_tokens(c).alias(c) for c in
                                ("id", "loan_amnt", "int_rate", "emp_length", "loan_status")])
 
@@ -96,9 +96,8 @@ def _rows(spark, data_dir, *cols):
 
 
 def parse_percent(spark: SparkSession, data_dir: str) -> DataFrame:
-    from loanbook.functions.text import parse_percent as pp
-    return _rows(spark, data_dir, "int_rate", "revol_util").select(
-        *KEY, pp("int_rate").alias("int_rate"), pp("revol_util").alias("revol_util"))
+    rows = _rows(spark, data_dir, *C.PERCENT_COLUMNS)
+    return parse_number_columns(rows, percent=C.PERCENT_COLUMNS, keep=KEY)
 
 
 def fico_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +108,8 @@ def fico_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    from loanbook.functions.text import null_tokens, parse_decimal
     rows = _rows(spark, data_dir, *C.NUMERIC_COLUMNS)
-    return rows.select(*KEY, *[parse_decimal(null_tokens(c)).alias(c) for c in C.NUMERIC_COLUMNS])
+    return parse_number_columns(rows, numeric=C.NUMERIC_COLUMNS, keep=KEY)
 
 
 def normalize_emp_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +135,6 @@ def label_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose status maps to a label; no dedupe by loan id here."""
-    from loanbook.functions.text import clean_text
     rows = _rows(spark, data_dir, "id", "loan_status")
     labelled = rows.select(*KEY, clean_text("id").alias("id"),
                            C.label_status_expr().alias("loan_status"))
