@@ -65,7 +65,8 @@ def stratified_split(df: DataFrame, label_col: str = "loan_status", id_col: str
 
 def upsample_minority(split: DataFrame, label_col: str = "loan_status",
                       id_col: str = "loan_id", seed: int = SEED,
-                      rows_per_partition: int = 1_000_000) -> DataFrame:
+                      rows_per_partition: int = 1_000_000,
+                      broadcast_rows: int = 2_000_000) -> DataFrame:
     """Training rows balanced: every class-0 row once (draw NULL) and n0
     draws with replacement from the class-1 rows (draw 0..n0-1).
 
@@ -85,6 +86,11 @@ def upsample_minority(split: DataFrame, label_col: str = "loan_status",
         F.pmod(F.xxhash64(F.lit(seed), F.lit("draw"), F.col("id")), F.lit(n1)).alias("_idx"))
     minority = train.where(F.col(label_col) == 1).select(
         id_col, label_col, (F.col("_rank") - F.col("_quota")).alias("_idx"))
+    # With few minority rows every index is drawn very often; the counted
+    # minority side is then small enough to broadcast, so no task receives
+    # a hot index's draws. Otherwise draws spread evenly over n1 indexes.
+    if n1 <= broadcast_rows:
+        minority = F.broadcast(minority)
     drawn = draws.join(minority, "_idx").select(id_col, label_col, "draw")
     majority = train.where(F.col(label_col) == 0).select(
         id_col, label_col, F.lit(None).cast("bigint").alias("draw"))
