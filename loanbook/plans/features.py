@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanbook.operators import features as FE
 from loanbook.operators import profiling as P
 from loanbook.plans.ingest import clean_loan_table
-from loanbook.session import output_dir
+from loanbook.session import materialize, output_dir
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +77,13 @@ _FEATURES: dict = {}
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 complete features and the label, fitted on all clean loans;
-    checkpointed once per session."""
+    materialised once per session in the checkpoint folder."""
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _FEATURES:
         prep = fitted_preparation(spark, data_dir)
         FE.require_complete(prep)
-        _FEATURES[key] = prep.transform(clean_loan_table(spark, data_dir)).checkpoint()
+        _FEATURES[key] = materialize(prep.transform(clean_loan_table(spark, data_dir)),
+                                     "features")
     return _FEATURES[key]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.text import clean_text, null_tokens, parse_number_columns
 from loanbook.operators import cleaning as C
-from loanbook.session import checkpoint_dir, output_dir
+from loanbook.session import materialize, output_dir
 from loanbook.sources.tables import read_exports
 
 # Rows of an export, one per delivered line, kept apart by this key.
@@ -27,8 +27,7 @@ def clean_loan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     lineage is cut."""
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _CLEAN:
-        checkpoint_dir(spark)
-        _CLEAN[key] = C.clean_loans(read_exports(spark, data_dir)).checkpoint()
+        _CLEAN[key] = materialize(C.clean_loans(read_exports(spark, data_dir)), "clean-loans")
     return _CLEAN[key]
 
 

@@ -3,8 +3,9 @@
 One fitted run (feature preparation, split, balanced training set, scaler,
 logistic regression and forest) is shared by every job of a session and
 data folder, so the forest is trained once, not once per report. The feature
-table and the balanced training set are checkpointed to the session's shared
-checkpoint folder, which cuts their lineage before MLlib iterates over them.
+table, the split and the balanced training set are written as Parquet in the
+session's shared checkpoint folder, which cuts their lineage before MLlib
+iterates over them.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from loanbook.operators import models as MO
 from loanbook.operators import sampling as SA
 from loanbook.plans.features import feature_table, fitted_preparation
 from loanbook.plans.ingest import clean_loan_table
-from loanbook.session import checkpoint_dir, output_dir
+from loanbook.session import checkpoint_dir, materialize, output_dir
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
@@ -56,9 +57,9 @@ def fitted_run(spark: SparkSession, data_dir: str, forest_trees: int = MO.FOREST
     loans = clean_loan_table(spark, data_dir)
     features = feature_table(spark, data_dir)
     prep = fitted_preparation(spark, data_dir)
-    split = SA.stratified_split(features).checkpoint()
+    split = materialize(SA.stratified_split(features), "split")
     balanced_ids = SA.upsample_minority(split)
-    balanced = balanced_ids.select("loan_id").join(features, "loan_id").checkpoint()
+    balanced = materialize(balanced_ids.select("loan_id").join(features, "loan_id"), "balanced")
     scaler = MO.PopulationScaler.fit(balanced)
     logistic = MO.train_logistic(scaler.transform(balanced))
     forest = MO.train_forest(balanced, n_trees=forest_trees, max_depth=forest_depth)
