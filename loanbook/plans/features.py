@@ -51,11 +51,12 @@ def label_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 _PREP: dict = {}
 
 
-def fitted_preparation(spark: SparkSession, data_dir: str) -> FE.Preparation:
+def fitted_preparation(spark: SparkSession, data_dir: str,
+                       nrows: int | None = None) -> FE.Preparation:
     """Medians and codes learned from all clean loans, once per session."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, nrows or None)
     if key not in _PREP:
-        _PREP[key] = FE.fit_preparation(clean_loan_table(spark, data_dir), strict=False)
+        _PREP[key] = FE.fit_preparation(clean_loan_table(spark, data_dir, nrows), strict=False)
     return _PREP[key]
 
 
@@ -75,14 +76,14 @@ def approx_impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 _FEATURES: dict = {}
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str, nrows: int | None = None) -> DataFrame:
     """The 16 complete features and the label, fitted on all clean loans;
     materialised once per session in the checkpoint folder."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, nrows or None)
     if key not in _FEATURES:
-        prep = fitted_preparation(spark, data_dir)
+        prep = fitted_preparation(spark, data_dir, nrows)
         FE.require_complete(prep)
-        _FEATURES[key] = materialize(prep.transform(clean_loan_table(spark, data_dir)),
+        _FEATURES[key] = materialize(prep.transform(clean_loan_table(spark, data_dir, nrows)),
                                      "features")
     return _FEATURES[key]
 

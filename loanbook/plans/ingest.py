@@ -3,6 +3,8 @@ that show each cleaning rule on its own."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +20,19 @@ KEY = ["source_file", "line_no"]
 _CLEAN: dict = {}
 
 
-def clean_loan_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_loan_table(spark: SparkSession, data_dir: str, nrows: int | None = None) -> DataFrame:
     """The clean loan table computed from the exports.
 
     Many jobs start from it, so it is computed once per session and data
     folder and checkpointed to the shared checkpoint folder: later jobs read
     the materialised table instead of re-cleaning the exports, and its
     lineage is cut."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, nrows or None)
     if key not in _CLEAN:
-        _CLEAN[key] = materialize(C.clean_loans(read_exports(spark, data_dir)), "clean-loans")
+        exports = read_exports(spark, data_dir)
+        if nrows:
+            exports = C.limit_rows(C.drop_banner_rows(C.distinct_rows(exports)), nrows)
+        _CLEAN[key] = materialize(C.clean_loans(exports), "clean-loans")
     return _CLEAN[key]
 
 
@@ -39,6 +44,16 @@ def ingest_loan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def ingest_export_csv(spark: SparkSession, csv_path: str, table_path: str,
+                      multi_line: bool = True) -> DataFrame:
+    """Clean delivered export CSV files (a file, folder or glob) and write
+    the clean loan table to ``table_path``; returns the written table."""
+    from loanbook.sources.tables import read_export_csv_rows
+    C.clean_loans(read_export_csv_rows(spark, csv_path, multi_line)) \
+        .write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
 def read_loan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines with null-like tokens turned into NULL, other text kept."""
     rows = C.distinct_rows(read_exports(spark, data_dir).select(
@@ -71,15 +86,16 @@ def quarantine_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Export time that separates the existing table from the newly delivered batch.
-BATCH_START = "2019-04-01 00:00:00"
+# Export time (UTC) that separates the existing table from the new batch.
+BATCH_START = datetime(2019, 4, 1, tzinfo=timezone.utc)
 
 
 def merge_export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exports delivered from April 2019 into the table cleaned from
     the earlier ones; merging the same batch again changes nothing."""
     exports = read_exports(spark, data_dir)
-    cut = F.col("exported_at") >= F.to_timestamp(F.lit(BATCH_START))
+    micros = int(BATCH_START.timestamp()) * 1_000_000
+    cut = F.col("exported_at") >= F.timestamp_micros(F.lit(micros))
     existing = C.clean_loans_versioned(exports.where(~cut))
     batch = C.clean_loans_versioned(exports.where(cut))
     merged = C.merge_snapshots(existing, batch)

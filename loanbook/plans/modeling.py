@@ -47,23 +47,23 @@ _RUNS: dict = {}
 
 
 def fitted_run(spark: SparkSession, data_dir: str, forest_trees: int = MO.FOREST_TREES,
-               forest_depth: int = MO.FOREST_DEPTH) -> FittedRun:
-    """Fit (once per session, data folder and forest size) and save the
-    preparation, scaler and both models."""
-    key = (spark.sparkContext.applicationId, data_dir, forest_trees, forest_depth)
+               forest_depth: int = MO.FOREST_DEPTH, nrows: int | None = None) -> FittedRun:
+    """Fit (once per session, data folder, row limit and forest size) and
+    save the preparation, scaler and both models."""
+    key = (spark.sparkContext.applicationId, data_dir, forest_trees, forest_depth, nrows or None)
     if key in _RUNS:
         return _RUNS[key]
     checkpoint_dir(spark)
-    loans = clean_loan_table(spark, data_dir)
-    features = feature_table(spark, data_dir)
-    prep = fitted_preparation(spark, data_dir)
+    loans = clean_loan_table(spark, data_dir, nrows)
+    features = feature_table(spark, data_dir, nrows)
+    prep = fitted_preparation(spark, data_dir, nrows)
     split = materialize(SA.stratified_split(features), "split")
     balanced_ids = SA.upsample_minority(split)
     balanced = materialize(balanced_ids.select("loan_id").join(features, "loan_id"), "balanced")
     scaler = MO.PopulationScaler.fit(balanced)
     logistic = MO.train_logistic(scaler.transform(balanced))
     forest = MO.train_forest(balanced, n_trees=forest_trees, max_depth=forest_depth)
-    models = output_dir(spark, "models")
+    models = output_dir(spark, "models" if not nrows else f"models_first_{nrows}_rows")
     prep.save(spark, models + "/preparation")
     scaler.save(spark, models + "/scaler")
     logistic.write().overwrite().save(models + "/logistic")

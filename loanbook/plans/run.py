@@ -40,7 +40,7 @@ def score_test_loans(run, model) -> DataFrame:
 def run_credit_risk(spark: SparkSession, data_dir: str, nrows: int | None = None,
                     recovery_rate: float = PO.RECOVERY_RATE) -> DataFrame:
     out = output_dir(spark, "run")
-    run = fitted_run(spark, data_dir)
+    run = fitted_run(spark, data_dir, nrows=nrows)
     loans = run.loans
     loans.write.mode("overwrite").parquet(out + "/clean_loans")
     run.features.write.mode("overwrite").parquet(out + "/features")

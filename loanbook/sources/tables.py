@@ -8,6 +8,7 @@ prunes the columns a job does not use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.session import join_path
@@ -100,3 +101,18 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False,
     header = reader.option("inferSchema", False).csv(path).columns
     text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
     return reader.schema(text_schema).csv(path)
+
+
+def read_export_csv_rows(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Delivered export CSV files as export rows: every field as text plus
+    ``source_file`` (the file name), ``exported_at`` (the file's modification
+    time) and ``line_no``, increasing with the position in the file.
+
+    With ``multi_line`` each file is read by one task, so ``line_no`` follows
+    the file order (it is not the literal line number when quoted fields
+    span lines)."""
+    raw = read_export_csv(spark, path, multi_line=multi_line)
+    fields = raw.columns
+    with_meta = raw.select(*fields, F.col("_metadata.file_name").alias("source_file"),
+                           F.col("_metadata.file_modification_time").alias("exported_at"))
+    return with_meta.withColumn("line_no", F.monotonically_increasing_id() + 1)

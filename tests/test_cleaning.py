@@ -171,3 +171,12 @@ def test_merge_is_idempotent(spark):
     expected = sorted(tuple(r) for r in C.clean_loans(df, warn=False).collect())
     assert sorted(tuple(r) for r in C.resolved(once).collect()) == expected
     assert sorted(tuple(r) for r in C.resolved(twice).collect()) == expected
+
+
+def test_csv_delivery_end_to_end(spark, tmp_path):
+    from loanbook.plans.ingest import ingest_export_csv
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "export_a.csv").write_text(DIRTY_CSV)
+    table = ingest_export_csv(spark, str(tmp_path / "in"), str(tmp_path / "clean"))
+    assert sorted(r.loan_id for r in table.collect()) == [1, 2, 4, 5]
+    assert table.columns == ["loan_id", *C.CONTRACT_NAMES]
