@@ -41,13 +41,21 @@ def assemble(df: DataFrame, features=FEATURES) -> DataFrame:
 
 def training_input(df: DataFrame, features, label_col: str) -> DataFrame:
     """Assembled vectors and label, spread over at least the session's
-    default parallelism: MLlib's passes run one task per partition, and a
-    small, coalesced training set would otherwise train on a few cores."""
+    default parallelism and persisted: MLlib's passes run one task per
+    partition (a small, coalesced training set would train on a few cores)
+    and read the input once per tree level."""
     data = assemble(df, features).select(VECTOR, F.col(label_col).cast("double"))
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if data.rdd.getNumPartitions() < parallelism:
         data = data.repartition(parallelism)
-    return data
+    return data.persist()
+
+
+def _fit(estimator, data: DataFrame):
+    try:
+        return estimator.fit(data)
+    finally:
+        data.unpersist()
 
 
 @dataclass
@@ -95,7 +103,7 @@ def train_logistic(train: DataFrame, features=FEATURES, label_col: str = LABEL,
                             regParam=1.0 / (C * n), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, tol=tol,
                             family="binomial")
-    return lr.fit(training_input(train, features, label_col))
+    return _fit(lr, training_input(train, features, label_col))
 
 
 def logistic_coefficients(model, features=FEATURES) -> list[tuple[str, float]]:
@@ -114,7 +122,7 @@ def train_forest(train: DataFrame, features=FEATURES, label_col: str = LABEL,
                                 featureSubsetStrategy=features_per_split, impurity="gini",
                                 bootstrap=True, subsamplingRate=1.0, seed=seed,
                                 cacheNodeIds=True)
-    return rf.fit(training_input(train, features, label_col))
+    return _fit(rf, training_input(train, features, label_col))
 
 
 def predict(model, df: DataFrame, features=FEATURES, cutoff: float = PREDICT_CUTOFF) -> DataFrame:
