@@ -72,7 +72,10 @@ def upsample_minority(split: DataFrame, label_col: str = "loan_status",
 
     Draw i takes the class-1 training row whose index (rank among the class's
     training rows) is hash(seed, i) mod n1, so the draws are repeatable and
-    are generated and joined in parallel."""
+    are generated and joined in parallel. Every column of ``split`` other
+    than the split bookkeeping is carried, so a split already joined to its
+    features yields the balanced training rows directly (no second join on
+    a repeatedly drawn loan id)."""
     train = split.where(F.col("split") == "train")
     counts = {r[label_col]: r["n"] for r in
               train.groupBy(label_col).agg(F.count("*").alias("n")).collect()}
@@ -84,14 +87,15 @@ def upsample_minority(split: DataFrame, label_col: str = "loan_status",
     draws = spark.range(0, n0, 1, parts).select(
         F.col("id").alias("draw"),
         F.pmod(F.xxhash64(F.lit(seed), F.lit("draw"), F.col("id")), F.lit(n1)).alias("_idx"))
+    carried = [c for c in split.columns if c not in ("split", "_rank", "_quota")]
     minority = train.where(F.col(label_col) == 1).select(
-        id_col, label_col, (F.col("_rank") - F.col("_quota")).alias("_idx"))
+        *carried, (F.col("_rank") - F.col("_quota")).alias("_idx"))
     # With few minority rows every index is drawn very often; the counted
     # minority side is then small enough to broadcast, so no task receives
     # a hot index's draws. Otherwise draws spread evenly over n1 indexes.
     if n1 <= broadcast_rows:
         minority = F.broadcast(minority)
-    drawn = draws.join(minority, "_idx").select(id_col, label_col, "draw")
+    drawn = draws.join(minority, "_idx").select(*carried, "draw")
     majority = train.where(F.col(label_col) == 0).select(
-        id_col, label_col, F.lit(None).cast("bigint").alias("draw"))
+        *carried, F.lit(None).cast("bigint").alias("draw"))
     return majority.unionByName(drawn)

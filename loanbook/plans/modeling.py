@@ -58,8 +58,9 @@ def fitted_run(spark: SparkSession, data_dir: str, forest_trees: int = MO.FOREST
     features = feature_table(spark, data_dir, nrows)
     prep = fitted_preparation(spark, data_dir, nrows)
     split = materialize(SA.stratified_split(features), "split")
-    balanced_ids = SA.upsample_minority(split)
-    balanced = materialize(balanced_ids.select("loan_id").join(features, "loan_id"), "balanced")
+    # One row per loan on both sides, so this join has no hot key.
+    split_features = split.join(features.drop("loan_status"), "loan_id")
+    balanced = materialize(SA.upsample_minority(split_features).drop("draw"), "balanced")
     scaler = MO.PopulationScaler.fit(balanced)
     logistic = MO.train_logistic(scaler.transform(balanced))
     forest = MO.train_forest(balanced, n_trees=forest_trees, max_depth=forest_depth)
