@@ -55,15 +55,15 @@ NUMERIC_COLUMNS = ("loan_amnt", "annual_inc", "dti", "delinq_2yrs", "fico_range_
                    "open_acc", "pub_rec")
 PERCENT_COLUMNS = ("int_rate", "revol_util")
 
-# The clean loan table: loan_id, then the 15 contract columns in this order.
-CONTRACT_COLUMNS = (
+# The clean loan table: loan_id, then the 15 loan columns in this order.
+LOAN_COLUMNS = (
     ("loan_amnt", "double"), ("term", "string"), ("int_rate", "double"),
     ("grade", "string"), ("emp_length", "string"), ("home_ownership", "string"),
     ("annual_inc", "double"), ("purpose", "string"), ("dti", "double"),
     ("delinq_2yrs", "double"), ("fico_range_low", "double"), ("open_acc", "double"),
     ("pub_rec", "double"), ("revol_util", "double"), ("loan_status", "int"),
 )
-CONTRACT_NAMES = tuple(name for name, _ in CONTRACT_COLUMNS)
+LOAN_COLUMN_NAMES = tuple(name for name, _ in LOAN_COLUMNS)
 
 ROW_KEY = ("source_file", "line_no")
 SNAPSHOT_ORDER = ("exported_at", "source_file", "line_no")
@@ -195,14 +195,14 @@ def require_status(df: DataFrame) -> None:
 
 
 def conform_schema(df: DataFrame, warn: bool = True) -> DataFrame:
-    """loan_id and the 15 contract columns in fixed order; absent columns are
+    """loan_id and the 15 loan columns in fixed order; absent columns are
     added as typed NULLs, with a warning naming each."""
-    missing = [name for name in CONTRACT_NAMES if name not in df.columns]
+    missing = [name for name in LOAN_COLUMN_NAMES if name not in df.columns]
     if missing and warn:
         warnings.warn("clean loans lack columns filled with NULL: " + ", ".join(missing),
                       stacklevel=2)
     cols = [F.col("loan_id").cast("bigint")]
-    for name, dtype in CONTRACT_COLUMNS:
+    for name, dtype in LOAN_COLUMNS:
         cols.append((F.col(name) if name in df.columns else F.lit(None)).cast(dtype).alias(name))
     return df.select(*cols)
 
@@ -258,7 +258,7 @@ def clean_loans(exports: DataFrame, warn: bool = True) -> DataFrame:
 
     Steps: null tokens and text rules, integer ids only (banners and footers
     fall out here), latest snapshot per loan, then only loans whose latest
-    status is a default or a repayment. Output: loan_id and the 15 contract
+    status is a default or a repayment. Output: loan_id and the 15 loan
     columns."""
     rows = prepare_rows(exports)
     payload = [c for c in rows.columns if c not in ("loan_id",)]
@@ -280,13 +280,13 @@ def clean_loans_versioned(exports: DataFrame) -> DataFrame:
 def merge_snapshots(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch of cleaned snapshots into a versioned loan table.
 
-    Both inputs hold loan_id, the contract columns and the version columns.
+    Both inputs hold loan_id, the loan columns and the version columns.
     A loan takes whichever row is newer; running the same batch twice gives
     the same table. Unresolved rows are kept so that a newer unresolved
     snapshot can remove a loan; :func:`resolved` drops them."""
-    cols = ["loan_id", *SNAPSHOT_ORDER, *CONTRACT_NAMES]
+    cols = ["loan_id", *SNAPSHOT_ORDER, *LOAN_COLUMN_NAMES]
     both = current.select(*cols).unionByName(batch.select(*cols))
-    best = F.max(F.struct(*[F.col(c) for c in SNAPSHOT_ORDER], *[F.col(c) for c in CONTRACT_NAMES]))
+    best = F.max(F.struct(*[F.col(c) for c in SNAPSHOT_ORDER], *[F.col(c) for c in LOAN_COLUMN_NAMES]))
     return both.groupBy("loan_id").agg(best.alias("_b")).select("loan_id", "_b.*")
 
 

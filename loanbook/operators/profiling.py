@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.numeric import round_half_even
 from loanbook.functions.ranking import exact_quantiles
-from loanbook.operators.cleaning import CONTRACT_NAMES
+from loanbook.operators.cleaning import LOAN_COLUMN_NAMES
 from loanbook.operators.features import FEATURES, LABEL
 
 # Outcome class names shown for the 0/1 label.
@@ -25,8 +25,8 @@ def status_label(label_col: str = LABEL):
             .when(F.col(label_col) == 1, F.lit(STATUS_LABELS[1])))
 
 
-def dataset_summary(loans: DataFrame, columns=CONTRACT_NAMES) -> DataFrame:
-    """One row: rows, contract columns, default rate and missing cells."""
+def dataset_summary(loans: DataFrame, columns=LOAN_COLUMN_NAMES) -> DataFrame:
+    """One row: rows, loan columns, default rate and missing cells."""
     missing = sum((F.count_if(F.col(c).isNull()) for c in columns), F.lit(0))
     return loans.agg(F.count("*").alias("n_rows"),
                      F.lit(len(columns)).cast("int").alias("n_columns"),
@@ -34,7 +34,7 @@ def dataset_summary(loans: DataFrame, columns=CONTRACT_NAMES) -> DataFrame:
                      missing.cast("bigint").alias("missing_cells"))
 
 
-def missing_value_report(loans: DataFrame, columns=CONTRACT_NAMES) -> DataFrame:
+def missing_value_report(loans: DataFrame, columns=LOAN_COLUMN_NAMES) -> DataFrame:
     """Per column with gaps: missing_count and missing_pct (2 dp, halves to
     even), highest share first, ties by name."""
     counts = loans.agg(F.count("*").alias("_n"),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
+"""Expected-result SQL (DuckDB dialect) for the jobs whose result SQL can state.
 
 Each constant computes one job's result straight from the tables
 ``loan_exports``, ``loan_scores`` and ``loan_applications``, in the plain,

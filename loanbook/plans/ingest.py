@@ -158,6 +158,6 @@ def drop_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean loans of an export without dti and purpose, conformed to the
-    15 contract columns (the two come back as NULL, with a warning)."""
+    15 loan columns (the two come back as NULL, with a warning)."""
     exports = read_exports(spark, data_dir).drop("dti", "purpose")
     return C.clean_loans(exports)

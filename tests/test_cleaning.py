@@ -77,7 +77,7 @@ def test_missing_status_column_raises(dirty):
 def test_conform_schema_adds_absent_columns_with_warning(dirty):
     with pytest.warns(UserWarning, match="dti"):
         out = C.clean_loans(dirty.drop("dti"))
-    assert out.columns == ["loan_id", *C.CONTRACT_NAMES]
+    assert out.columns == ["loan_id", *C.LOAN_COLUMN_NAMES]
     assert out.where(F.col("dti").isNotNull()).count() == 0
 
 
@@ -179,4 +179,4 @@ def test_csv_delivery_end_to_end(spark, tmp_path):
     (tmp_path / "in" / "export_a.csv").write_text(DIRTY_CSV)
     table = ingest_export_csv(spark, str(tmp_path / "in"), str(tmp_path / "clean"))
     assert sorted(r.loan_id for r in table.collect()) == [1, 2, 4, 5]
-    assert table.columns == ["loan_id", *C.CONTRACT_NAMES]
+    assert table.columns == ["loan_id", *C.LOAN_COLUMN_NAMES]

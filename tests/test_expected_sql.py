@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB running
+"""Every job that has expected-result SQL gives the same rows as DuckDB running
 that SQL over the same Parquet tables."""
 
 import math
@@ -13,7 +13,7 @@ from loanbook.plans import applications as A
 from loanbook.plans import features as FT
 from loanbook.plans import ingest as I
 from loanbook.plans import portfolio as P
-from loanbook.plans import reference_sql as S
+from loanbook.plans import expected_sql as S
 
 CASES = {
     "ingest_loan_exports": (I.ingest_loan_exports, S.CLEAN_LOAN_TABLE_SQL),
@@ -121,7 +121,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_expected_sql(spark, tables, name):
     folder, con = tables
     job, sql = CASES[name]
     _same(job(spark, folder).toPandas(), con.sql(sql).df())

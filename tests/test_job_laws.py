@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute force, round trips and
+"""Jobs without expected-result SQL, checked against brute force, round trips and
 the laws their results must obey."""
 
 import math
