@@ -189,8 +189,8 @@ class Preparation:
     def save(self, spark: SparkSession, path: str) -> None:
         meta = {"first_medians": self.first_medians, "residual_medians": self.residual_medians}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-            .write.mode("overwrite").json(path + "/meta")
-        self.codes.write.mode("overwrite").parquet(path + "/codes")
+            .write.json(path + "/meta")
+        self.codes.write.parquet(path + "/codes")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Preparation:

@@ -78,7 +78,7 @@ class PopulationScaler:
 
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame([(json.dumps({"means": self.means, "stds": self.stds}),)],
-                              "meta string").coalesce(1).write.mode("overwrite").json(path)
+                              "meta string").coalesce(1).write.json(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PopulationScaler:

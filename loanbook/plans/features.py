@@ -91,7 +91,7 @@ def feature_table(spark: SparkSession, data_dir: str, nrows: int | None = None)
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare and write the feature table; returns the written table."""
     path = output_dir(spark, "features")
-    feature_table(spark, data_dir).write.mode("overwrite").parquet(path)
+    feature_table(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -40,17 +40,18 @@ def ingest_loan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the exports and write the clean loan table as Parquet; returns
     the written table, which also cuts the lineage for later steps."""
     path = output_dir(spark, "clean_loans")
-    clean_loan_table(spark, data_dir).write.mode("overwrite").parquet(path)
+    clean_loan_table(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def ingest_export_csv(spark: SparkSession, csv_path: str, table_path: str,
-                      multi_line: bool = True) -> DataFrame:
+                      multi_line: bool = True, mode: str = "errorifexists") -> DataFrame:
     """Clean delivered export CSV files (a file, folder or glob) and write
-    the clean loan table to ``table_path``; returns the written table."""
+    the clean loan table to ``table_path``; returns the written table. An
+    existing table is kept unless the caller passes another save ``mode``."""
     from loanbook.sources.tables import read_export_csv_rows
     C.clean_loans(read_export_csv_rows(spark, csv_path, multi_line)) \
-        .write.mode("overwrite").parquet(table_path)
+        .write.mode(mode).parquet(table_path)
     return spark.read.parquet(table_path)
 
 
@@ -75,14 +76,14 @@ def limit_rows(spark: SparkSession, data_dir: str, nrows: int = 100_000) -> Data
 def dedupe_loan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest snapshot per loan, written as the loan snapshot table."""
     path = output_dir(spark, "loan_snapshots")
-    C.dedupe_loan_snapshots(read_exports(spark, data_dir)).write.mode("overwrite").parquet(path)
+    C.dedupe_loan_snapshots(read_exports(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def quarantine_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that do not become clean loans, written apart from the table."""
     path = output_dir(spark, "quarantine")
-    C.quarantine_rows(read_exports(spark, data_dir)).write.mode("overwrite").parquet(path)
+    C.quarantine_rows(read_exports(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -67,8 +67,8 @@ def fitted_run(spark: SparkSession, data_dir: str, forest_trees: int = MO.FOREST
     models = output_dir(spark, "models" if not nrows else f"models_first_{nrows}_rows")
     prep.save(spark, models + "/preparation")
     scaler.save(spark, models + "/scaler")
-    logistic.write().overwrite().save(models + "/logistic")
-    forest.write().overwrite().save(models + "/forest")
+    logistic.write().save(models + "/logistic")
+    forest.write().save(models + "/forest")
     run = FittedRun(loans, prep, features, split, balanced, scaler, logistic, forest)
     _RUNS[key] = run
     return run
@@ -97,7 +97,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fitted_run(spark, data_dir)
     scaled = MO.PopulationScaler.fit(run.features).transform(run.features)
     model = MO.train_logistic(scaled)
-    model.write().overwrite().save(output_dir(spark, "models/logistic_all_loans"))
+    model.write().save(output_dir(spark, "models/logistic_all_loans"))
     return spark.createDataFrame(MO.logistic_coefficients(model), "term string, coefficient double")
 
 

@@ -141,7 +141,7 @@ def revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_scored_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the forest-scored loans and write the scored loan table."""
     path = output_dir(spark, "scored_loans")
-    priced_loans(spark, data_dir).write.mode("overwrite").parquet(path)
+    priced_loans(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -266,7 +266,8 @@ def approval_policy_run(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ sinks
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """CSV with a header row into a new folder (see ``output_dir``)."""
+    df.write.option("header", True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -275,11 +276,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def write_json(df: DataFrame, path: str) -> None:
     """JSON lines that keep NULL fields (Spark leaves them out by default)."""
-    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    df.coalesce(1).write.option("ignoreNullFields", False).json(path)
 
 
 def write_scored_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every priced loan to a CSV folder with a header, read back."""
+    """Every priced loan to a CSV folder with a header, read back. Each run
+    writes a new version that supersedes the previous output."""
     path = output_dir(spark, "scored_loans_csv")
     write_csv(priced_loans(spark, data_dir).select(*PRICED_SCHEMA.fieldNames()), path)
     return read_csv(spark, path, PRICED_SCHEMA)

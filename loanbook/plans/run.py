@@ -42,8 +42,8 @@ def run_credit_risk(spark: SparkSession, data_dir: str, nrows: int | None = None
     out = output_dir(spark, "run")
     run = fitted_run(spark, data_dir, nrows=nrows)
     loans = run.loans
-    loans.write.mode("overwrite").parquet(out + "/clean_loans")
-    run.features.write.mode("overwrite").parquet(out + "/features")
+    loans.write.parquet(out + "/clean_loans")
+    run.features.write.parquet(out + "/features")
     write_csv(P.missing_value_report(loans).coalesce(1), out + "/missing_values")
     write_csv(P.default_rate_by_grade(loans).coalesce(1), out + "/default_rate_by_grade")
 
@@ -52,7 +52,7 @@ def run_credit_risk(spark: SparkSession, data_dir: str, nrows: int | None = None
 
     priced = PO.price(score_test_loans(run, run.forest), recovery_rate).cache()
     sweep = PO.threshold_sweep(priced).cache()
-    priced.write.mode("overwrite").parquet(out + "/scored_loans")
+    priced.write.parquet(out + "/scored_loans")
     write_csv(sweep.coalesce(1).sortWithinPartitions("threshold"), out + "/threshold_sweep")
     write_csv(PO.tier_business_summary(priced).coalesce(1), out + "/tier_summary")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -71,13 +72,35 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a job's written table: ``loanbook.output.dir`` or a
-    ``loanbook-output`` folder beside the checkpoints."""
+    """A new folder for one write of a job's output:
+    ``<root>/<name>/v=<UTC time>-<id>``, where the root is
+    ``loanbook.output.dir`` or a ``loanbook-output`` folder beside the
+    checkpoints.
+
+    Every run writes a new version next to the earlier ones, so a rerun
+    supersedes a previous output without deleting anything;
+    :func:`latest_output` finds the newest version."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/loanbook-output"
         spark.conf.set(OUTPUT_DIR_CONF, root)
-    return root.rstrip("/") + "/" + name
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return root.rstrip("/") + f"/{name}/v={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_output(spark: SparkSession, name: str) -> str | None:
+    """The newest version folder written for ``name``, or None."""
+    root = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if not root:
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + "/" + name)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    versions = sorted(st.getPath().toString() for st in fs.listStatus(path)
+                      if st.isDirectory() and st.getPath().getName().startswith("v="))
+    return versions[-1] if versions else None
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
