@@ -129,11 +129,13 @@ def category_codes(df: DataFrame, columns=tuple(CODE_COLUMNS)) -> DataFrame:
 
 def code_maps(codes: DataFrame, limit: int = LITERAL_CODES_LIMIT) -> dict | None:
     """{column: {value: code}} when the code table is small enough to inline
-    as literal lookups (checked with one count), else None."""
-    if codes.count() > limit:
+    as literal lookups (at most ``limit`` rows are fetched to check), else
+    None."""
+    rows = codes.limit(limit + 1).collect()
+    if len(rows) > limit:
         return None
     maps: dict = {}
-    for r in codes.collect():
+    for r in rows:
         maps.setdefault(r["column"], {})[r["value"]] = r["code"]
     return maps
 

@@ -76,22 +76,26 @@ def approx_impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 _FEATURES: dict = {}
 
 
-def feature_table(spark: SparkSession, data_dir: str, nrows: int | None = None) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str, nrows: int | None = None,
+                  write_to: str | None = None) -> DataFrame:
     """The 16 complete features and the label, fitted on all clean loans;
-    materialised once per session in the checkpoint folder."""
+    materialised once per session in the checkpoint folder (or first at
+    ``write_to``; later calls with ``write_to`` copy it there)."""
     key = (spark.sparkContext.applicationId, data_dir, nrows or None)
     if key not in _FEATURES:
         prep = fitted_preparation(spark, data_dir, nrows)
         FE.require_complete(prep)
         _FEATURES[key] = materialize(prep.transform(clean_loan_table(spark, data_dir, nrows)),
-                                     "features")
+                                     "features", path=write_to)
+    elif write_to:
+        _FEATURES[key].write.parquet(write_to)
     return _FEATURES[key]
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare and write the feature table; returns the written table."""
     path = output_dir(spark, "features")
-    feature_table(spark, data_dir).write.parquet(path)
+    feature_table(spark, data_dir, write_to=path)
     return spark.read.parquet(path)
 
 

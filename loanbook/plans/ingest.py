@@ -20,7 +20,8 @@ KEY = ["source_file", "line_no"]
 _CLEAN: dict = {}
 
 
-def clean_loan_table(spark: SparkSession, data_dir: str, nrows: int | None = None) -> DataFrame:
+def clean_loan_table(spark: SparkSession, data_dir: str, nrows: int | None = None,
+                     write_to: str | None = None) -> DataFrame:
     """The clean loan table computed from the exports.
 
     Many jobs start from it, so it is computed once per session and data
@@ -32,7 +33,9 @@ def clean_loan_table(spark: SparkSession, data_dir: str, nrows: int | None = Non
         exports = read_exports(spark, data_dir)
         if nrows:
             exports = C.limit_rows(C.drop_banner_rows(C.distinct_rows(exports)), nrows)
-        _CLEAN[key] = materialize(C.clean_loans(exports), "clean-loans")
+        _CLEAN[key] = materialize(C.clean_loans(exports), "clean-loans", path=write_to)
+    elif write_to:
+        _CLEAN[key].write.parquet(write_to)
     return _CLEAN[key]
 
 
@@ -40,7 +43,7 @@ def ingest_loan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the exports and write the clean loan table as Parquet; returns
     the written table, which also cuts the lineage for later steps."""
     path = output_dir(spark, "clean_loans")
-    clean_loan_table(spark, data_dir).write.parquet(path)
+    clean_loan_table(spark, data_dir, write_to=path)
     return spark.read.parquet(path)
 
 

@@ -108,15 +108,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return checkpoint_dir(spark).rstrip("/") + f"/loanbook-scratch/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, path: str | None = None):
     """Write ``df`` as a Parquet table in a new folder under the shared
-    checkpoint folder and return the table read back.
+    checkpoint folder (or at ``path``) and return the table read back.
 
     This cuts the lineage like ``DataFrame.checkpoint`` but keeps the data
     columnar, so later jobs read only the columns they use and push their
     filters into the scan."""
     spark = df.sparkSession
-    path = scratch_dir(spark, name)
+    path = path or scratch_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
