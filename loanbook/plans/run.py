@@ -3,8 +3,11 @@
 Clean and write the loan table, profile it, prepare and write the features,
 train the two classifiers, evaluate them on the hold-out loans, score the
 hold-out loans with the forest, price them, sweep the approval cutoffs and
-write the scored loans, the sweep, the tier summary and the metrics record.
-Every output goes under ``<output>/run``; the metrics record is returned.
+write the scored loans, the sweep, the tier summaries, the data behind every
+chart (histograms, box statistics, default rates, correlations, ROC points,
+feature importances, business curves) and the metrics record. Everything
+goes under a new ``<output>/run`` version folder; the metrics record is
+returned.
 """
 
 from __future__ import annotations
@@ -44,17 +47,34 @@ def run_credit_risk(spark: SparkSession, data_dir: str, nrows: int | None = None
     loans = run.loans
     loans.write.parquet(out + "/clean_loans")
     run.features.write.parquet(out + "/features")
-    write_csv(P.missing_value_report(loans).coalesce(1), out + "/missing_values")
-    write_csv(P.default_rate_by_grade(loans).coalesce(1), out + "/default_rate_by_grade")
+    # Profile of the clean table before imputation, and of the features.
+    reports = {
+        "missing_values": P.missing_value_report(loans),
+        "income_histogram": P.income_histogram(loans),
+        "loan_amount_histogram": P.loan_amount_histogram(loans),
+        "int_rate_box_stats": P.int_rate_box_stats(loans),
+        "default_rate_by_emp_length": P.default_rate_by_emp_length(loans),
+        "default_rate_by_grade": P.default_rate_by_grade(loans),
+        "correlation_matrix": P.correlation_matrix(run.features),
+    }
+    for name, report in reports.items():
+        write_csv(report.coalesce(1), f"{out}/{name}")
 
     preds = test_predictions(run).cache()
     auc = {r["model"]: r["roc_auc"] for r in EV.roc_auc(preds, group_col="model").collect()}
+    write_csv(EV.roc_curve(preds, group_col="model").coalesce(1), out + "/roc_curve")
+    importance = spark.createDataFrame(MO.feature_importance(run.forest),
+                                       "rank int, feature string, importance double")
+    write_csv(importance.coalesce(1), out + "/feature_importance")
 
     priced = PO.price(score_test_loans(run, run.forest), recovery_rate).cache()
     sweep = PO.threshold_sweep(priced).cache()
     priced.write.parquet(out + "/scored_loans")
     write_csv(sweep.coalesce(1).sortWithinPartitions("threshold"), out + "/threshold_sweep")
     write_csv(PO.tier_business_summary(priced).coalesce(1), out + "/tier_summary")
+    write_csv(SC.risk_tier_summary(priced).coalesce(1), out + "/risk_tier_summary")
+    write_csv(SC.score_histogram(priced).coalesce(1), out + "/score_histogram")
+    write_csv(PO.business_curves(sweep).coalesce(1), out + "/business_curves")
 
     best = PO.optimal_threshold(sweep)
     sizes = loans.agg(F.count("*").alias("dataset_size"),
