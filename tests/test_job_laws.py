@@ -134,3 +134,25 @@ def test_hold_out_quality(spark, folder):
     assert [r.rank for r in importance] == list(range(1, 13))
     preds = M.predict_default(spark, folder)
     assert preds.where((F.col("prediction") == 1) != (F.col("default_prob") > 0.5)).count() == 0
+
+
+def test_whole_run_writes_every_report(spark, folder):
+    from loanbook.plans import run
+    from loanbook.session import latest_output
+    record = run.run_credit_risk(spark, folder, nrows=800).first()
+    assert record.nrows_used == 800 and record.data_source == "loan_exports"
+    assert sum(record.risk_tier_counts.values()) == record.test_size
+    version = latest_output(spark, "run")
+    expected = {"clean_loans": "parquet", "features": "parquet", "scored_loans": "parquet",
+                "threshold_sweep": "csv", "tier_summary": "csv", "roc_curve": "csv",
+                "correlation_matrix": "csv", "feature_importance": "csv",
+                "business_curves": "csv", "model_metrics": "json"}
+    for name, fmt in expected.items():
+        df = spark.read.option("header", True).format(fmt).load(f"{version}/{name}")
+        assert df.count() > 0, name
+    sweep = spark.read.option("header", True).option("inferSchema", True).csv(
+        f"{version}/threshold_sweep").collect()
+    assert len(sweep) == 50
+    best = max(sweep, key=lambda r: (r.net_profit, -r.threshold))
+    assert record.optimal_threshold == round(best.threshold, 4)
+    assert spark.read.parquet(f"{version}/clean_loans").count() == record.dataset_size
