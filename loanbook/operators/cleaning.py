@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.text import (
     clean_text, lookup, null_tokens, parse_decimal, parse_integer_id, parse_number_columns,
-    parse_percent,
 )
 
 # Status texts (after trimming, case-sensitive) that mean the loan defaulted.
@@ -162,18 +161,14 @@ def fico_fallback_expr(columns: Sequence[str]):
     return F.lit(float(DEFAULT_FICO))
 
 
-def field_exprs(columns: Sequence[str]) -> dict:
-    """Clean-column expressions for the fields an export has (or NULL)."""
+def text_field_exprs(columns: Sequence[str]) -> dict:
+    """Clean-column expressions for the text fields an export has (and the
+    FICO fallback when the export lacks fico_range_low). Numeric and
+    percent fields are parsed separately by :func:`parse_number_columns`."""
     present = set(columns)
     out = {}
-    for name in NUMERIC_COLUMNS:
-        if name == "fico_range_low":
-            out[name] = fico_fallback_expr(columns)
-        elif name in present:
-            out[name] = parse_decimal(null_tokens(name))
-    for name in PERCENT_COLUMNS:
-        if name in present:
-            out[name] = parse_percent(name)
+    if "fico_range_low" not in present:
+        out["fico_range_low"] = fico_fallback_expr(columns)
     if "term" in present:
         out["term"] = term_expr()
     if "grade" in present:
@@ -238,19 +233,11 @@ def prepare_rows(df: DataFrame) -> DataFrame:
     present = set(df.columns)
     numeric = [c for c in NUMERIC_COLUMNS if c in present]
     percent = [c for c in PERCENT_COLUMNS if c in present]
-    text = {name: expr for name, expr in field_exprs(df.columns).items()
-            if name not in numeric and name not in percent}
-    if "fico_range_low" not in present:
-        # Derived from another column: an expression, not a parsed field.
-        numeric_derived = {"fico_range_low": text.pop("fico_range_low")}
-    else:
-        numeric_derived = {}
+    text = text_field_exprs(df.columns)
     version = [c for c in SNAPSHOT_ORDER if c in present]
     base = df.select(parse_integer_id("id").alias("loan_id"), *version,
-                     *[expr.alias(name) for name, expr in {**text, **numeric_derived}.items()],
-                     *numeric, *percent)
-    keep = ["loan_id", *version, *text, *numeric_derived]
-    return parse_number_columns(base, numeric, percent, keep=keep)
+                     *[expr.alias(name) for name, expr in text.items()], *numeric, *percent)
+    return parse_number_columns(base, numeric, percent, keep=["loan_id", *version, *text])
 
 
 def clean_loans(exports: DataFrame, warn: bool = True) -> DataFrame:
