@@ -189,9 +189,10 @@ def require_status(df: DataFrame) -> None:
         raise ValueError("the export has no loan_status column; loans cannot be labelled")
 
 
-def conform_schema(df: DataFrame, warn: bool = True) -> DataFrame:
-    """loan_id and the 15 loan columns in fixed order; absent columns are
-    added as typed NULLs, with a warning naming each."""
+def conform_schema(df: DataFrame, warn: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """loan_id and the 15 loan columns in fixed order (then any ``keep``
+    columns); absent columns are added as typed NULLs, with a warning naming
+    each."""
     missing = [name for name in LOAN_COLUMN_NAMES if name not in df.columns]
     if missing and warn:
         warnings.warn("clean loans lack columns filled with NULL: " + ", ".join(missing),
@@ -199,7 +200,7 @@ def conform_schema(df: DataFrame, warn: bool = True) -> DataFrame:
     cols = [F.col("loan_id").cast("bigint")]
     for name, dtype in LOAN_COLUMNS:
         cols.append((F.col(name) if name in df.columns else F.lit(None)).cast(dtype).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 # -------------------------------------------------------- snapshots
@@ -260,8 +261,7 @@ def clean_loans_versioned(exports: DataFrame) -> DataFrame:
     rows = prepare_rows(exports)
     payload = [c for c in rows.columns if c != "loan_id"]
     latest = latest_snapshots(rows, payload)
-    body = conform_schema(latest, warn=False)
-    return body.join(latest.select("loan_id", *SNAPSHOT_ORDER), "loan_id")
+    return conform_schema(latest, warn=False, keep=SNAPSHOT_ORDER)
 
 
 def merge_snapshots(current: DataFrame, batch: DataFrame) -> DataFrame:
