@@ -304,11 +304,16 @@ def quarantine_rows(exports: DataFrame) -> DataFrame:
     """Every distinct delivered line that does not become a clean loan, with
     the first reason that applies: banner, not_a_loan, superseded (another
     line of the loan is newer) or unresolved_status."""
-    rows = distinct_rows(exports.select("id", "loan_status", *SNAPSHOT_ORDER))
-    rows = rows.select(parse_integer_id("id").alias("loan_id"),
-                       F.coalesce(is_banner(), F.lit(False)).alias("_banner"),
-                       label_status_expr().alias("_label"), *SNAPSHOT_ORDER)
-    chosen = (rows.where(F.col("loan_id").isNotNull())
+    def shaped(df):
+        return df.select(parse_integer_id("id").alias("loan_id"),
+                         F.coalesce(is_banner(), F.lit(False)).alias("_banner"),
+                         label_status_expr().alias("_label"), *SNAPSHOT_ORDER)
+
+    raw = exports.select("id", "loan_status", *SNAPSHOT_ORDER)
+    rows = shaped(distinct_rows(raw))
+    # The newest line per loan straight from the raw rows: exact copies
+    # give the same maximum, so they need no deduplication first.
+    chosen = (shaped(raw).where(F.col("loan_id").isNotNull())
               .groupBy("loan_id")
               .agg(F.max(F.struct(*[F.col(c) for c in SNAPSHOT_ORDER], F.col("_label")))
                    .alias("_c"))
