@@ -220,16 +220,19 @@ def compare_model_policies(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_name", "roc_auc", "threshold", "approval_rate", "n_defaults", "net_profit")
 
 
-def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_metrics(spark: SparkSession, data_dir: str, priced: DataFrame | None = None,
+                sweep: DataFrame | None = None) -> DataFrame:
     """One record of the scoring run: both delivered models' AUC, the chosen
-    cutoff, profit, sizes and the tier maps."""
+    cutoff, profit, sizes and the tier maps. A caller that already priced
+    the loans or swept the cutoffs passes them in."""
     loans = clean_loan_table(spark, data_dir)
     scores = read_scores(spark, data_dir)
-    priced = PO.price(scored_inputs(loans, scores, FOREST))
+    if priced is None:
+        priced = PO.price(scored_inputs(loans, scores, FOREST))
     auc = EV.roc_auc(SC.labelled_scores(loans, scores)).agg(
         F.max(F.when(F.col("model_name") == LOGISTIC, F.col("roc_auc"))).alias("_lr"),
         F.max(F.when(F.col("model_name") == FOREST, F.col("roc_auc"))).alias("_rf"))
-    best = PO.optimal_threshold(PO.threshold_sweep(priced))
+    best = PO.optimal_threshold(sweep if sweep is not None else PO.threshold_sweep(priced))
     sizes = loans.agg(F.count("*").alias("dataset_size"),
                       F.avg(F.col("loan_status").cast("double")).alias("_dr"))
     test = priced.agg(F.count("*").alias("test_size"))
@@ -259,7 +262,7 @@ def approval_policy_run(spark: SparkSession, data_dir: str) -> DataFrame:
     write_csv(sweep.coalesce(1).sortWithinPartitions("threshold"),
               output_dir(spark, "threshold_sweep"))
     write_csv(PO.tier_business_summary(priced).coalesce(1), output_dir(spark, "tier_summary"))
-    write_json(run_metrics(spark, data_dir), output_dir(spark, "model_metrics"))
+    write_json(run_metrics(spark, data_dir, priced, sweep), output_dir(spark, "model_metrics"))
     return PO.policy_summary(priced, sweep)
 
 
