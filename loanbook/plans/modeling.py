@@ -47,23 +47,27 @@ _RUNS: dict = {}
 
 
 def fitted_run(spark: SparkSession, data_dir: str, forest_trees: int = MO.FOREST_TREES,
-               forest_depth: int = MO.FOREST_DEPTH, nrows: int | None = None) -> FittedRun:
-    """Fit (once per session, data folder, row limit and forest size) and
-    save the preparation, scaler and both models."""
-    key = (spark.sparkContext.applicationId, data_dir, forest_trees, forest_depth, nrows or None)
+               forest_depth: int = MO.FOREST_DEPTH, nrows: int | None = None,
+               seed: int = SA.SEED) -> FittedRun:
+    """Fit (once per session, data folder, row limit, seed and forest size)
+    and save the preparation, scaler and both models. One seed drives the
+    split, the resample and the forest."""
+    key = (spark.sparkContext.applicationId, data_dir, forest_trees, forest_depth, nrows or None,
+           seed)
     if key in _RUNS:
         return _RUNS[key]
     checkpoint_dir(spark)
     loans = clean_loan_table(spark, data_dir, nrows)
     features = feature_table(spark, data_dir, nrows)
     prep = fitted_preparation(spark, data_dir, nrows)
-    split = materialize(SA.stratified_split(features), "split")
+    split = materialize(SA.stratified_split(features, seed=seed), "split")
     # One row per loan on both sides, so this join has no hot key.
     split_features = split.join(features.drop("loan_status"), "loan_id")
-    balanced = materialize(SA.upsample_minority(split_features).drop("draw"), "balanced")
+    balanced = materialize(SA.upsample_minority(split_features, seed=seed).drop("draw"),
+                           "balanced")
     scaler = MO.PopulationScaler.fit(balanced)
     logistic = MO.train_logistic(scaler.transform(balanced))
-    forest = MO.train_forest(balanced, n_trees=forest_trees, max_depth=forest_depth)
+    forest = MO.train_forest(balanced, n_trees=forest_trees, max_depth=forest_depth, seed=seed)
     models = output_dir(spark, "models" if not nrows else f"models_first_{nrows}_rows")
     prep.save(spark, models + "/preparation")
     scaler.save(spark, models + "/scaler")

@@ -41,9 +41,9 @@ def score_test_loans(run, model) -> DataFrame:
 
 
 def run_credit_risk(spark: SparkSession, data_dir: str, nrows: int | None = None,
-                    recovery_rate: float = PO.RECOVERY_RATE) -> DataFrame:
+                    recovery_rate: float = PO.RECOVERY_RATE, seed: int = 42) -> DataFrame:
     out = output_dir(spark, "run")
-    run = fitted_run(spark, data_dir, nrows=nrows)
+    run = fitted_run(spark, data_dir, nrows=nrows, seed=seed)
     loans = run.loans
     loans.write.parquet(out + "/clean_loans")
     run.features.write.parquet(out + "/features")
