@@ -44,3 +44,11 @@ def test_median_ignores_nulls(spark):
     assert column_medians(df, ["a"]) == {"a": (4, 2.5)}
     filled = [r[0] for r in df.select(F.coalesce("a", F.lit(2.5))).collect()]
     assert filled[-1] == 2.5
+
+
+def test_running_totals_ties_in_first_order_column(spark):
+    rows = [("g", i // 10, i, 1) for i in range(300)]  # 30 distinct first keys, 10 ties each
+    df = spark.createDataFrame(rows, "g string, h long, id long, v long").repartition(4)
+    out = running_totals(df, ["g"], ["h", "id"], ["v"], rows_per_bucket=25).collect()
+    ranks = {r.id: r.v_cum for r in out}
+    assert [ranks[i] for i in range(300)] == list(range(1, 301))
