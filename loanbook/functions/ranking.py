@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_COL = "_bucket"
+# Largest offsets table (groups x buckets) that is broadcast.
+BROADCAST_OFFSET_ROWS = 2_000_000
 
 
 def _bucketize(df: DataFrame, order_col: str, n_buckets: int) -> DataFrame:
@@ -47,7 +49,9 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     """
     group_cols, order_cols, sum_cols = list(group_cols), list(order_cols), list(sum_cols)
     order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
-    n = df.count()
+    groups = F.approx_count_distinct(F.struct(*group_cols)) if group_cols else F.lit(1)
+    sizes = df.agg(F.count("*").alias("n"), groups.alias("groups")).first()
+    n, n_groups = sizes["n"], max(1, sizes["groups"] or 1)
     n_buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
     if n_buckets == 1:
         w = (Window.partitionBy(*group_cols).orderBy(*order)
@@ -60,11 +64,15 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     bucket_order = F.col(BUCKET_COL).desc() if descending else F.col(BUCKET_COL).asc()
     before = (Window.partitionBy(*group_cols).orderBy(bucket_order)
               .rowsBetween(Window.unboundedPreceding, -1))
-    # One row per group and bucket: bounded by max_buckets, so it is broadcast.
+    # One row per group and bucket. Broadcast when that count (groups are
+    # estimated with 2% error, hence the margin) is small; otherwise it is
+    # an ordinary join.
     offsets = totals.select(
         *group_cols, BUCKET_COL,
         *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in sum_cols])
-    joined = bucketed.join(F.broadcast(offsets), [*group_cols, BUCKET_COL])
+    if n_groups * 1.1 * n_buckets <= BROADCAST_OFFSET_ROWS:
+        offsets = F.broadcast(offsets)
+    joined = bucketed.join(offsets, [*group_cols, BUCKET_COL])
     inside = (Window.partitionBy(*group_cols, BUCKET_COL).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cums = [(F.col(f"{c}_before") + F.sum(c).over(inside)).alias(f"{c}_cum") for c in sum_cols]

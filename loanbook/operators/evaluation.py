@@ -93,7 +93,9 @@ def roc_curve(labelled: DataFrame, group_col: str = "model_name", label_col: str
     points = kept.unionByName(origin)
     # Number the kept points 0.. by rank; per group this is a running count.
     numbered = running_totals(points.withColumn("_one", F.lit(1)), [group_col], ["rank"], ["_one"])
-    return numbered.join(F.broadcast(totals), group_col).select(
+    # One row per model: the class totals are joined without a broadcast
+    # hint, so Spark's size-checked join choice decides.
+    return numbered.join(totals, group_col).select(
         group_col, (F.col("_one_cum") - 1).cast("int").alias("point"), "threshold",
         F.when(F.col("n_neg") > 0, F.col("fp") / F.col("n_neg")).alias("fpr"),
         F.when(F.col("n_pos") > 0, F.col("tp") / F.col("n_pos")).alias("tpr"))
