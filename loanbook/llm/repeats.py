@@ -220,7 +220,7 @@ def cut_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = Fals
     ``whole_characters`` no UTF-8 character is cut apart. Columns named in
     ``carry`` come back as the struct ``carried``; others are ignored."""
     texts = documents_only(docs, id_col, text_col)
-    parts = parts_for(docs, 2 << 20)
+    parts = parts_for(docs, 1 << 20)
     bits = min(MOST_BITS, max(1 << 23, 1 << (input_bytes(docs) // 2).bit_length()))
 
     def anchors(batches):

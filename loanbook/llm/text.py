@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Texts of a batch are handed on in runs of about this many bytes.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 1 << 20
 
 
 def documents_only(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", more: list[str] | None = None) -> DataFrame:
