@@ -128,7 +128,7 @@ def _deal(table, parts: int, length: int):
         for (text, _), (doc, hashed, start, count, anchor) in known.items():
             by_part.setdefault(anchor >> (64 - bits), []).append((doc, hashed, start, count, text))
         for i, (doc, hashed, start, count) in enumerate(settled):
-            by_part.setdefault(-1 - i % parts, []).append((doc, hashed, start, count, b""))
+            by_part.setdefault(-1 - i % max(1, parts // 8), []).append((doc, hashed, start, count, b""))
         columns = [[], [], [], [], [], []]
         for part, found in by_part.items():
             doc, hashed, start, count, text = zip(*found)
@@ -240,7 +240,7 @@ def cut_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = Fals
     if carry:
         whole = documents_only(docs.withColumn("carried", F.struct(*(F.col(c) for c in carry))), id_col, text_col, ["carried"]) \
             .withColumn("text_hash", F.xxhash64("text"))
-    spans = keyed.mapInArrow(_deal(table, parts, length), _STRETCHES) \
+    spans = keyed.mapInArrow(_deal(table, parts_for(docs, 128 << 10), length), _STRETCHES) \
         .groupBy("part").applyInArrow(_repeats_of_part(length), _SPANS) \
         .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     joined = whole.join(spans.withColumnRenamed("doc_id", "span_id").withColumnRenamed("text_hash", "span_hash"),
