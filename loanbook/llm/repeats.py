@@ -5,6 +5,8 @@ with a smaller id has the same window. Every window is named by an anchor, the
 least hash among the shorter substrings inside it, so equal windows have equal
 anchors wherever they stand.
 
+0. Of documents with the same whole text only the first takes part; the others
+   repeat it from end to end.
 1. Anchors are counted over the corpus; windows whose anchor occurs in one
    document only cannot be repeats and are passed over.
 2. The other windows are dealt by anchor, as the stretches of text that hold
@@ -28,6 +30,8 @@ from loanbook.llm.windows import Windows
 
 #: Most bits of the table of shared anchors, which is sent to every task.
 MOST_BITS = 1 << 30
+#: Texts with copies are sent to every task up to this number; more are joined by a shuffle.
+MOST_SENT_TEXTS = 200_000
 #: Most windows in one stretch.
 STRETCH = 64
 NO_ID = np.iinfo(np.int64).max
@@ -208,6 +212,21 @@ def inside_characters(text: bytes, first: np.ndarray, last: np.ndarray) -> tuple
     return first[first < last], last[first < last]
 
 
+def _mark_copies(texts: DataFrame):
+    """A function that adds ``text_hash`` and ``copied``, whether a document
+    with a smaller id has the same whole text."""
+    def hashed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("text_hash", F.xxhash64("text")).withColumn("size", F.octet_length("text"))
+
+    firsts = materialize(hashed(texts).groupBy("text_hash", "size").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+                         .where("n > 1 and first_id is not null").drop("n"), "copied-texts")
+    if firsts.count() <= MOST_SENT_TEXTS:
+        firsts = F.broadcast(firsts)
+    return lambda rows: hashed(rows).join(firsts, ["text_hash", "size"], "left") \
+        .withColumn("copied", F.col("first_id").isNotNull() & (F.coalesce("doc_id", F.lit(NO_ID)) > F.col("first_id"))) \
+        .drop("size", "first_id")
+
+
 def cut_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = False, carry: list[str] | None = None,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_bytes`` of the text, ``spans`` that repeat an earlier
@@ -234,13 +253,13 @@ def cut_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = Fals
                     yield np.unique(part)
         return packed(of_documents(), parts)
 
-    table = docs.sparkSession.sparkContext.broadcast(_shared_anchor_bits(texts.mapInArrow(anchors, PACKED), parts, bits))
-    keyed = texts.withColumn("text_hash", F.xxhash64("text"))
-    whole = keyed
+    marked = _mark_copies(texts)
+    first = marked(texts).where("not copied").select("doc_id", "text", "text_hash")
+    table = docs.sparkSession.sparkContext.broadcast(_shared_anchor_bits(first.select("doc_id", "text").mapInArrow(anchors, PACKED), parts, bits))
+    whole = marked(texts)
     if carry:
-        whole = documents_only(docs.withColumn("carried", F.struct(*(F.col(c) for c in carry))), id_col, text_col, ["carried"]) \
-            .withColumn("text_hash", F.xxhash64("text"))
-    spans = keyed.mapInArrow(_deal(table, parts_for(docs, 128 << 10), length), _STRETCHES) \
+        whole = marked(documents_only(docs.withColumn("carried", F.struct(*(F.col(c) for c in carry))), id_col, text_col, ["carried"]))
+    spans = first.mapInArrow(_deal(table, parts_for(docs, 128 << 10), length), _STRETCHES) \
         .groupBy("part").applyInArrow(_repeats_of_part(length), _SPANS) \
         .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     joined = whole.join(spans.withColumnRenamed("doc_id", "span_id").withColumnRenamed("text_hash", "span_hash"),
@@ -249,10 +268,12 @@ def cut_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = Fals
     def cut(batches):
         for batch in batches:
             out = {"doc_id": batch.column(0), "n_bytes": [], "spans": [], "kept": []}
-            out |= {batch.schema.names[k]: batch.column(k) for k in range(3, batch.num_columns)}
-            for text, found in zip(batch.column(1).to_pylist(), batch.column(2)):
+            out |= {batch.schema.names[k]: batch.column(k) for k in range(4, batch.num_columns)}
+            for text, found, copied in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3).to_pylist()):
                 first = last = np.zeros(0, np.int64)
-                if found.is_valid:
+                if copied and len(text) >= length:
+                    first, last = np.array([0]), np.array([len(text)])
+                elif found.is_valid:
                     first, last = merged_spans(*(found.values.field(k).to_numpy().astype(np.int64) for k in (0, 1)))
                     if whole_characters:
                         first, last = inside_characters(text, first, last)
@@ -263,9 +284,9 @@ def cut_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = Fals
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
                 [("doc_id", pa.int64()), ("n_bytes", pa.int64()),
                  ("spans", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))), ("kept", pa.binary())]
-                + [batch.schema.field(k) for k in range(3, batch.num_columns)]))
+                + [batch.schema.field(k) for k in range(4, batch.num_columns)]))
 
-    columns = joined.select("doc_id", "text", "spans", *(["carried"] if carry else []))
+    columns = joined.select("doc_id", "text", "spans", "copied", *(["carried"] if carry else []))
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<first:bigint,last:bigint>>, kept binary"
     if carry:
         schema += ", carried " + columns.schema["carried"].dataType.simpleString()
