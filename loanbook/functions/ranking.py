@@ -118,7 +118,7 @@ def exact_quantiles(long_df: DataFrame, group_col: str, value_col: str,
         return result
 
     d = 4.0 / accuracy
-    wide = [t for t, b in targets.items() if b[3] > max_bracket]
+    wide = _too_wide(targets, max_bracket)
     if wide:
         # First narrowing: one approximate pass per group at p -/+ d.
         fracs = sorted({min(1.0, max(0.0, p + s * d)) for p in probs for s in (-1, 1)})
@@ -135,7 +135,7 @@ def exact_quantiles(long_df: DataFrame, group_col: str, value_col: str,
         _count_brackets(spark, data, targets, wide)
         # Further narrowing inside brackets that are still too wide.
         for _ in range(6):
-            wide = [t for t, b in targets.items() if b[3] > max_bracket]
+            wide = _too_wide(targets, max_bracket)
             if not wide:
                 break
             _narrow(spark, data, targets, wide, accuracy)
@@ -167,6 +167,12 @@ def exact_quantiles(long_df: DataFrame, group_col: str, value_col: str,
     return result
 
 
+def _too_wide(targets: dict, max_bracket: int) -> list:
+    """Targets to narrow further. A bracket of one value is finished, however
+    many rows share the value."""
+    return [t for t, (lo, hi, _, inside) in targets.items() if inside > max_bracket and lo != hi]
+
+
 def _type_of(df: DataFrame, name: str) -> str:
     return df.schema[name].dataType.simpleString()
 

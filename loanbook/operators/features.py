@@ -212,8 +212,9 @@ def fit_preparation(loans: DataFrame, strict: bool = True) -> Preparation:
     derived = prep.derive(loans)
     nulls = derived.agg(*[F.count_if(F.col(f).isNull()).alias(f) for f in FEATURES]).first()
     need = [f for f in FEATURES if nulls[f] > 0]
-    residual = column_medians(derived, need)
-    prep.residual_medians = {f: residual[f][1] for f in need if residual[f][1] is not None}
+    # Rows prepared later may lack a feature that is complete here, so all medians are learned.
+    residual = column_medians(derived, FEATURES)
+    prep.residual_medians = {f: m for f, (_, m) in residual.items() if m is not None}
     prep.residual_counts = {f: (nulls[f], residual[f][1]) for f in need}
     if strict:
         require_complete(prep)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import features as FE
 from loanbook.operators import profiling as P
-from loanbook.plans.ingest import clean_loan_table
+from loanbook.plans.ingest import clean_loan_table, exports_key
 from loanbook.session import materialize, output_dir
 
 
@@ -54,7 +54,7 @@ _PREP: dict = {}
 def fitted_preparation(spark: SparkSession, data_dir: str,
                        nrows: int | None = None) -> FE.Preparation:
     """Medians and codes learned from all clean loans, once per session."""
-    key = (spark.sparkContext.applicationId, data_dir, nrows or None)
+    key = exports_key(spark, data_dir, nrows or None)
     if key not in _PREP:
         _PREP[key] = FE.fit_preparation(clean_loan_table(spark, data_dir, nrows), strict=False)
     return _PREP[key]
@@ -81,7 +81,7 @@ def feature_table(spark: SparkSession, data_dir: str, nrows: int | None = None,
     """The 16 complete features and the label, fitted on all clean loans;
     materialised once per session in the checkpoint folder (or first at
     ``write_to``; later calls with ``write_to`` copy it there)."""
-    key = (spark.sparkContext.applicationId, data_dir, nrows or None)
+    key = exports_key(spark, data_dir, nrows or None)
     if key not in _FEATURES:
         prep = fitted_preparation(spark, data_dir, nrows)
         FE.require_complete(prep)

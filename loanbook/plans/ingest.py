@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.text import clean_text, null_tokens, parse_number_columns
 from loanbook.operators import cleaning as C
-from loanbook.session import materialize, output_dir
-from loanbook.sources.tables import read_exports
+from loanbook.session import input_state, join_path, materialize, output_dir
+from loanbook.sources.tables import EXPORTS, read_exports
 
 # Rows of an export, one per delivered line, kept apart by this key.
 KEY = ["source_file", "line_no"]
@@ -20,15 +20,20 @@ KEY = ["source_file", "line_no"]
 _CLEAN: dict = {}
 
 
+def exports_key(spark: SparkSession, data_dir: str, *more) -> tuple:
+    """Names a result derived from the exports as they are now."""
+    return spark.sparkContext.applicationId, data_dir, input_state(spark, join_path(data_dir, f"{EXPORTS}.parquet")), *more
+
+
 def clean_loan_table(spark: SparkSession, data_dir: str, nrows: int | None = None,
                      write_to: str | None = None) -> DataFrame:
     """The clean loan table computed from the exports.
 
-    Many jobs start from it, so it is computed once per session and data
-    folder and checkpointed to the shared checkpoint folder: later jobs read
+    Many jobs start from it, so it is computed once per session and state of
+    the delivered files and checkpointed to the shared checkpoint folder: later jobs read
     the materialised table instead of re-cleaning the exports, and its
     lineage is cut."""
-    key = (spark.sparkContext.applicationId, data_dir, nrows or None)
+    key = exports_key(spark, data_dir, nrows or None)
     if key not in _CLEAN:
         exports = read_exports(spark, data_dir)
         if nrows:

@@ -10,7 +10,7 @@ iterates over them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,23 +20,70 @@ from loanbook.operators import features as FE
 from loanbook.operators import models as MO
 from loanbook.operators import sampling as SA
 from loanbook.plans.features import feature_table, fitted_preparation
-from loanbook.plans.ingest import clean_loan_table
+from loanbook.plans.ingest import clean_loan_table, exports_key
 from loanbook.session import checkpoint_dir, materialize, output_dir
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 
 
-@dataclass
 class FittedRun:
-    loans: DataFrame
-    prep: FE.Preparation
-    features: DataFrame
-    split: DataFrame
-    balanced: DataFrame
-    scaler: MO.PopulationScaler
-    logistic: object
-    forest: object
+    """The steps of one run. Each is made when it is first used, so a job pays
+    only for the steps it needs; fitted parts are saved as they are made. One
+    seed drives the split, the resample and the forest."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, forest_trees: int, forest_depth: int,
+                 nrows: int | None, seed: int):
+        checkpoint_dir(spark)
+        self.spark, self.data_dir, self.nrows, self.seed = spark, data_dir, nrows, seed
+        self.forest_trees, self.forest_depth = forest_trees, forest_depth
+
+    @cached_property
+    def folder(self) -> str:
+        """Where this run's fitted parts are saved."""
+        return output_dir(self.spark, f"models_first_{self.nrows}_rows" if self.nrows else "models")
+
+    @cached_property
+    def loans(self) -> DataFrame:
+        return clean_loan_table(self.spark, self.data_dir, self.nrows)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return feature_table(self.spark, self.data_dir, self.nrows)
+
+    @cached_property
+    def prep(self) -> FE.Preparation:
+        prep = fitted_preparation(self.spark, self.data_dir, self.nrows)
+        prep.save(self.spark, self.folder + "/preparation")
+        return prep
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return materialize(SA.stratified_split(self.features, seed=self.seed), "split")
+
+    @cached_property
+    def balanced(self) -> DataFrame:
+        # One row per loan on both sides, so this join has no hot key.
+        split_features = self.split.join(self.features.drop("loan_status"), "loan_id")
+        return materialize(SA.upsample_minority(split_features, seed=self.seed).drop("draw"), "balanced")
+
+    @cached_property
+    def scaler(self) -> MO.PopulationScaler:
+        scaler = MO.PopulationScaler.fit(self.balanced)
+        scaler.save(self.spark, self.folder + "/scaler")
+        return scaler
+
+    @cached_property
+    def logistic(self):
+        model = MO.train_logistic(self.scaler.transform(self.balanced))
+        model.write().save(self.folder + "/logistic")
+        return model
+
+    @cached_property
+    def forest(self):
+        model = MO.train_forest(self.balanced, n_trees=self.forest_trees, max_depth=self.forest_depth, seed=self.seed)
+        model.write().save(self.folder + "/forest")
+        return model
 
     def test_rows(self) -> DataFrame:
         test = self.split.where(F.col("split") == "test").select("loan_id")
@@ -49,33 +96,11 @@ _RUNS: dict = {}
 def fitted_run(spark: SparkSession, data_dir: str, forest_trees: int = MO.FOREST_TREES,
                forest_depth: int = MO.FOREST_DEPTH, nrows: int | None = None,
                seed: int = SA.SEED) -> FittedRun:
-    """Fit (once per session, data folder, row limit, seed and forest size)
-    and save the preparation, scaler and both models. One seed drives the
-    split, the resample and the forest."""
-    key = (spark.sparkContext.applicationId, data_dir, forest_trees, forest_depth, nrows or None,
-           seed)
-    if key in _RUNS:
-        return _RUNS[key]
-    checkpoint_dir(spark)
-    loans = clean_loan_table(spark, data_dir, nrows)
-    features = feature_table(spark, data_dir, nrows)
-    prep = fitted_preparation(spark, data_dir, nrows)
-    split = materialize(SA.stratified_split(features, seed=seed), "split")
-    # One row per loan on both sides, so this join has no hot key.
-    split_features = split.join(features.drop("loan_status"), "loan_id")
-    balanced = materialize(SA.upsample_minority(split_features, seed=seed).drop("draw"),
-                           "balanced")
-    scaler = MO.PopulationScaler.fit(balanced)
-    logistic = MO.train_logistic(scaler.transform(balanced))
-    forest = MO.train_forest(balanced, n_trees=forest_trees, max_depth=forest_depth, seed=seed)
-    models = output_dir(spark, "models" if not nrows else f"models_first_{nrows}_rows")
-    prep.save(spark, models + "/preparation")
-    scaler.save(spark, models + "/scaler")
-    logistic.write().save(models + "/logistic")
-    forest.write().save(models + "/forest")
-    run = FittedRun(loans, prep, features, split, balanced, scaler, logistic, forest)
-    _RUNS[key] = run
-    return run
+    """The run for the exports as they are now, shared by the jobs of a session."""
+    key = exports_key(spark, data_dir, forest_trees, forest_depth, nrows or None, seed)
+    if key not in _RUNS:
+        _RUNS[key] = FittedRun(spark, data_dir, forest_trees, forest_depth, nrows, seed)
+    return _RUNS[key]
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,7 +193,7 @@ def stressed_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scored_inputs(loans, read_scores(spark, data_dir), FOREST)
     p = F.col("default_prob")
     stressed = scored.withColumn("default_prob",
-                                 F.when(F.isnan(p), p).otherwise(F.least(2 * p, F.lit(1.0))))
+                                 F.when(p.isNull() | F.isnan(p), p).otherwise(F.least(2 * p, F.lit(1.0))))
     return PO.mark_optimal(PO.threshold_sweep(PO.price(stressed))).orderBy("threshold")
 
 

@@ -121,6 +121,20 @@ def materialize(df, name: str, path: str | None = None):
     return spark.read.parquet(path)
 
 
+def input_state(spark: SparkSession, path: str) -> tuple:
+    """What identifies the present contents of a file or folder: the names,
+    sizes and times of its files. Results kept for a session name it, so that
+    they follow their input."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(where, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def join_path(folder: str, name: str) -> str:
     if "://" in folder:
         return folder.rstrip("/") + "/" + name

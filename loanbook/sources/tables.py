@@ -7,6 +7,8 @@ prunes the columns a job does not use.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,8 +83,10 @@ def read_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False,
-                    schema: T.StructType | None = None) -> DataFrame:
-    """Read delivered export CSV files with every column as text.
+                    schema: T.StructType | None = None, with_file: bool = False) -> DataFrame:
+    """Read delivered export CSV files with every column as text. Columns are
+    matched by header name across files; one that a file lacks is NULL there.
+    ``with_file`` adds ``_file_name`` and ``_file_time``.
 
     Quoted fields may hold commas, doubled quotes and, with ``multi_line``,
     line breaks; a multi-line file cannot be split across tasks, so large
@@ -98,9 +102,15 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False,
               .option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         return reader.schema(schema).csv(path)
-    header = reader.option("inferSchema", False).csv(path).columns
-    text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-    return reader.schema(text_schema).csv(path)
+    # Files may order or omit columns differently; those with one header are read together.
+    layouts: dict[tuple, list[str]] = {}
+    for file in sorted(reader.text(path).inputFiles()):
+        layouts.setdefault(tuple(reader.option("inferSchema", False).csv(file).columns), []).append(file)
+    parts = [reader.schema(T.StructType([T.StructField(c, T.StringType(), True) for c in header])).csv(files)
+             .withColumns({"_file_name": F.col("_metadata.file_name"),
+                           "_file_time": F.col("_metadata.file_modification_time")} if with_file else {})
+             for header, files in layouts.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def read_export_csv_rows(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -111,8 +121,6 @@ def read_export_csv_rows(spark: SparkSession, path: str, multi_line: bool = True
     With ``multi_line`` each file is read by one task, so ``line_no`` follows
     the file order (it is not the literal line number when quoted fields
     span lines)."""
-    raw = read_export_csv(spark, path, multi_line=multi_line)
-    fields = raw.columns
-    with_meta = raw.select(*fields, F.col("_metadata.file_name").alias("source_file"),
-                           F.col("_metadata.file_modification_time").alias("exported_at"))
+    raw = read_export_csv(spark, path, multi_line=multi_line, with_file=True)
+    with_meta = raw.withColumnsRenamed({"_file_name": "source_file", "_file_time": "exported_at"})
     return with_meta.withColumn("line_no", F.monotonically_increasing_id() + 1)
