@@ -41,7 +41,7 @@ class ChunkTokenizer:
     that drop white space: each run between ASCII white space is encoded once
     and remembered, up to a bounded number."""
 
-    LIMIT = 400_000
+    LIMIT = 1_000_000
 
     def __init__(self, path_json: str):
         from tokenizers import Tokenizer
@@ -56,13 +56,22 @@ class ChunkTokenizer:
             self.known.clear()
         split = [t.split() for t in texts]
         new = [*{w for words in split for w in words if w not in self.known}]
-        for start in range(0, len(new), 20_000):
-            part = new[start:start + 20_000]
-            coded = self.model.encode_batch([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, coded))
+        for start in range(0, len(new), 2000):
+            self._learn(new[start:start + 2000])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words as one text, which is faster than one by one, and cut
+        the ids where the next word begins."""
+        plain = [w.decode("utf-8", "replace") for w in words]
+        coded = self.model.encode(" ".join(plain), add_special_tokens=False)
+        begins = np.cumsum([0] + [len(w) + 1 for w in plain])
+        edges = np.searchsorted(np.array([start for start, _ in coded.offsets], np.int64), begins).tolist()
+        ids = np.array(coded.ids, "<u4").tobytes()
+        self.known.update((w, ids[4 * a:4 * b]) for w, a, b in zip(words, edges, edges[1:]))
+
+
 _TOKENIZERS: dict[int, ChunkTokenizer] = {}
 
 
