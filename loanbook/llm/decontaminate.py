@@ -82,11 +82,11 @@ class Items:
             group["blocks"] = [self._block(group["prints"], k) for k in range(BLOCKS)]
 
     @staticmethod
-    def _block(prints: np.ndarray, k: int) -> list[np.ndarray]:
-        """For each value of block ``k``, the items within one bit of it."""
+    def _block(prints: np.ndarray, k: int) -> np.ndarray:
+        """For each value of block ``k``, which items are within one bit of it."""
         size = int(_EDGES[k + 1] - _EDGES[k])
         own = (prints >> np.uint64(_EDGES[k])).astype(np.int64) & ((1 << size) - 1)
-        return [np.flatnonzero(np.bitwise_count(own ^ value) <= RADIUS // BLOCKS) for value in range(1 << size)]
+        return np.bitwise_count(own[None, :] ^ np.arange(1 << size)[:, None]) <= RADIUS // BLOCKS
 
     def shared(self, hashes: np.ndarray) -> np.ndarray:
         """Places of shingles that some item has."""
@@ -96,23 +96,25 @@ class Items:
 
     def near(self, group: dict, prints: np.ndarray) -> list[tuple[int, int]]:
         """``(window, item)`` pairs within the radius."""
-        found = []
-        for window, value in enumerate(prints.tolist()):
-            some = np.unique(np.concatenate([group["blocks"][k][(value >> int(_EDGES[k])) & ((1 << int(_EDGES[k + 1] - _EDGES[k])) - 1)]
-                                             for k in range(BLOCKS)]))
-            close = some[np.bitwise_count(group["prints"][some] ^ np.uint64(value)) <= RADIUS]
-            found += [(window, int(i)) for i in close]
-        return found
+        some = np.zeros((len(prints), len(group["ids"])), bool)
+        for k, block in enumerate(group["blocks"]):
+            some |= block[(prints >> np.uint64(_EDGES[k])).astype(np.int64) & (len(block) - 1)]
+        window, item = np.nonzero(some)
+        close = np.bitwise_count(group["prints"][item] ^ prints[window]) <= RADIUS
+        return list(zip(window[close].tolist(), item[close].tolist()))
 
     def matches(self, words: np.ndarray, least: float) -> dict[int, tuple[float, int, int]]:
         """The best window of each item found: similarity, first word, words."""
         best: dict[int, tuple[float, int, int]] = {}
+        found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for length, group in self.by_length.items():
             width = min(length, WIDTH)
             if len(words) < length:
                 continue
-            own = shingles(words, width) if width < WIDTH or len(words) >= WIDTH else words[:0]
-            hits, span = self.shared(own), length - width + 1
+            if width not in found:
+                own = shingles(words, width)
+                found[width] = own, self.shared(own)
+            (own, hits), span = found[width], length - width + 1
             if not len(hits):
                 continue
             # Windows that hold a shared shingle, as runs of starts.
