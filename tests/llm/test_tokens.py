@@ -20,7 +20,7 @@ def test_bpe_equals_library(corpus, nothing, tokenizer_dir):
 def test_bpe_of_one_long_pretoken(tokenizer_dir):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     model, text = bpe.Vocabulary(open(path, encoding="utf-8").read()), "abracadabra" * 900
-    assert np.frombuffer(model.encode(text), np.int32).tolist() == Tokenizer.from_file(path).encode(text).ids
+    assert np.frombuffer(model.encode([text])[0], np.int32).tolist() == Tokenizer.from_file(path).encode(text).ids
 
 
 def test_token_files_round_trip(spark, corpus, nothing, tokenizer_dir, tmp_path):
