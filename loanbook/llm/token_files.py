@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.huffman import CodeBook, code_lengths
 from loanbook.llm.text import documents_only, map_documents
+from loanbook.session import materialize
 
 BLOCK_IDS = 1 << 16
 BLOCK_SCHEMA = "part int, position bigint, doc_ids array<bigint>, n_tokens array<int>, payload binary, checkpoints binary"
@@ -41,7 +42,8 @@ class ChunkTokenizer:
     that drop white space: each run between ASCII white space is encoded once
     and remembered, up to a bounded number."""
 
-    LIMIT = 1_000_000
+    #: Most words that are remembered, and the size from which one is not.
+    LIMIT, LONG = 1_000_000, 64
 
     def __init__(self, path_json: str):
         from tokenizers import Tokenizer
@@ -50,26 +52,31 @@ class ChunkTokenizer:
         self.model.no_padding()
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as little-endian uint32 bytes."""
+    def encode(self, texts: list[bytes], dtype: str) -> list[bytes]:
+        """Ids of each text as the bytes of an array of ``dtype``, which must
+        be the same in all calls."""
         if len(self.known) > self.LIMIT:
             self.known.clear()
         split = [t.split() for t in texts]
-        new = [*{w for words in split for w in words if w not in self.known}]
-        for start in range(0, len(new), 2000):
-            self._learn(new[start:start + 2000])
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-
-    def _learn(self, words: list[bytes]) -> None:
+        new = [*set().union(*split).difference(self.known)]
+        for start in range(0, len(new), 200):
+            self._learn(new[start:start + 200], np.dtype(dtype))
+        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) >= self.LONG:
+                del self.known[word]
+        return encoded
+
+    def _learn(self, words: list[bytes], dtype: np.dtype) -> None:
         """Encode words as one text, which is faster than one by one, and cut
         the ids where the next word begins."""
         plain = [w.decode("utf-8", "replace") for w in words]
         coded = self.model.encode(" ".join(plain), add_special_tokens=False)
         begins = np.cumsum([0] + [len(w) + 1 for w in plain])
-        edges = np.searchsorted(np.array([start for start, _ in coded.offsets], np.int64), begins).tolist()
-        ids = np.array(coded.ids, "<u4").tobytes()
-        self.known.update((w, ids[4 * a:4 * b]) for w, a, b in zip(words, edges, edges[1:]))
+        starts = np.array([start for start, _ in coded.offsets], np.int64)
+        edges = (np.searchsorted(starts, begins) * dtype.itemsize).tolist()
+        ids = np.array(coded.ids, dtype).tobytes()
+        self.known.update((w, ids[a:b]) for w, a, b in zip(words, edges, edges[1:]))
 
 
 _TOKENIZERS: dict[int, ChunkTokenizer] = {}
@@ -84,23 +91,22 @@ def _tokenizer(definition: str) -> ChunkTokenizer:
     return _TOKENIZERS[key]
 
 
-def _id_counts(docs: DataFrame, definition, end_id: int) -> np.ndarray:
+def _id_counts(coded: DataFrame, dtype: str) -> np.ndarray:
     """How often each id occurs in the corpus. Every task sends one row for
     each id it has seen, so the result is bounded by the vocabulary."""
     def count(runs):
-        model, total = _tokenizer(definition.value), np.zeros(end_id + 1, np.int64)
-        for _, texts in runs:
-            seen = np.bincount(np.frombuffer(b"".join(model.encode(texts)), "<u4"), minlength=len(total))
+        total = np.zeros(0, np.int64)
+        for _, values in runs:
+            seen = np.bincount(np.frombuffer(b"".join(values), dtype), minlength=len(total))
             seen[:len(total)] += total
-            seen[end_id] += len(texts)
             total = seen
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())],
                                          names=["id", "n"])
 
-    rows = map_documents(docs, count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    rows = map_documents(coded, count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     ids = rows["id"].to_numpy()
-    counts = np.zeros(max(int(ids.max()) if len(ids) else 0, end_id) + 1, np.int64)
+    counts = np.zeros(int(ids.max()) + 1 if len(ids) else 1, np.int64)
     counts[ids] = rows["n"].to_numpy()
     return counts
 
@@ -115,41 +121,54 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int,
     NULL and empty texts consist of the end id alone. Documents with a NULL id
     come first, rows that share an id stay separate; other columns are ignored;
     an empty table gives an empty folder that can be read."""
-    spark, texts_only = docs.sparkSession, documents_only(docs, id_col, text_col)
+    spark = docs.sparkSession
     with open(tokenizer_json, encoding="utf-8") as file:
-        definition = spark.sparkContext.broadcast(file.read())
-    lengths = code_lengths(_id_counts(texts_only, definition, end_id))
+        text = file.read()
+    definition = spark.sparkContext.broadcast(text)
+    largest = max(end_id, *_tokenizer(text).model.get_vocab().values())
+    dtype = "<u2" if largest < 1 << 16 else "<u4"  # of ids on their way to the blocks
+    end = np.array([end_id], dtype).tobytes()
+
+    def tokens(runs):
+        model = _tokenizer(definition.value)
+        for ids, texts in runs:
+            yield pa.RecordBatch.from_arrays([ids, pa.array([t + end for t in model.encode(texts, dtype)], pa.binary())],
+                                             names=["doc_id", "ids"])
+
+    # Texts are encoded once; counts and blocks both start from their ids.
+    encoded = materialize(map_documents(documents_only(docs, id_col, text_col), tokens, "doc_id bigint, ids binary"),
+                          "token-ids")
+    lengths = code_lengths(_id_counts(encoded, dtype))
     spark.createDataFrame([(bytearray(lengths.tobytes()),)], "lengths binary").coalesce(1) \
         .write.parquet(f"{folder}/codebook")
-    shared, end = spark.sparkContext.broadcast(lengths), np.array([end_id], "<u4").tobytes()
+    shared = spark.sparkContext.broadcast(lengths)
 
     def blocks(runs):
         # Partitions are ranges of ids in ascending order, so their numbers order the parts.
-        book, model, part, position = CodeBook(shared.value), _tokenizer(definition.value), \
-            TaskContext.get().partitionId(), 0
+        book, part, position = CodeBook(shared.value), TaskContext.get().partitionId(), 0
         doc_ids, coded, size = [], [], 0
 
         def block():
-            ids = np.frombuffer(b"".join(coded), "<u4")
+            ids = np.frombuffer(b"".join(coded), dtype)
             payload, checkpoints = book.encode(ids)
-            counts = [len(c) // 4 for c in coded]
+            counts = [len(c) // np.dtype(dtype).itemsize for c in coded]
             return pa.RecordBatch.from_pydict(
                 {"part": [part], "position": [position], "doc_ids": [doc_ids], "n_tokens": [counts],
                  "payload": [payload], "checkpoints": [checkpoints]}, schema=BLOCK_ARROW)
 
-        for ids, texts in runs:
-            for doc_id, value in zip(ids.to_pylist(), model.encode(texts)):
+        for ids, values in runs:
+            for doc_id, value in zip(ids.to_pylist(), values):
                 doc_ids.append(doc_id)
-                coded.append(value + end)
-                size += len(value) // 4 + 1
+                coded.append(value)
+                size += len(value) // np.dtype(dtype).itemsize
                 if size >= BLOCK_IDS:
                     yield block()
                     position, doc_ids, coded, size = position + size, [], [], 0
         if coded:
             yield block()
 
-    spread = F.xxhash64("text")  # rows that share an id may still go to several tasks
-    ordered = texts_only.repartitionByRange("doc_id", spread).sortWithinPartitions("doc_id", spread)
+    spread = F.xxhash64("ids")  # rows that share an id may still go to several tasks
+    ordered = encoded.repartitionByRange("doc_id", spread).sortWithinPartitions("doc_id", spread)
     map_documents(ordered, blocks, BLOCK_SCHEMA).write.parquet(f"{folder}/blocks")
     # One row for each write task.
     sizes = spark.read.parquet(f"{folder}/blocks").groupBy("part") \
