@@ -319,9 +319,12 @@ def quarantine_rows(exports: DataFrame) -> DataFrame:
                    .alias("_c"))
               .select("loan_id", F.col("_c.source_file").alias("_c_file"),
                       F.col("_c.line_no").alias("_c_line"), F.col("_c._label").alias("_c_label")))
-    # Left join on loan_id: the chosen side is unique per key; adaptive
-    # skew-join splitting covers a loan id with very many lines.
-    joined = rows.join(chosen, "loan_id", "left")
+    # The chosen side is unique per key; adaptive skew-join splitting covers a
+    # loan id with very many lines. Lines without a loan id would all meet in
+    # one task, so they stay out of the join.
+    is_loan = F.col("loan_id").isNotNull()
+    joined = (rows.where(is_loan).join(chosen, "loan_id", "left")
+              .unionByName(rows.where(~is_loan), allowMissingColumns=True))
     is_chosen = ((F.col("source_file") == F.col("_c_file")) & (F.col("line_no") == F.col("_c_line")))
     reason = (F.when(F.col("_banner"), F.lit("banner"))
               .when(F.col("loan_id").isNull(), F.lit("not_a_loan"))

@@ -9,10 +9,11 @@ ever gathered into one task, however many distinct scores there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.ranking import running_totals
+from loanbook.session import materialize
 
 CUTOFF = 0.5
 CLASS_NAMES = {0: "Paid", 1: "Default"}
@@ -23,23 +24,32 @@ def usable(labelled: DataFrame, score_col: str = "score") -> DataFrame:
     return labelled.where(F.col(score_col).isNotNull() & ~F.isnan(score_col))
 
 
-def score_table(labelled: DataFrame, group_col: str = "model_name", label_col: str = "label",
-                score_col: str = "score") -> DataFrame:
-    """Per group and distinct score: p, n, and running tp, fp (score >= s)."""
-    counts = (usable(labelled, score_col)
-              .groupBy(group_col, score_col)
-              .agg(F.count_if(F.col(label_col) == 1).alias("p"),
-                   F.count_if(F.col(label_col) == 0).alias("n"),
-                   F.lit(1).alias("k")))
-    cum = running_totals(counts, [group_col], [score_col], ["p", "n", "k"], descending=True)
-    return cum.withColumnsRenamed({"p_cum": "tp", "n_cum": "fp", "k_cum": "rank"})
+def score_counts(labelled: DataFrame, group_col: str = "model_name", label_col: str = "label",
+                 score_col: str = "score") -> DataFrame:
+    """Per group and distinct score: defaults p and repaid loans n. Rows without
+    a real score count nothing and stand under a NULL score, so that every
+    group has a row. Written once, since the running totals read it often."""
+    real = F.col(score_col).isNotNull() & ~F.isnan(score_col)
+    return materialize(
+        labelled.groupBy(group_col, F.when(real, F.col(score_col)).alias(score_col))
+        .agg(F.count_if(real & (F.col(label_col) == 1)).alias("p"),
+             F.count_if(real & (F.col(label_col) == 0)).alias("n")), "score-counts")
 
 
-def class_totals(labelled: DataFrame, group_col: str = "model_name", label_col: str = "label",
-                 score_col: str = "score") -> DataFrame:
-    return (usable(labelled, score_col).groupBy(group_col)
-            .agg(F.count_if(F.col(label_col) == 1).alias("n_pos"),
-                 F.count_if(F.col(label_col) == 0).alias("n_neg")))
+def score_table(counts: DataFrame, group_col: str = "model_name", score_col: str = "score") -> DataFrame:
+    """:func:`score_counts` with the running tp, fp (score >= s) and rank of
+    each score; they are NULL for a NULL score."""
+    scored = F.col(score_col).isNotNull()
+    cum = running_totals(counts.where(scored).withColumn("k", F.lit(1)), [group_col], [score_col],
+                         ["p", "n", "k"], descending=True)
+    return (cum.withColumnsRenamed({"p_cum": "tp", "n_cum": "fp", "k_cum": "rank"})
+            .unionByName(counts.where(~scored), allowMissingColumns=True))
+
+
+def precision_step() -> Column:
+    """One score's part of the average precision; in doubles, as the product of
+    two counts can pass the range of a bigint."""
+    return F.try_divide(F.col("p").cast("double") * F.col("tp"), F.col("tp") + F.col("fp"))
 
 
 def roc_auc(labelled: DataFrame, group_col: str = "model_name", label_col: str = "label",
@@ -47,9 +57,9 @@ def roc_auc(labelled: DataFrame, group_col: str = "model_name", label_col: str =
     """Per group: n_pos, n_neg and the ROC AUC, ties counting one half.
 
     AUC = sum over distinct scores of n_s * (tp_s - p_s / 2) / (P * N)."""
-    table = score_table(labelled, group_col, label_col, score_col)
+    table = score_table(score_counts(labelled, group_col, label_col, score_col), group_col, score_col)
     sums = table.groupBy(group_col).agg(
-        F.sum(F.col("n") * (F.col("tp") - F.col("p") / 2.0)).alias("_area"),
+        F.sum(F.col("n").cast("double") * (F.col("tp") - F.col("p") / 2.0)).alias("_area"),
         F.sum("p").alias("n_pos"), F.sum("n").alias("n_neg"))
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                  F.col("_area") / (F.col("n_pos").cast("double") * F.col("n_neg")))
@@ -60,9 +70,9 @@ def roc_auc(labelled: DataFrame, group_col: str = "model_name", label_col: str =
 def average_precision(labelled: DataFrame, group_col: str = "model_name",
                       label_col: str = "label", score_col: str = "score") -> DataFrame:
     """Step-wise average precision: sum of precision(s) x recall gain(s)."""
-    table = score_table(labelled, group_col, label_col, score_col)
+    table = score_table(score_counts(labelled, group_col, label_col, score_col), group_col, score_col)
     sums = table.groupBy(group_col).agg(
-        F.sum(F.col("p") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_s"),
+        F.sum(precision_step()).alias("_s"),
         F.sum("p").alias("_P"))
     return sums.select(group_col, F.when(F.col("_P") > 0, F.col("_s") / F.col("_P"))
                        .alias("average_precision"))
@@ -75,7 +85,8 @@ def roc_curve(labelled: DataFrame, group_col: str = "model_name", label_col: str
     A point is dropped when its tp and fp steps in both equal its steps out;
     the first and last distinct scores stay. Neighbours are found by joining
     on the running rank, not by a window over the whole group."""
-    table = score_table(labelled, group_col, label_col, score_col).select(
+    counts = score_counts(labelled, group_col, label_col, score_col).where(F.col(score_col).isNotNull())
+    table = score_table(counts, group_col, score_col).select(
         group_col, F.col(score_col).alias("threshold"), "tp", "fp", "rank")
     prev = table.select(group_col, (F.col("rank") + 1).alias("rank"),
                         F.col("tp").alias("tp_prev"), F.col("fp").alias("fp_prev"))
@@ -86,7 +97,7 @@ def roc_curve(labelled: DataFrame, group_col: str = "model_name", label_col: str
     straight = ((F.col("tp") - F.col("tp_prev") == F.col("tp_next") - F.col("tp")) &
                 (F.col("fp") - F.col("fp_prev") == F.col("fp_next") - F.col("fp")))
     kept = linked.where(~(inner & straight)).select(group_col, "threshold", "tp", "fp", "rank")
-    totals = class_totals(labelled, group_col, label_col, score_col)
+    totals = counts.groupBy(group_col).agg(F.sum("p").alias("n_pos"), F.sum("n").alias("n_neg"))
     origin = totals.select(group_col, F.lit(None).cast("double").alias("threshold"),
                            F.lit(0).cast("bigint").alias("tp"), F.lit(0).cast("bigint").alias("fp"),
                            F.lit(0).cast("bigint").alias("rank"))
@@ -167,7 +178,7 @@ def binned_roc_auc(labelled: DataFrame, group_col: str = "model_name",
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cum = counts.withColumn("tp", F.sum("p").over(w))
     sums = cum.groupBy(group_col).agg(
-        F.sum(F.col("n") * (F.col("tp") - F.col("p") / 2.0)).alias("_area"),
+        F.sum(F.col("n").cast("double") * (F.col("tp") - F.col("p") / 2.0)).alias("_area"),
         F.sum("p").alias("n_pos"), F.sum("n").alias("n_neg"))
     return sums.select(group_col, F.col("n_pos").cast("bigint").alias("n_pos"),
                        F.col("n_neg").cast("bigint").alias("n_neg"),
@@ -180,10 +191,10 @@ def evaluate_models(labelled: DataFrame, group_col: str = "model_name",
                     label_col: str = "label", score_col: str = "score") -> DataFrame:
     """Per group: n, roc_auc, average_precision and ``best`` for the highest
     AUC (ties to the first name in text order)."""
-    table = score_table(labelled, group_col, label_col, score_col).cache()
+    table = score_table(score_counts(labelled, group_col, label_col, score_col), group_col, score_col)
     sums = table.groupBy(group_col).agg(
-        F.sum(F.col("n") * (F.col("tp") - F.col("p") / 2.0)).alias("_area"),
-        F.sum(F.col("p") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_s"),
+        F.sum(F.col("n").cast("double") * (F.col("tp") - F.col("p") / 2.0)).alias("_area"),
+        F.sum(precision_step()).alias("_s"),
         F.sum("p").alias("_P"), F.sum("n").alias("_N"))
     out = sums.select(
         group_col, (F.col("_P") + F.col("_N")).cast("bigint").alias("n"),

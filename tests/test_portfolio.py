@@ -105,3 +105,14 @@ def test_rounding_is_half_even_on_binary_value(spark):
     got = [r[0] for r in df.select(round_half_even("x", 2)).collect()]
     assert got == [1.01, 0.12, 2.5, -0.12]
     assert math.isclose(df.select(round_half_even("x", 0)).collect()[2][0], 2.0)
+
+
+def test_model_without_real_scores_keeps_its_row(spark):
+    labelled = spark.createDataFrame(
+        [("a", 1, 0.9), ("a", 0, 0.2), ("a", 0, None), ("b", 1, None), ("b", 0, float("nan"))],
+        "model_name string, label int, score double")
+    assert {r.model_name: (r.n_pos, r.n_neg, r.roc_auc) for r in EV.roc_auc(labelled).collect()} == \
+        {"a": (1, 1, 1.0), "b": (0, 0, None)}
+    assert {r.model_name: r.average_precision for r in EV.average_precision(labelled).collect()} == {"a": 1.0, "b": None}
+    assert {r.model_name: (r.n, r.best) for r in EV.evaluate_models(labelled).collect()} == {"a": (2, True), "b": (0, False)}
+    assert {r.model_name for r in EV.roc_curve(labelled).collect()} == {"a"}
