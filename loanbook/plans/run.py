@@ -62,7 +62,7 @@ def run_credit_risk(spark: SparkSession, data_dir: str, nrows: int | None = None
 
     preds = test_predictions(run).cache()
     auc = {r["model"]: r["roc_auc"] for r in EV.roc_auc(preds, group_col="model").collect()}
-    write_csv(EV.roc_curve(preds, group_col="model").coalesce(1), out + "/roc_curve")
+    write_csv(EV.roc_curve(preds, group_col="model"), out + "/roc_curve")
     importance = spark.createDataFrame(MO.feature_importance(run.forest),
                                        "rank int, feature string, importance double")
     write_csv(importance.coalesce(1), out + "/feature_importance")
