@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -79,9 +80,14 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     return joined.select(*df.columns, *cums)
 
 
-def _ranks_for(n: int, probs: Sequence[float]) -> dict[float, tuple[int, int, float]]:
+def _ranks_for(n: int, probs: Sequence[float], interpolate: bool) -> dict[float, tuple[int, int, float]]:
     out = {}
     for p in probs:
+        if not interpolate:
+            # In whole numbers, as n * p in doubles can land just above one.
+            k = max(0, math.ceil(n * Fraction(p).limit_denominator(1_000_000)) - 1)
+            out[p] = (k, k, 0.0)
+            continue
         pos = (n - 1) * p
         k0 = int(math.floor(pos))
         k1 = min(k0 + 1, n - 1)
@@ -91,9 +97,10 @@ def _ranks_for(n: int, probs: Sequence[float]) -> dict[float, tuple[int, int, fl
 
 def exact_quantiles(long_df: DataFrame, group_col: str, value_col: str,
                     probs: Sequence[float], max_bracket: int = 500_000,
-                    accuracy: int = 20_000) -> dict:
+                    accuracy: int = 20_000, interpolate: bool = True) -> dict:
     """Exact quantiles of ``value_col`` per ``group_col`` with linear
-    interpolation at position ``(n - 1) * p``.
+    interpolation at position ``(n - 1) * p``; without ``interpolate``, the
+    smallest value that at least a share ``p`` of the values does not exceed.
 
     ``long_df`` holds one row per value (NULL and NaN already removed).
     Returns ``{group: {"n": n, p: value, ...}}``; ``p = 0.5`` of an even count
@@ -110,7 +117,7 @@ def exact_quantiles(long_df: DataFrame, group_col: str, value_col: str,
     for g, n in counts.items():
         if n == 0:
             continue
-        plan[g] = _ranks_for(n, probs)
+        plan[g] = _ranks_for(n, probs, interpolate)
         for k0, k1, _ in plan[g].values():
             for k in (k0, k1):
                 targets[(g, k)] = [float("-inf"), float("inf"), 0, n]

@@ -14,13 +14,13 @@ huge number of times never lands in one task as raw rows.
 from __future__ import annotations
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.text import (
-    clean_text, lookup, null_tokens, parse_decimal, parse_integer_id, parse_number_columns,
+    clean_text, lookup, null_tokens, parse_decimal, parse_integer_id, parse_number_columns, trim_ws,
 )
 
 # Status texts (after trimming, case-sensitive) that mean the loan defaulted.
@@ -37,12 +37,18 @@ PAID_STATUSES = (
     "Does not meet the credit policy. Status:Fully Paid",
 )
 
+# Status texts of loans that are still being repaid in time.
+OPEN_STATUSES = ("Current", "In Grace Period")
+
 # FICO score assumed from the first letter of the grade when no FICO column exists.
 GRADE_FICO = {"A": 760, "B": 720, "C": 690, "D": 660, "E": 640, "F": 620, "G": 600}
 DEFAULT_FICO = 670
 # Offset from fico_range_high to the low end of the range.
 FICO_HIGH_OFFSET = 4
 
+# An issue month: English month name of three letters, hyphen, year.
+ISSUE_MONTH_PATTERN = r"^(?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)-([0-9]{4})$"
+
 # Employment-length markers that mean "unknown" after trimming.
 UNKNOWN_EMP_LENGTH = ("nan", "n/a", "N/A")
 UNKNOWN = "Unknown"
@@ -161,6 +167,16 @@ def fico_fallback_expr(columns: Sequence[str]):
     return F.lit(float(DEFAULT_FICO))
 
 
+def issue_year_expr(c="issue_d"):
+    """The year of a month text such as Dec-2017; NULL for any other text."""
+    month = F.regexp_extract(trim_ws(c), ISSUE_MONTH_PATTERN, 1)
+    return F.when(month != "", month).cast("int")
+
+
+def state_expr(c="addr_state"):
+    return F.nullif(F.upper(clean_text(c)), F.lit(""))
+
+
 def text_field_exprs(columns: Sequence[str]) -> dict:
     """Clean-column expressions for the text fields an export has (and the
     FICO fallback when the export lacks fico_range_low). Numeric and
@@ -222,9 +238,10 @@ def latest_snapshots(df: DataFrame, payload: Sequence[str]) -> DataFrame:
             .select("loan_id", "_best.*"))
 
 
-def prepare_rows(df: DataFrame) -> DataFrame:
+def prepare_rows(df: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Raw export rows with normalised headers, loan_id and clean fields
-    (status as its 0/1 label) next to the snapshot version columns.
+    (status as its 0/1 label) next to the snapshot version columns. ``extra``
+    names further fields as expressions over the raw row.
 
     Text rules run in one projection; numbers are parsed by the layered
     projections of :func:`parse_number_columns`, which keep each regex and
@@ -234,34 +251,35 @@ def prepare_rows(df: DataFrame) -> DataFrame:
     present = set(df.columns)
     numeric = [c for c in NUMERIC_COLUMNS if c in present]
     percent = [c for c in PERCENT_COLUMNS if c in present]
-    text = text_field_exprs(df.columns)
+    text = text_field_exprs(df.columns) | dict(extra or {})
     version = [c for c in SNAPSHOT_ORDER if c in present]
     base = df.select(parse_integer_id("id").alias("loan_id"), *version,
                      *[expr.alias(name) for name, expr in text.items()], *numeric, *percent)
     return parse_number_columns(base, numeric, percent, keep=["loan_id", *version, *text])
 
 
-def clean_loans(exports: DataFrame, warn: bool = True) -> DataFrame:
+def latest_clean_rows(exports: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
+    """The newest row of each loan with clean fields, resolved or not."""
+    rows = prepare_rows(exports, extra)
+    return latest_snapshots(rows, [c for c in rows.columns if c != "loan_id"])
+
+
+def clean_loans(exports: DataFrame, warn: bool = True,
+                extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Raw export rows -> one clean, labelled row per resolved loan.
 
     Steps: null tokens and text rules, integer ids only (banners and footers
     fall out here), latest snapshot per loan, then only loans whose latest
-    status is a default or a repayment. Output: loan_id and the 15 loan
-    columns."""
-    rows = prepare_rows(exports)
-    payload = [c for c in rows.columns if c not in ("loan_id",)]
-    latest = latest_snapshots(rows, payload)
-    resolved = latest.where(F.col("loan_status").isNotNull())
-    return conform_schema(resolved, warn=warn)
+    status is a default or a repayment. Output: loan_id, the 15 loan columns
+    and the ``extra`` ones (see :func:`prepare_rows`)."""
+    latest = latest_clean_rows(exports, extra)
+    return conform_schema(latest.where(F.col("loan_status").isNotNull()), warn=warn, keep=tuple(extra or ()))
 
 
 def clean_loans_versioned(exports: DataFrame) -> DataFrame:
     """Latest snapshot per loan, resolved or not, keeping the version columns
     (exported_at, source_file, line_no); the upsert target of merges."""
-    rows = prepare_rows(exports)
-    payload = [c for c in rows.columns if c != "loan_id"]
-    latest = latest_snapshots(rows, payload)
-    return conform_schema(latest, warn=False, keep=SNAPSHOT_ORDER)
+    return conform_schema(latest_clean_rows(exports), warn=False, keep=SNAPSHOT_ORDER)
 
 
 def merge_snapshots(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -333,3 +351,29 @@ def quarantine_rows(exports: DataFrame) -> DataFrame:
     return (joined.select("source_file", "line_no", "loan_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
+
+def status_migration(exports: DataFrame, lines_per_group: int = 100_000) -> DataFrame:
+    """How often loans move from one status to the next one exported.
+
+    Each loan's lines are ordered by export time, file and line; every line with
+    a successor is one move. Missing and empty statuses are one status, NULL.
+    A loan's lines are gathered in groups of neighbouring lines of one file, so
+    that no task holds a whole loan that has very many lines; only the first
+    status of the next group is fetched across groups."""
+    group = ["exported_at", "source_file", "_group"]
+    status = F.nullif(clean_text("loan_status"), F.lit(""))
+    lines = (exports.select(parse_integer_id("id").alias("loan_id"), "exported_at", "source_file",
+                            F.floor(F.col("line_no") / lines_per_group).alias("_group"),
+                            F.struct("line_no", status.alias("status")).alias("_line"))
+             .where(F.col("loan_id").isNotNull()))
+    # A set, since lines may be delivered twice.
+    groups = lines.groupBy("loan_id", *group).agg(F.sort_array(F.collect_set("_line")).alias("_lines"))
+    following = F.lead(F.array(F.get("_lines", F.lit(0)))).over(Window.partitionBy("loan_id").orderBy(*group))
+    chain = groups.select(F.concat("_lines", F.coalesce(following, F.slice("_lines", 1, 0))).alias("_lines"))
+    moves = chain.select(F.explode(F.transform(
+        F.slice("_lines", F.lit(1), F.size("_lines") - 1),
+        lambda line, i: F.struct(line["status"].alias("from_status"),
+                                 F.get(F.col("_lines"), i + 1)["status"].alias("to_status")))).alias("_m"))
+    counts = moves.groupBy("_m.from_status", "_m.to_status").agg(F.count("*").alias("n_moves"))
+    total = F.sum("n_moves").over(Window.partitionBy("from_status"))
+    return counts.withColumn("share", F.col("n_moves") / total)

@@ -49,6 +49,14 @@ def price(scored: DataFrame, recovery_rate: float = RECOVERY_RATE) -> DataFrame:
     })
 
 
+def calibrate(scored: DataFrame, default_rate: float | None) -> DataFrame:
+    """Add ``calibrated_prob``: the PD of a model trained with as many defaults as
+    repayments, corrected to the real share of defaults."""
+    p, r = F.col("default_prob"), F.lit(default_rate).cast("double")
+    total = p * r + (1 - p) * (1 - r)
+    return scored.withColumn("calibrated_prob", F.when(total != 0, p * r / total))
+
+
 def sweep_grid(n_steps: int = SWEEP_STEPS, low: float = SWEEP_LOW,
                high: float = SWEEP_HIGH) -> list[float]:
     """``low + i * step`` for i = 0..n-1, the last point exactly ``high``."""

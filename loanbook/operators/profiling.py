@@ -4,7 +4,7 @@ per-class or per-column summaries are ever brought together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.numeric import round_half_even
@@ -141,19 +141,19 @@ def approx_medians(loans: DataFrame, columns, accuracy: int = 10_000) -> DataFra
         F.percentile_approx("v", 0.5, accuracy).alias("median_approx"))
 
 
-def default_rate_by(loans: DataFrame, key: str, keep=None) -> DataFrame:
+def default_rate_by(loans: DataFrame, key: str, keep=None, null_group: bool = False) -> DataFrame:
     """Default rate per value of ``key`` (level 'group') and over all loans
     (level 'overall'); ``keep`` restricts the groups shown, not the total.
-    NULL keys form no group but count in the overall rate."""
+    NULL keys count in the overall rate, and form a group with ``null_group``."""
     rolled = loans.rollup(key).agg(F.grouping(key).alias("_total"),
                                    F.count("*").alias("n_loans"),
                                    F.avg(LABEL).alias("default_rate"))
-    groups = rolled.where((F.col("_total") == 0) & F.col(key).isNotNull())
+    groups = rolled.where((F.col("_total") == 0) & (F.lit(null_group) | F.col(key).isNotNull()))
     if keep is not None:
         groups = groups.where(F.col(key).isin(list(keep)))
     out = groups.select(F.lit("group").alias("level"), key, "n_loans", "default_rate").unionByName(
         rolled.where(F.col("_total") == 1).select(
-            F.lit("overall").alias("level"), F.lit(None).cast("string").alias(key),
+            F.lit("overall").alias("level"), F.lit(None).cast(loans.schema[key].dataType).alias(key),
             "n_loans", "default_rate"))
     return out.orderBy(F.col(key).asc_nulls_last())
 
@@ -170,6 +170,17 @@ def default_rate_by_purpose(loans: DataFrame) -> DataFrame:
     return default_rate_by(loans, "purpose")
 
 
+def default_rate_by_issue_year(loans: DataFrame) -> DataFrame:
+    return default_rate_by(loans, "issue_year", null_group=True)
+
+
+def default_rate_by_state(loans: DataFrame) -> DataFrame:
+    """The rates by state with each state's share of the book."""
+    rates = default_rate_by(loans, "addr_state", null_group=True)
+    total = F.sum(F.when(F.col("level") == "overall", F.col("n_loans"))).over(Window.partitionBy(F.lit(1)))
+    return rates.select("level", "addr_state", "n_loans", (F.col("n_loans") / total).alias("loan_share"), "default_rate")
+
+
 def correlation_matrix(features: DataFrame, variables=(*FEATURES, LABEL)) -> DataFrame:
     """Pearson correlation of every pair (a after b in ``variables``) over the
     rows where both are present; NULL for a constant side or < 2 rows.

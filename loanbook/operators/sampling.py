@@ -63,10 +63,19 @@ def stratified_split(df: DataFrame, label_col: str = "loan_status", id_col: str
                          "_rank", quota.cast("bigint").alias("_quota"))
 
 
+def ranked_split(df: DataFrame, label_col: str = "loan_status", id_col: str = "loan_id",
+                 seed: int = SEED) -> DataFrame:
+    """A split that ``df`` brings as its column ``split``, in the form of
+    :func:`stratified_split`: training rows are ranked within their class."""
+    train = ranked_by_class(df.where("split = 'train'"), label_col, id_col, seed)
+    return (train.select(id_col, label_col, F.lit("train").alias("split"), "_rank", F.lit(0).cast("bigint").alias("_quota"))
+            .unionByName(df.where("split = 'test'").select(id_col, label_col, "split"), allowMissingColumns=True))
+
+
 def upsample_minority(split: DataFrame, label_col: str = "loan_status",
                       id_col: str = "loan_id", seed: int = SEED,
                       rows_per_partition: int = 1_000_000,
-                      broadcast_rows: int = 2_000_000) -> DataFrame:
+                      broadcast_bytes: int = 64_000_000) -> DataFrame:
     """Training rows balanced: every class-0 row once (draw NULL) and n0
     draws with replacement from the class-1 rows (draw 0..n0-1).
 
@@ -93,7 +102,7 @@ def upsample_minority(split: DataFrame, label_col: str = "loan_status",
     # With few minority rows every index is drawn very often; the counted
     # minority side is then small enough to broadcast, so no task receives
     # a hot index's draws. Otherwise draws spread evenly over n1 indexes.
-    if n1 <= broadcast_rows:
+    if n1 * 8 * len(minority.columns) <= broadcast_bytes:
         minority = F.broadcast(minority)
     drawn = draws.join(minority, "_idx").select(*carried, "draw")
     majority = train.where(F.col(label_col) == 0).select(

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import applications as AP
 from loanbook.operators import models as MO
+from loanbook.operators import monitoring as MN
 from loanbook.operators import scoring as SC
+from loanbook.plans.ingest import clean_loan_table
 from loanbook.plans.modeling import fitted_run
+from loanbook.plans.portfolio import approval_cutoff
 from loanbook.sources.tables import read_applications
 
 
@@ -39,3 +42,14 @@ def application_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     when = AP.latest_versions(apps, fields=()).select("app_id", "received_at")
     return AP.tier_mix_by_week(scored.join(when, "app_id")).orderBy("week_start", "risk_tier")
 
+
+def application_decision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications and amounts approved and declined per week and channel, at
+    the most profitable cutoff of the loan book."""
+    scored = clean_applications(spark, data_dir).join(score_applications(spark, data_dir), "app_id", "left")
+    return MN.decision_summary(scored, approval_cutoff(spark, data_dir))
+
+
+def application_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far applications have moved from the loans the models learned from."""
+    return MN.feature_drift(clean_loan_table(spark, data_dir), clean_applications(spark, data_dir))

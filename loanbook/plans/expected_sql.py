@@ -587,3 +587,83 @@ SELECT time_bucket(INTERVAL 1 HOUR, received_at) AS window_start, channel,
        sum(loan_amnt) AS total_amount
 FROM ({APPLICATION_VERSIONS_SQL}) GROUP BY 1, 2
 """
+
+# --------------------------------------------------------------- monitoring
+
+LABELLED_LATEST = f"""
+SELECT *, {label()} AS label,
+       TRY_CAST(regexp_extract(lower({trim('issue_d')}),
+         '^(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)-([0-9]{{4}})$', 2) AS INTEGER) AS issue_year,
+       nullif(upper({trim(tok('addr_state'))}), '') AS state
+FROM ({LATEST_SNAPSHOTS}) WHERE {label()} IS NOT NULL
+"""
+
+ISSUE_YEAR_RATES_SQL = f"""
+SELECT 'group' AS level, issue_year, count(*) AS n_loans, avg(label) AS default_rate
+FROM ({LABELLED_LATEST}) GROUP BY issue_year
+UNION ALL
+SELECT 'overall', NULL, count(*), avg(label) FROM ({LABELLED_LATEST})
+"""
+
+STATE_RATES_SQL = f"""
+SELECT 'group' AS level, state AS addr_state, count(*) AS n_loans,
+       count(*) / (SELECT count(*) FROM ({LABELLED_LATEST})) AS loan_share, avg(label) AS default_rate
+FROM ({LABELLED_LATEST}) GROUP BY state
+UNION ALL
+SELECT 'overall', NULL, count(*), 1.0, avg(label) FROM ({LABELLED_LATEST})
+"""
+
+STATUS_MIGRATION_SQL = f"""
+WITH lines AS (SELECT {loan_id()} AS loan_id, nullif({trim(tok('loan_status'))}, '') AS status,
+                      exported_at, source_file, line_no
+               FROM {ROWS} WHERE {loan_id()} IS NOT NULL),
+moves AS (SELECT status AS from_status, lead(status) OVER w AS to_status, lead(line_no) OVER w AS next_line
+          FROM lines WINDOW w AS (PARTITION BY loan_id ORDER BY exported_at, source_file, line_no))
+SELECT from_status, to_status, count(*) AS n_moves,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS share
+FROM moves WHERE next_line IS NOT NULL GROUP BY from_status, to_status
+"""
+
+_REAL_RATE = f"(SELECT avg(loan_status) FROM ({CLEAN_LOANS}))"
+_CALIBRATED = (f"(CASE WHEN s.default_prob * {_REAL_RATE} + (1 - s.default_prob) * (1 - {_REAL_RATE}) <> 0 THEN "
+               f"s.default_prob * {_REAL_RATE} / (s.default_prob * {_REAL_RATE} + (1 - s.default_prob) * (1 - {_REAL_RATE})) END)")
+CALIBRATED_PORTFOLIO_SQL = f"""
+SELECT loan_id, p.default_prob, c.default_prob AS calibrated_prob, c.risk_tier, c."EL", c.revenue_est
+FROM ({PRICED}) p JOIN ({priced_sql(pd_expr=_CALIBRATED)}) c USING (loan_id)
+"""
+
+SCORE_DRIFT_SQL = f"""
+SELECT model_name, month, count(*) AS n_loans, avg({finite('score')}) AS mean_pd,
+       avg((coalesce(score, 1) < 0.15)::INTEGER) AS low_share,
+       avg((coalesce(score, 1) >= 0.15 AND coalesce(score, 1) < 0.35)::INTEGER) AS medium_share,
+       avg((coalesce(score, 1) >= 0.35)::INTEGER) AS high_share
+FROM (SELECT *, CAST(date_trunc('month', scored_at) AS DATE) AS month FROM loan_scores
+      QUALIFY row_number() OVER (PARTITION BY model_name, date_trunc('month', scored_at), loan_id
+                                 ORDER BY scored_at DESC) = 1)
+GROUP BY model_name, month
+"""
+
+
+def drift_sql(feature: str, number: bool) -> str:
+    """Stability index of one feature; a number is cut at the deciles of the loans."""
+    value = finite(feature) if number else feature
+    edges = ", ".join(f"quantile_disc({value}, {k / 10})" for k in range(1, 10)) if number else "NULL"
+    cut = (f"CASE WHEN {value} IS NOT NULL THEN len(list_filter((SELECT e FROM edges), lambda x: x < {value})) END"
+           if number else value)
+    return f"""
+SELECT '{feature}' AS feature, sum((a - b) * ln(a / b)) AS psi,
+       coalesce(max(raw_b) FILTER (WHERE bin IS NULL), 0) AS missing_loans,
+       coalesce(max(raw_a) FILTER (WHERE bin IS NULL), 0) AS missing_applications
+FROM (WITH edges AS (SELECT [{edges}] AS e FROM loans),
+      bins AS (SELECT {cut} AS bin, 1 AS loan FROM loans UNION ALL SELECT {cut}, 0 FROM applications)
+      SELECT *, greatest(raw_b, 0.0001) AS b, greatest(raw_a, 0.0001) AS a
+      FROM (SELECT bin, sum(loan) / (SELECT count(*) FROM loans) AS raw_b,
+                   sum(1 - loan) / (SELECT count(*) FROM applications) AS raw_a
+            FROM bins GROUP BY bin))
+"""
+
+
+FEATURE_DRIFT_SQL = (f"WITH loans AS MATERIALIZED ({CLEAN_LOANS}), applications AS MATERIALIZED ({CLEAN_APPLICATIONS_SQL})\n"
+                     + "\nUNION ALL\n".join(
+                         [drift_sql(c, True) for c in ("loan_amnt", "int_rate", "annual_inc", "dti", "fico_range_low", "revol_util")]
+                         + [drift_sql(c, False) for c in ("term", "grade", "emp_length", "home_ownership", "purpose")]))

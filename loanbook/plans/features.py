@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.operators import cleaning as C
 from loanbook.operators import features as FE
 from loanbook.operators import profiling as P
 from loanbook.plans.ingest import clean_loan_table, exports_key
 from loanbook.session import materialize, output_dir
+from loanbook.sources.tables import read_exports
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +145,17 @@ def default_rate_by_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.correlation_matrix(feature_table(spark, data_dir))
+
+
+def labelled_loans(spark: SparkSession, data_dir: str, column: str, name: str, rule) -> DataFrame:
+    """The status of every clean loan and one more field of its export row."""
+    rows = read_exports(spark, data_dir).select("id", "loan_status", column, *C.SNAPSHOT_ORDER)
+    return C.clean_loans(rows, warn=False, extra={name: rule(column)}).select("loan_status", name)
+
+
+def default_rate_by_issue_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.default_rate_by_issue_year(labelled_loans(spark, data_dir, "issue_d", "issue_year", C.issue_year_expr))
+
+
+def default_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.default_rate_by_state(labelled_loans(spark, data_dir, "addr_state", "addr_state", C.state_expr))

@@ -58,7 +58,7 @@ def ingest_export_csv(spark: SparkSession, csv_path: str, table_path: str,
     the clean loan table to ``table_path``; returns the written table. An
     existing table is kept unless the caller passes another save ``mode``."""
     from loanbook.sources.tables import read_export_csv_rows
-    C.clean_loans(read_export_csv_rows(spark, csv_path, multi_line)) \
+    C.clean_loans(read_export_csv_rows(spark, csv_path, multi_line, required=["loan_status"])) \
         .write.mode(mode).parquet(table_path)
     return spark.read.parquet(table_path)
 
@@ -88,6 +88,11 @@ def dedupe_loan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def loan_status_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How loans move between statuses from one export to the next."""
+    return C.status_migration(read_exports(spark, data_dir))
+
+
 def quarantine_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that do not become clean loans, written apart from the table."""
     path = output_dir(spark, "quarantine")

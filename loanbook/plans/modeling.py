@@ -12,16 +12,22 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.functions.text import trim_ws
 from loanbook.operators import evaluation as EV
 from loanbook.operators import features as FE
 from loanbook.operators import models as MO
 from loanbook.operators import sampling as SA
+from loanbook.operators.cleaning import OPEN_STATUSES, clean_loans, conform_schema, issue_year_expr, latest_clean_rows
+from loanbook.operators.portfolio import expected_loss
+from loanbook.operators.scoring import risk_tier
 from loanbook.plans.features import feature_table, fitted_preparation
 from loanbook.plans.ingest import clean_loan_table, exports_key
 from loanbook.session import checkpoint_dir, materialize, output_dir
+from loanbook.sources.tables import read_exports
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
@@ -85,11 +91,48 @@ class FittedRun:
         model.write().save(self.folder + "/forest")
         return model
 
+    def save_scorer(self) -> None:
+        """Make sure that ``folder`` holds the preparation and the forest."""
+        self.prep, self.forest
+
     def test_rows(self) -> DataFrame:
         test = self.split.where(F.col("split") == "test").select("loan_id")
         return self.features.join(test, "loan_id")
 
 
+class TableRun(FittedRun):
+    """A run over a given clean loan table. If the table has a column ``split``
+    ('train' or 'test'), it decides which loans train, and the preparation is
+    learned from those alone."""
+
+    def __init__(self, loans: DataFrame, forest_trees: int = MO.FOREST_TREES, forest_depth: int = MO.FOREST_DEPTH,
+                 seed: int = SA.SEED):
+        super().__init__(loans.sparkSession, "", forest_trees, forest_depth, None, seed)
+        self.given = loans
+        self.is_split = "split" in loans.columns
+
+    @cached_property
+    def loans(self) -> DataFrame:
+        return materialize(self.given, "clean-loans")
+
+    @cached_property
+    def prep(self) -> FE.Preparation:
+        learned = self.loans.where("split = 'train'") if self.is_split else self.loans
+        prep = FE.fit_preparation(learned)
+        prep.save(self.spark, self.folder + "/preparation")
+        return prep
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return materialize(self.prep.transform(self.loans).drop("split"), "features")
+
+    @cached_property
+    def split(self) -> DataFrame:
+        if not self.is_split:
+            return super().split
+        return materialize(SA.ranked_split(self.loans, seed=self.seed), "split")
+
+
 _RUNS: dict = {}
 
 
@@ -160,16 +203,20 @@ def test_predictions(run: FittedRun) -> DataFrame:
     return lr.unionByName(rf)
 
 
-def train_and_evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out quality of both models on the unbalanced test loans."""
-    run = fitted_run(spark, data_dir)
-    preds = test_predictions(run).cache()
+def model_quality(run: FittedRun) -> DataFrame:
+    """AUC and average precision of both models on the test loans of a run."""
+    preds = materialize(test_predictions(run), "test-predictions")
     auc = EV.roc_auc(preds, group_col="model")
     ap = EV.average_precision(preds, group_col="model")
     return auc.join(ap, "model").select(
         "model", (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "roc_auc", "average_precision")
 
 
+def train_and_evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out quality of both models on the unbalanced test loans."""
+    return model_quality(fitted_run(spark, data_dir))
+
+
 def fit_feature_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medians and codes learned from the training loans only, applied to
     every loan; the fitted preparation is saved."""
@@ -178,3 +225,51 @@ def fit_feature_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = FE.fit_preparation(labelled.where(F.col("split") == "train"))
     prep.save(spark, output_dir(spark, "models/preparation_train_only"))
     return prep.transform(labelled).select("loan_id", "split", *FE.FEATURES)
+
+
+def walk_forward_validation(spark: SparkSession, data_dir: str, first_test_year: int = 2016,
+                            forest_trees: int = MO.FOREST_TREES) -> DataFrame:
+    """Both models tested on each issue year from ``first_test_year`` on, after
+    training on the loans issued before it. Everything is fitted anew for each
+    year. Without both classes on either side there is nothing to measure, and
+    the two metrics are NULL."""
+    loans = materialize(clean_loans(read_exports(spark, data_dir), extra={"issue_year": issue_year_expr()})
+                        .where("issue_year is not null"), "loans-by-year")
+    by_year = {r["issue_year"]: (r["n"], r["bad"]) for r in loans.groupBy("issue_year").agg(
+        F.count("*").alias("n"), F.sum("loan_status").alias("bad")).collect()}
+    rows = []
+    for year in sorted(y for y in by_year if y >= first_test_year):
+        n_test, bad_test = by_year[year]
+        n_train, bad_train = (sum(v[i] for y, v in by_year.items() if y < year) for i in (0, 1))
+        quality = {}
+        if 0 < bad_test < n_test and 0 < bad_train < n_train:
+            side = F.when(F.col("issue_year") < year, "train").otherwise("test")
+            run = TableRun(loans.where(F.col("issue_year") <= year).withColumn("split", side), forest_trees)
+            quality = {r["model"]: r for r in model_quality(run).collect()}
+        for model in (LOGISTIC, FOREST):
+            found = quality.get(model)
+            rows.append((year, model, n_train, n_test, bad_test / n_test,
+                         found and found["roc_auc"], found and found["average_precision"]))
+    return spark.createDataFrame(rows, "test_year int, model string, n_train bigint, n_test bigint, "
+                                       "default_rate double, roc_auc double, average_precision double")
+
+
+def score_with_saved_run(spark: SparkSession, folder: str, loans: DataFrame) -> DataFrame:
+    """``loan_id`` and ``default_prob`` of loans in the clean form, from the
+    preparation and the forest that a run saved in ``folder``; nothing is fitted."""
+    prep = FE.Preparation.load(spark, folder + "/preparation")
+    forest = RandomForestClassificationModel.load(folder + "/forest")
+    return MO.predict(forest, prep.transform(loans)).select("loan_id", "default_prob")
+
+
+def price_open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default probability, tier and expected loss of the loans still being
+    repaid, scored with the saved run of the resolved ones."""
+    run = fitted_run(spark, data_dir)
+    run.save_scorer()
+    status = trim_ws("loan_status")
+    latest = latest_clean_rows(read_exports(spark, data_dir), extra={"open": status.isin(list(OPEN_STATUSES))})
+    loans = materialize(conform_schema(latest.where("open")), "open-loans")
+    scored = score_with_saved_run(spark, run.folder, loans).join(loans.select("loan_id", "loan_amnt"), "loan_id")
+    return scored.select("loan_id", "loan_amnt", "default_prob", risk_tier().alias("risk_tier"),
+                         expected_loss().alias("EL"))

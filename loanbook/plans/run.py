@@ -22,9 +22,11 @@ from loanbook.operators import portfolio as PO
 from loanbook.operators import profiling as P
 from loanbook.operators import scoring as SC
 from loanbook.operators import evaluation as EV
-from loanbook.plans.modeling import FOREST, LOGISTIC, fitted_run, test_predictions
+from loanbook.operators.cleaning import clean_loans
+from loanbook.plans.modeling import FOREST, LOGISTIC, FittedRun, TableRun, fitted_run, test_predictions
 from loanbook.plans.portfolio import write_csv, write_json
 from loanbook.session import output_dir
+from loanbook.sources.tables import read_export_csv_rows
 
 
 def score_test_loans(run, model) -> DataFrame:
@@ -42,9 +44,26 @@ def score_test_loans(run, model) -> DataFrame:
 
 def run_credit_risk(spark: SparkSession, data_dir: str, nrows: int | None = None,
                     recovery_rate: float = PO.RECOVERY_RATE, seed: int = 42) -> DataFrame:
+    return write_run(fitted_run(spark, data_dir, nrows=nrows, seed=seed), recovery_rate)
+
+
+def run_from_csv(spark: SparkSession, csv_path: str, recovery_rate: float = PO.RECOVERY_RATE,
+                 seed: int = 42) -> DataFrame:
+    """The whole run from delivered CSV exports. Columns are matched by name; a
+    file without ``loan_status`` is an error."""
+    rows = read_export_csv_rows(spark, csv_path, required=["loan_status"])
+    return run_on_clean_loans(clean_loans(rows), recovery_rate, seed)
+
+
+def run_on_clean_loans(loans: DataFrame, recovery_rate: float = PO.RECOVERY_RATE, seed: int = 42) -> DataFrame:
+    """The whole run from a loan table that is already clean."""
+    return write_run(TableRun(loans, seed=seed), recovery_rate)
+
+
+def write_run(run: FittedRun, recovery_rate: float) -> DataFrame:
+    """Write every result of a run; returns the metrics record."""
+    spark, loans, nrows = run.spark, run.loans, run.nrows
     out = output_dir(spark, "run")
-    run = fitted_run(spark, data_dir, nrows=nrows, seed=seed)
-    loans = run.loans
     loans.write.parquet(out + "/clean_loans")
     run.features.write.parquet(out + "/features")
     # Profile of the clean table before imputation, and of the features.

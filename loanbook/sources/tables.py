@@ -7,12 +7,14 @@ prunes the columns a job does not use.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanbook.operators.cleaning import normalize_header
 from loanbook.session import join_path
 
 EXPORTS = "loan_exports"
@@ -83,17 +85,17 @@ def read_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False,
-                    schema: T.StructType | None = None, with_file: bool = False) -> DataFrame:
+                    schema: T.StructType | None = None, with_file: bool = False,
+                    required: Sequence[str] = ()) -> DataFrame:
     """Read delivered export CSV files with every column as text. Columns are
-    matched by header name across files; one that a file lacks is NULL there.
-    ``with_file`` adds ``_file_name`` and ``_file_time``.
+    matched across files by trimmed, lower-cased header name; one that a file
+    lacks is NULL there, or an error if it is ``required``. ``with_file`` adds
+    ``_file_name`` and ``_file_time``.
 
     Quoted fields may hold commas, doubled quotes and, with ``multi_line``,
     line breaks; a multi-line file cannot be split across tasks, so large
     deliveries should be converted to Parquet once. Null-like tokens are left
-    as text here; the cleaning rules decide what they mean. Header names keep
-    their spelling; :func:`loanbook.operators.cleaning.normalize_headers`
-    trims and lower-cases them.
+    as text here; the cleaning rules decide what they mean.
     """
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
               .option("multiLine", multi_line).option("mode", "PERMISSIVE")
@@ -104,8 +106,12 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False,
         return reader.schema(schema).csv(path)
     # Files may order or omit columns differently; those with one header are read together.
     layouts: dict[tuple, list[str]] = {}
-    for file in sorted(reader.text(path).inputFiles()):
-        layouts.setdefault(tuple(reader.option("inferSchema", False).csv(file).columns), []).append(file)
+    for file in sorted(reader.option("recursiveFileLookup", True).text(path).inputFiles()):
+        header = tuple(normalize_header(c) for c in reader.option("inferSchema", False).csv(file).columns)
+        absent = [c for c in required if c not in header]
+        if absent:
+            raise ValueError(f"{file} has no column {', '.join(absent)}")
+        layouts.setdefault(header, []).append(file)
     parts = [reader.schema(T.StructType([T.StructField(c, T.StringType(), True) for c in header])).csv(files)
              .withColumns({"_file_name": F.col("_metadata.file_name"),
                            "_file_time": F.col("_metadata.file_modification_time")} if with_file else {})
@@ -113,14 +119,19 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False,
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def read_export_csv_rows(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_export_csv_rows(spark: SparkSession, path: str, multi_line: bool = True,
+                         required: Sequence[str] = ()) -> DataFrame:
     """Delivered export CSV files as export rows: every field as text plus
     ``source_file`` (the file name), ``exported_at`` (the file's modification
-    time) and ``line_no``, increasing with the position in the file.
+    time) and ``line_no``, increasing with the position in the file. Files that
+    deliver these three as columns keep their own.
 
     With ``multi_line`` each file is read by one task, so ``line_no`` follows
     the file order (it is not the literal line number when quoted fields
     span lines)."""
-    raw = read_export_csv(spark, path, multi_line=multi_line, with_file=True)
-    with_meta = raw.withColumnsRenamed({"_file_name": "source_file", "_file_time": "exported_at"})
-    return with_meta.withColumn("line_no", F.monotonically_increasing_id() + 1)
+    raw = read_export_csv(spark, path, multi_line=multi_line, with_file=True, required=required)
+    place = {"source_file": F.col("_file_name"), "exported_at": F.col("_file_time"),
+             "line_no": F.monotonically_increasing_id() + 1}
+    return raw.withColumns({
+        name: F.coalesce(F.col(name).try_cast(EXPORT_SCHEMA[name].dataType), found) if name in raw.columns else found
+        for name, found in place.items()}).drop("_file_name", "_file_time")

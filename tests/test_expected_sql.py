@@ -83,6 +83,12 @@ CASES = {
     "write_sweep_csv": (P.write_sweep_csv, S.SWEEP_SQL),
     "clean_applications": (A.clean_applications, S.CLEAN_APPLICATIONS_SQL),
     "late_application_report": (A.late_application_report, S.LATE_ARRIVALS_SQL),
+    "default_rate_by_issue_year": (FT.default_rate_by_issue_year, S.ISSUE_YEAR_RATES_SQL),
+    "default_rate_by_state": (FT.default_rate_by_state, S.STATE_RATES_SQL),
+    "loan_status_migration": (I.loan_status_migration, S.STATUS_MIGRATION_SQL),
+    "calibrate_scored_portfolio": (P.calibrate_scored_portfolio, S.CALIBRATED_PORTFOLIO_SQL),
+    "score_drift_by_month": (P.score_drift_by_month, S.SCORE_DRIFT_SQL),
+    "application_feature_drift": (A.application_feature_drift, S.FEATURE_DRIFT_SQL),
 }
 
 
