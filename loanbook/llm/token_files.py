@@ -20,6 +20,7 @@ are lost on the way."""
 from __future__ import annotations
 
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +41,14 @@ BLOCK_ARROW = pa.schema([("part", pa.int32()), ("position", pa.int64()), ("doc_i
 class ChunkTokenizer:
     """Ids of whole texts through the ``tokenizers`` library, for vocabularies
     that drop white space: each run between ASCII white space is encoded once
-    and remembered, up to a bounded number."""
+    and remembered, up to a bounded number. Where the vocabulary ignores case
+    and cuts before punctuation, words share what is the same in them."""
 
     #: Most words that are remembered, and the size from which one is not.
     LIMIT, LONG = 1_000_000, 64
+    #: Words encoded in one call.
+    TOGETHER = 200
+    PUNCTUATION = string.punctuation.encode()
 
     def __init__(self, path_json: str):
         from tokenizers import Tokenizer
@@ -51,32 +56,66 @@ class ChunkTokenizer:
         self.model.no_truncation()
         self.model.no_padding()
         self.known: dict[bytes, bytes] = {}
+        vocabulary = self.model.get_vocab()
+        suffix = getattr(self.model.model, "end_of_word_suffix", None)
+        #: Whether an id ends a piece of text, in vocabularies that mark it.
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        #: Tokens that are found in the text before it is cut into pieces, in lower case.
+        self.added = [t.content.lower().encode() for t in self.model.get_added_tokens_decoder().values()]
+        self.ignores_case = self._ids(string.ascii_uppercase) == self._ids(string.ascii_lowercase)
+        self.cuts_punctuation = all(self._ids(c + mark) == self._ids(c) + self._ids(mark)
+                                    for c in string.ascii_lowercase + string.digits for mark in string.punctuation)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.model.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: list[bytes], dtype: str) -> list[bytes]:
         """Ids of each text as the bytes of an array of ``dtype``, which must
         be the same in all calls."""
         if len(self.known) > self.LIMIT:
             self.known.clear()
-        split = [t.split() for t in texts]
-        new = [*set().union(*split).difference(self.known)]
-        for start in range(0, len(new), 200):
-            self._learn(new[start:start + 200], np.dtype(dtype))
+        lowered = [t.lower() for t in texts]
+        whole = {i for i, t in enumerate(lowered) if any(token in t for token in self.added)}
+        split = [() if i in whole else t.split() for i, t in enumerate(lowered if self.ignores_case else texts)]
+        new = set().union(*split).difference(self.known)
+        stems = {w: self._stem(w) for w in new} if self.cuts_punctuation else {}
+        joined = {w: (stem, w[len(stem):]) for w, stem in stems.items() if len(stem) < len(w)}
+        pieces = (new - joined.keys()).union(*joined.values()).difference(self.known)
+        self._learn(pieces, np.dtype(dtype))
+        self.known.update((w, self.known[stem] + self.known[marks]) for w, (stem, marks) in joined.items())
         encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in new:
+        for i in whole:
+            encoded[i] = np.array(self._ids(texts[i].decode("utf-8", "replace")), dtype).tobytes()
+        for word in new | pieces:
             if len(word) >= self.LONG:
                 del self.known[word]
         return encoded
 
-    def _learn(self, words: list[bytes], dtype: np.dtype) -> None:
-        """Encode words as one text, which is faster than one by one, and cut
-        the ids where the next word begins."""
-        plain = [w.decode("utf-8", "replace") for w in words]
-        coded = self.model.encode(" ".join(plain), add_special_tokens=False)
-        begins = np.cumsum([0] + [len(w) + 1 for w in plain])
-        starts = np.array([start for start, _ in coded.offsets], np.int64)
-        edges = (np.searchsorted(starts, begins) * dtype.itemsize).tolist()
-        ids = np.array(coded.ids, dtype).tobytes()
-        self.known.update((w, ids[a:b]) for w, a, b in zip(words, edges, edges[1:]))
+    def _stem(self, word: bytes) -> bytes:
+        """The word without the punctuation after its last ASCII letter or digit."""
+        stem = word.rstrip(self.PUNCTUATION)
+        return stem if stem[-1:].isalnum() else word
+
+    def _learn(self, words: set[bytes], dtype: np.dtype) -> None:
+        """Encode words many at a time, which is faster than one by one."""
+        plain = [(w, w.decode("utf-8", "replace")) for w in words]
+        for group in ([p for p in plain if p[1].isalpha()], [p for p in plain if not p[1].isalpha()]):
+            for start in range(0, len(group), self.TOGETHER):
+                self._learn_together(group[start:start + self.TOGETHER], dtype)
+
+    def _learn_together(self, words: list[tuple[bytes, str]], dtype: np.dtype) -> None:
+        """Encode words as one text and cut the ids between words."""
+        coded = self.model.encode(" ".join(text for _, text in words), add_special_tokens=False)
+        ids = np.array(coded.ids, dtype)
+        edges = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1])
+        # Letters are at least one piece a word, so with as many pieces as words each word is one.
+        if len(edges) != len(words) + 1 or not all(text.isalpha() for _, text in words):
+            begins = np.cumsum([0] + [len(text) + 1 for _, text in words])
+            edges = np.searchsorted(np.array([start for start, _ in coded.offsets], np.int64), begins)
+        data, places = ids.tobytes(), (edges * dtype.itemsize).tolist()
+        self.known.update((word, data[a:b]) for (word, _), a, b in zip(words, places, places[1:]))
 
 
 _TOKENIZERS: dict[int, ChunkTokenizer] = {}

@@ -49,3 +49,13 @@ def test_codes_are_complete_bounded_and_decodable(symbols):
     book = huffman.CodeBook(lengths)
     payload, checkpoints = book.encode(ids)
     assert (book.decode(payload, checkpoints, len(ids)) == ids).all()
+
+
+def test_words_that_share_pieces_equal_library(tokenizer_dir):
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    library, model = Tokenizer.from_file(path), token_files.ChunkTokenizer(open(path, encoding="utf-8").read())
+    stems = ["Word", "don't", "it'S", "caf\u00e9", "cafe\u0301", "\ufb1d", "\u0130x", "a\u00a0b", "\u00a0", "42nd", "x" * 70, "--", "'t", "\u212a9", ""]
+    texts = [" ".join(s + m for s in stems) for m in ["", ".", "'", "'s", "?!...", "\u0301", "''t", "</w>", "\u0338", ">\u0338"]]
+    for _ in range(2):
+        got = model.encode([t.encode() for t in texts], "<u4")
+        assert [np.frombuffer(g, "<u4").tolist() for g in got] == [library.encode(t, add_special_tokens=False).ids for t in texts]
