@@ -45,7 +45,7 @@ class ChunkTokenizer:
     and cuts before punctuation, words share what is the same in them."""
 
     #: Most words that are remembered, and the size from which one is not.
-    LIMIT, LONG = 1_000_000, 64
+    LIMIT, LONG = 600_000, 64
     #: Words encoded in one call.
     TOGETHER = 200
     PUNCTUATION = string.punctuation.encode()
