@@ -4,7 +4,9 @@ Counts of all words and word pairs of the training texts are quantised by
 powers of two. A pair of level ``q`` is put into the filter ``q`` times, as
 ``(pair, 1)`` to ``(pair, q)``. To read a count, the filter is probed level by
 level until one is missing: the answer is never too low and seldom too high.
-The filter is sent to every task; nothing else is needed to score a text.
+The filter is as large as the counted words and pairs need. It is sent to every
+task in slices of bounded size by ranges of the hash; a task that needs several
+slices holds one at a time and looks up many texts in it.
 
 Beside the model score, each text gets an exact add-one unigram score. Words so
 frequent that there can only be a bounded number of them are counted from a
@@ -12,18 +14,26 @@ table that every task has; the others are joined."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.counting import PACKED, counted, merge_parts, packed
-from loanbook.llm.text import WordHashes, documents_only, input_bytes, map_documents, mix, parts_for, words_of
+from loanbook.llm.text import WordHashes, documents_only, map_documents, mix, parts_for, words_of
 from loanbook.session import materialize
 
-#: Bits of the filter: it grows with the corpus up to the second figure.
-LEAST_BITS, MOST_BITS = 1 << 23, 1 << 31
 PROBES = 3
+#: Bits of the filter for each bit that is set in it. At 4, a level that was
+#: never put in is found in about 1 of 100 cases.
+ROOM = 4
+#: Least bits of the filter, and most bits of one slice.
+LEAST_BITS, SLICE_BITS = 1 << 23, 1 << 31
+#: Bytes of text that a task looks up together if there are several slices.
+LOOKED_UP = 16 << 20
 #: Weight of the unigram model against the counts of a pair's first word.
 SMOOTHING = 30.0
 #: Most words in the table of frequent words.
@@ -38,23 +48,31 @@ def pair_hashes(words: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
+def _unkept(shared: Broadcast) -> np.ndarray:
+    """The value of a broadcast, read anew. ``value`` would keep it in the
+    worker, and so in the end all slices."""
+    path = getattr(shared, "_path", None)
+    return shared.load_from_path(path) if path else shared.value
+
+
 class CountFilter:
-    """The filter: equal parts by the leading bits of the hash."""
+    """The filter: equal parts by the leading bits of the hash, and slices of
+    ``parts_per_slice`` parts each."""
 
-    def __init__(self, table: np.ndarray, parts: int):
-        self.table, self.parts = table, parts
-        self.own_bits = len(table) * 8 // parts
+    def __init__(self, slices: list[Broadcast], parts: int, own_bits: int, parts_per_slice: int):
+        self.slices, self.parts, self.own_bits, self.parts_per_slice = slices, parts, own_bits, parts_per_slice
 
     @staticmethod
     def places(keys: np.ndarray, level: int, probe: int, own_bits: int) -> np.ndarray:
         """Bit places inside a part for 32-bit keys."""
         salt = np.uint64((2 * (level * PROBES + probe) + 1) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF)
-        return (((keys.astype(np.uint64) + np.uint64(level * PROBES + probe + 1)) * salt) >> np.uint64(24)) & np.uint64(own_bits - 1)
+        mixed = (keys.astype(np.uint64) + np.uint64(level * PROBES + probe + 1)) * salt
+        return ((mixed >> np.uint64(32)) * np.uint64(own_bits)) >> np.uint64(32)
 
     @classmethod
-    def part_of(cls, keys: np.ndarray, counts: np.ndarray, own_bits: int) -> bytes:
-        """The bits of one part for its keys and their counts."""
-        bits, levels = np.zeros(own_bits, bool), np.log2(counts).astype(np.int64) + 1
+    def part_of(cls, keys: np.ndarray, levels: np.ndarray, own_bits: int) -> bytes:
+        """The bits of one part for its keys and their levels."""
+        bits = np.zeros(own_bits, bool)
         for level in range(1, int(levels.max(initial=0)) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
             for probe in range(PROBES):
@@ -63,27 +81,84 @@ class CountFilter:
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """Approximate counts of 64-bit hashes; 0 for what was never counted."""
+        if len(self.slices) == 1:
+            levels = self._levels(self.slices[0].value, hashes, 0)
+        else:
+            levels = np.zeros(len(hashes), np.int64)
+            own = (hashes >> np.uint64(64 - (self.parts.bit_length() - 1))) // np.uint64(self.parts_per_slice)
+            for number, shared in enumerate(self.slices):
+                here = np.flatnonzero(own == number)
+                if len(here):
+                    levels[here] = self._levels(_unkept(shared), hashes[here], number * self.parts_per_slice)
+        return np.where(levels > 1, 0.75 * 2.0 ** levels, levels)
+
+    def _levels(self, table: np.ndarray, hashes: np.ndarray, first_part: int) -> np.ndarray:
         part_bits = self.parts.bit_length() - 1
-        base = (hashes >> np.uint64(64 - part_bits)) * np.uint64(self.own_bits)
+        base = ((hashes >> np.uint64(64 - part_bits)) - np.uint64(first_part)) * np.uint64(self.own_bits)
         keys = (hashes >> np.uint64(32 - part_bits)) & np.uint64(0xFFFFFFFF)
         levels, left, level = np.zeros(len(hashes), np.int64), np.arange(len(hashes)), 0
         while len(left):
             level += 1
             for probe in range(PROBES):
                 bit = base[left] + self.places(keys[left], level, probe, self.own_bits)
-                left = left[(self.table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+                left = left[(table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
             levels[left] = level
             if level == 40:
                 break
-        return np.where(levels > 1, 0.75 * 2.0 ** levels, levels)
-
-
-def _count_filter(hashes: DataFrame, parts: int, bits: int) -> CountFilter:
-    own = bits // parts
-    table = np.zeros(bits // 8, np.uint8)
-    for row in merge_parts(hashes, lambda _, keys, counts: CountFilter.part_of(keys, counts, own)).toLocalIterator():
-        table[row["part"] * own // 8:(row["part"] + 1) * own // 8] = np.frombuffer(row["result"], np.uint8)
-    return CountFilter(table, parts)
+        return levels
+
+
+def _count_filter(hashes: DataFrame, parts: int) -> CountFilter:
+    """Merge the counts first, then make room for as many bits as they set."""
+    spark = hashes.sparkSession
+
+    def with_levels(_: int, keys: np.ndarray, counts: np.ndarray) -> bytes:
+        return keys.tobytes() + (np.log2(counts).astype(np.uint8) + np.uint8(1)).tobytes()
+
+    def opened(result: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+        data = np.frombuffer(result.as_buffer(), np.uint8)
+        return data[:len(data) // 5 * 4].view(np.uint32), data[len(data) // 5 * 4:]
+
+    merged = materialize(merge_parts(hashes, with_levels), "ngram-levels")
+
+    def bits_set(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(
+                [PROBES * int(opened(r)[1].sum(dtype=np.int64)) for r in batch.column(0)], pa.int64())], names=["n"])
+
+    n_set = merged.select("result").mapInArrow(bits_set, "n bigint").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    own = -(-max(LEAST_BITS, ROOM * n_set) // parts // 8) * 8
+    per_slice = min(parts, max(1, SLICE_BITS // own))
+
+    def bits(batches):
+        for batch in batches:
+            for part, result in zip(batch.column(0), batch.column(1)):
+                yield pa.RecordBatch.from_arrays([pa.array([part.as_py()], pa.int32()), pa.array(
+                    [CountFilter.part_of(*opened(result), own)], pa.binary())], names=["part", "bits"])
+
+    slices = []
+    for first in range(0, parts, per_slice):
+        table = np.zeros(min(per_slice, parts - first) * own // 8, np.uint8)
+        here = merged.where(F.col("part").between(first, first + per_slice - 1)).select("part", "result")
+        for row in here.mapInArrow(bits, "part int, bits binary").toLocalIterator():
+            at = (row["part"] - first) * own // 8
+            table[at:at + own // 8] = np.frombuffer(row["bits"], np.uint8)
+        slices.append(spark.sparkContext.broadcast(table))
+    return CountFilter(slices, parts, own, per_slice)
+
+
+def _together(runs: Iterable[tuple[pa.Array, list[bytes]]], least: int) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Runs of texts joined until they have ``least`` bytes."""
+    ids, texts, size = [], [], 0
+    for own, found in runs:
+        ids.append(own)
+        texts += found
+        size += sum(map(len, found))
+        if size >= least:
+            yield pa.concat_arrays(ids), texts
+            ids, texts, size = [], [], 0
+    if ids:
+        yield pa.concat_arrays(ids), texts
 
 
 def _tokens(text: bytes, hashes: WordHashes) -> np.ndarray:
@@ -138,7 +213,6 @@ def score_texts(docs: DataFrame, training: Column | str, id_col: str = "doc_id",
     spark = docs.sparkSession
     texts, learn = documents_only(docs, id_col, text_col), documents_only(docs.where(training), id_col, text_col)
     parts = parts_for(docs, 4 << 20)
-    bits = min(MOST_BITS, max(LEAST_BITS, 1 << (input_bytes(docs) - 1).bit_length()))
 
     def words_and_pairs(runs):
         hashes = WordHashes()
@@ -150,7 +224,7 @@ def score_texts(docs: DataFrame, training: Column | str, id_col: str = "doc_id",
                     yield pair_hashes(words)
         return packed(of_texts(), parts)
 
-    model = spark.sparkContext.broadcast(_count_filter(map_documents(learn, words_and_pairs, PACKED), parts, bits))
+    known = _count_filter(map_documents(learn, words_and_pairs, PACKED), parts)
     counts = materialize(_word_counts(learn), "word-counts")
     n_all, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     denominator = float(n_all + n_distinct + 1)
@@ -158,16 +232,15 @@ def score_texts(docs: DataFrame, training: Column | str, id_col: str = "doc_id",
     frequent = spark.sparkContext.broadcast((words, word_counts))
 
     def score(runs):
-        hashes, known = WordHashes(), model.value
+        hashes = WordHashes()
         words, word_counts = frequent.value
-        for ids, found in runs:
+        for ids, found in _together(runs, LOOKED_UP if len(known.slices) > 1 else 0):
             rows = {name: [] for name in ("n_tokens", "n_known", "base_score", "score", "rare")}
             tokens = [_tokens(t, hashes) for t in found]
             sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
             starts = np.cumsum(sizes) - sizes
             joined = np.concatenate(tokens)
-            single = known.counts(mix(joined))
-            pair = known.counts(np.concatenate([pair_hashes(t) for t in tokens]))
+            single, pair = np.split(known.counts(np.concatenate([mix(joined), *(pair_hashes(t) for t in tokens)])), 2)
             before = np.empty_like(single)
             before[1:], before[starts] = single[:-1], single[starts + sizes - 1]
             chance = (np.minimum(pair, before) + SMOOTHING * (single + 1) / denominator) / (before + SMOOTHING)
