@@ -1,6 +1,7 @@
 """Benchmark items that occur, exactly or nearly, inside training documents.
 
 For every item, windows of the item's own length slide over a document. A
+shorter document that could still be similar enough is one window. A
 window's SimHash over its word shingles is looked up among the items of that
 length by a multi-index: the 64 bits are cut into blocks, and two fingerprints
 within the radius must agree, up to one bit, in at least one block. Candidates
@@ -108,17 +109,18 @@ class Items:
         best: dict[int, tuple[float, int, int]] = {}
         found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for length, group in self.by_length.items():
-            width = min(length, WIDTH)
-            if len(words) < length:
+            width, size = min(length, WIDTH), min(length, len(words))
+            # The similarity is at most the share of the item's shingles that fit into the window.
+            if size < width or (size - width + 1) / (length - width + 1) < least:
                 continue
             if width not in found:
                 own = shingles(words, width)
                 found[width] = own, self.shared(own)
-            (own, hits), span = found[width], length - width + 1
+            (own, hits), span = found[width], size - width + 1
             if not len(hits):
                 continue
             # Windows that hold a shared shingle, as runs of starts.
-            marks = np.zeros(len(words) - length + 2, np.int64)
+            marks = np.zeros(len(words) - size + 2, np.int64)
             np.add.at(marks, np.clip(hits - span + 1, 0, len(marks) - 1), 1)
             np.add.at(marks, np.clip(hits + 1, 0, len(marks) - 1), -1)
             starts = np.flatnonzero(np.cumsum(marks)[:-1] > 0)
@@ -134,7 +136,7 @@ class Items:
                         value = similarity(Counter(own[start:start + span].tolist()), group["counts"][item])
                         item_id = group["ids"][item]
                         if value >= least and value > best.get(item_id, (0.0,))[0]:
-                            best[item_id] = (value, start, length)
+                            best[item_id] = (value, start, size)
         return best
 
 

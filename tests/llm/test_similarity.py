@@ -70,6 +70,15 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, corpus, nothing):
     assert decontaminate.find_leaks(nothing, items).isEmpty() and decontaminate.find_leaks(docs, items.limit(0)).isEmpty()
 
 
+def test_leaks_in_documents_shorter_than_the_item(spark):
+    words = [f"term{k}" for k in range(20)]
+    docs = spark.createDataFrame([(1, " ".join(words[:-1])), (2, " ".join(words[2:])), (3, " ".join(words[:12])), (4, "term1")],
+                                 "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id bigint, text string")
+    got = {tuple(r) for r in decontaminate.find_leaks(docs, items).collect()}
+    assert got == {(1, 7, 15 / 16, 0, 19), (2, 7, 14 / 16, 0, 18)}
+
+
 def test_shards_hold_copies_together_at_the_least_capacity(corpus, nothing):
     rows, text = shards.assign_shards(corpus, 3).collect(), {}
     for row in rows:
