@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.text import WordHashes, documents_only, map_documents, shingles
+from loanbook.session import materialize
 
 #: Fingerprints of similar windows differ in this many of 64 bits at most. At a
 #: similarity of 0.8 they differ in about 10 bits, four deviations below this.
@@ -59,20 +60,21 @@ def similarity(a: Counter, b: Counter) -> float:
 
 
 class Items:
-    """Benchmark items by their number of words, with a multi-index for each."""
+    """Benchmark items by their number of words, with a multi-index for each.
+    An item is named by its place in ``texts``."""
 
-    def __init__(self, texts: dict[int, bytes]):
+    def __init__(self, texts: list[bytes]):
         hashes = WordHashes()
         self.by_length: dict[int, dict] = {}
         every = [np.zeros(0, np.uint64)]
-        for item_id, text in sorted(texts.items()):
+        for item, text in enumerate(texts):
             words = hashes.of(plain_words(text))
             if not len(words):
                 continue
             own = shingles(words, WIDTH)
             every.append(own)
             group = self.by_length.setdefault(len(words), {"ids": [], "prints": [], "counts": []})
-            group["ids"].append(item_id)
+            group["ids"].append(item)
             group["prints"].append(fingerprints(signs(own).sum(axis=0)[None])[0])
             group["counts"].append(Counter(own.tolist()))
         self.shingles = np.unique(np.concatenate(every))
@@ -146,30 +148,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, id_col
     ``item_id``, ``similarity`` (``least`` to 1), ``first_word`` and ``n_words``
     of the best window, counted in words without punctuation.
 
-    Texts and items that are NULL or hold no word match nothing; items with a
-    NULL id are left out, and of items that share an id one with the largest
-    text is used; repeated documents are reported each; other columns are
-    ignored. An item of fewer than five words is one shingle."""
+    Texts and items that are NULL or hold no word match nothing; items that
+    share an id but not the text are reported each, and so are items with a NULL
+    id; repeated documents are reported each; other columns are ignored. An item
+    of fewer than five words is one shingle."""
     spark, texts = docs.sparkSession, documents_only(docs, id_col, text_col)
-    items = documents_only(benchmark, item_id_col, item_text_col).where("doc_id is not null") \
-        .groupBy("doc_id").agg(F.max("text").alias("text"))
+    items = materialize(documents_only(benchmark, item_id_col, item_text_col).distinct(), "benchmark-items")
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
     schema = "doc_id bigint, item_id bigint, similarity double, first_word bigint, n_words bigint"
     arrow = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("similarity", pa.float64()),
                        ("first_word", pa.int64()), ("n_words", pa.int64())])
     found = None
     for number in range(passes):
-        chosen = items.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == number).collect()
-        shared = spark.sparkContext.broadcast({r["doc_id"]: bytes(r["text"]) for r in chosen})
+        chosen = items.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(passes)) == number).collect()
+        shared = spark.sparkContext.broadcast(([r["doc_id"] for r in chosen], [bytes(r["text"]) for r in chosen]))
 
         def search(runs, shared=shared):
-            wanted, hashes = Items(shared.value), WordHashes()
+            item_ids, item_texts = shared.value
+            wanted, hashes = Items(item_texts), WordHashes()
             for ids, batch in runs:
                 rows = []
                 for doc_id, text in zip(ids.to_pylist(), batch):
                     words = hashes.of(plain_words(text))
                     if len(wanted.shared(shingles(words, WIDTH))) or len(words) and min(wanted.by_length, default=WIDTH) < WIDTH:
-                        rows += [(doc_id, item, *match) for item, match in sorted(wanted.matches(words, least).items())]
+                        rows += [(doc_id, item_ids[item], *match) for item, match in sorted(wanted.matches(words, least).items())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), arrow.types)] if rows
                                                  else [pa.array([], t) for t in arrow.types], names=arrow.names)
 

@@ -79,6 +79,14 @@ def test_leaks_in_documents_shorter_than_the_item(spark):
     assert got == {(1, 7, 15 / 16, 0, 19), (2, 7, 14 / 16, 0, 18)}
 
 
+def test_every_text_of_the_benchmark_is_searched(spark):
+    """Items that share an id, and items without one."""
+    texts = [" ".join(f"{name}{k}" for k in range(20)) for name in ("first", "second", "third")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, texts[0]), (7, texts[1]), (None, texts[2]), (None, None)], "item_id bigint, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, items).collect()} == {(0, 7), (1, 7), (2, None)}
+
+
 def test_shards_hold_copies_together_at_the_least_capacity(corpus, nothing):
     rows, text = shards.assign_shards(corpus, 3).collect(), {}
     for row in rows:
