@@ -4,7 +4,8 @@ A hierarchical k-means tree is fitted on a bounded sample; every vector is
 filed under the leaf it descends to. A query visits leaves best first: a
 priority queue holds the nodes seen so far by their distance to the query. The
 number of leaves to visit is widened until, for a set of calibration queries,
-the recall against an exact search over all vectors reaches the target.
+the recall against an exact search over all vectors reaches the target. A query
+whose leaves hold too few vectors goes on until it has enough.
 
 Inner products become distances by one more coordinate that gives all vectors
 the same length. Leaves are searched as joined blocks of queries and vectors;
@@ -101,20 +102,22 @@ class Tree:
                 out[start + i] = self.leaf_of[node]
         return out
 
-    def visits(self, queries: np.ndarray, most: int) -> list[list[int]]:
-        """For each query its first ``most`` leaves, best bin first."""
+    def visits(self, queries: np.ndarray, wanted: int, sizes: np.ndarray | None = None, least: int = 0) -> list[list[int]]:
+        """For each query its first ``wanted`` leaves, best bin first, and more
+        while these hold fewer than ``least`` vectors by the leaf ``sizes``."""
         out = []
         for start in range(0, len(queries), 1024):
             block = queries[start:start + 1024]
             for row in self._distances(np.column_stack([block, np.zeros(len(block))])):
-                queue, found = [(row[0], 0)], []
-                while queue and len(found) < most:
+                queue, found, held = [(row[0], 0)], [], 0
+                while queue and (len(found) < wanted or held < least):
                     _, node = heapq.heappop(queue)
                     if self.children[node]:
                         for child in self.children[node]:
                             heapq.heappush(queue, (row[child], child))
                     else:
                         found.append(int(self.leaf_of[node]))
+                        held += sizes[found[-1]] if least else 0
                 out.append(found)
         return out
 
@@ -207,11 +210,15 @@ def search_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float =
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
 
     visits = _calibrated_visits(filed, tree, sample(queries, CALIBRATION_QUERIES, n_queries, 2), k, recall)
+    # One number for each leaf.
+    sizes = np.zeros(int(tree.leaf_of[-1]) + 1, np.int64)
+    for row in filed.groupBy("leaf").count().collect():
+        sizes[row["leaf"]] = row["count"]
 
     def to_leaves(batches):
         for batch in batches:
             if batch.num_rows:
-                found = shared.value.visits(as_matrix(batch.column(1)), visits)
+                found = shared.value.visits(as_matrix(batch.column(1)), visits, sizes, k + 1)
                 row = np.repeat(np.arange(batch.num_rows), [len(f) for f in found])
                 yield pa.RecordBatch.from_arrays(
                     [*(c.take(pa.array(row)) for c in batch.columns), pa.array(np.concatenate(found), pa.int32())],

@@ -115,3 +115,15 @@ def test_nearest_vectors_equal_exact_search(spark):
         hits += len(set(own.vec_id) & set(best))
     assert hits >= 0.9 * 450
     assert nearest.search_neighbours(vectors.limit(0), "vec_id % 20 = 0").isEmpty()
+
+
+def test_queries_in_tiny_clusters_get_all_neighbours(spark):
+    """Most queries lie in crowded clusters, for which one leaf is enough; two
+    lie in clusters of three vectors."""
+    rng = np.random.default_rng(8)
+    centers = 50 * np.eye(10)
+    made = np.concatenate([centers[i % 8] + rng.normal(size=10) for i in range(4000)]
+                          + [centers[8 + i // 3] + 0.01 * rng.normal(size=10) for i in range(6)]).reshape(-1, 10)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id bigint, embedding array<double>")
+    got = nearest.search_neighbours(vectors, "vec_id % 20 = 0 or vec_id = 4003", k=20, recall=0.5).groupBy("query_id").count().collect()
+    assert len(got) == 202 and {r["count"] for r in got} == {20}
