@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import bpe, decontaminate, jaccard, nearest, ngram_lm, quality, repeats, shards, token_files, toxicity
+from loanbook.llm import (bpe, decontaminate, fill_middle, jaccard, nearest, ngram_lm, quality, repeats, shards, simhash,
+                          token_files, toxicity)
 from loanbook.llm.labels import fold, labelled_sample
 from loanbook.session import join_path, scratch_dir
 
@@ -115,3 +116,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold("doc_id", 7) == 2
     return ngram_lm.score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def fingerprint_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents whose fingerprints differ in at most four bits."""
+    copies = simhash.near_copies(table(spark, data_dir, "documents"))
+    return copies.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text rearranged for fill-in-the-middle training, with digests of
+    the new text and of the text restored from it."""
+    texts = fill_middle.restore_texts(fill_middle.fill_in_middle(table(spark, data_dir, "documents")))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"))
