@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 # Whole-field tokens that mean "missing" in delivered CSV files.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "#N/A")
 
+# Whole-field tokens that the common CSV readers take for "missing".
+CSV_NULL_TOKENS = ("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NaN", "nan", "-NaN", "-nan",
+                   "NULL", "null", "None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
+
 # Characters removed from both ends of a field by trimming.
 WHITESPACE = " \t\n\r\f\u000b"
 

@@ -300,9 +300,9 @@ def resolved(versioned: DataFrame) -> DataFrame:
     return conform_schema(versioned.where(F.col("loan_status").isNotNull()), warn=False)
 
 
-def dedupe_loan_snapshots(exports: DataFrame) -> DataFrame:
-    """Latest raw snapshot per loan (resolved or not) with its raw status text
-    and the number of distinct delivered lines of that loan."""
+def file_snapshots(exports: DataFrame) -> DataFrame:
+    """For each loan and delivered file its newest line there, with the raw
+    status text, and the number of its distinct lines (``n_lines``)."""
     rows = (exports.select(parse_integer_id("id").alias("loan_id"), "loan_status",
                            *SNAPSHOT_ORDER)
             .where(F.col("loan_id").isNotNull()))
@@ -311,11 +311,24 @@ def dedupe_loan_snapshots(exports: DataFrame) -> DataFrame:
     lines = rows.groupBy("loan_id", *ROW_KEY).agg(
         F.max(F.struct("exported_at", "loan_status")).alias("_r"))
     lines = lines.select("loan_id", *ROW_KEY, "_r.exported_at", "_r.loan_status")
+    best = F.max(F.struct("exported_at", "line_no", "loan_status"))
+    return (lines.groupBy("loan_id", "source_file").agg(best.alias("_b"), F.count("*").alias("n_lines"))
+            .select("loan_id", "source_file", "_b.*", "n_lines"))
+
+
+def merge_file_snapshots(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert by loan and file; of two deliveries of a file the fuller one counts."""
+    fuller = F.max(F.struct("n_lines", "exported_at", "line_no", "loan_status"))
+    return (current.unionByName(batch).groupBy("loan_id", "source_file").agg(fuller.alias("_b"))
+            .select("loan_id", "source_file", "_b.*"))
+
+
+def newest_snapshots(files: DataFrame) -> DataFrame:
+    """Latest raw snapshot per loan (resolved or not) with its raw status text
+    and the number of distinct delivered lines of that loan."""
     best = F.max(F.struct(*[F.col(c) for c in SNAPSHOT_ORDER], F.col("loan_status")))
-    return (lines.groupBy("loan_id")
-            .agg(best.alias("_b"), F.count("*").alias("n_snapshots"))
-            .select("loan_id", "_b.loan_status", "_b.source_file", "_b.line_no",
-                    "_b.exported_at", "n_snapshots"))
+    return (files.groupBy("loan_id").agg(best.alias("_b"), F.sum("n_lines").alias("n_snapshots"))
+            .select("loan_id", "_b.loan_status", "_b.source_file", "_b.line_no", "_b.exported_at", "n_snapshots"))
 
 
 def quarantine_rows(exports: DataFrame) -> DataFrame:

@@ -30,6 +30,10 @@ FOREST_TREES = 200
 FOREST_DEPTH = 10
 FOREST_MIN_LEAF = 20
 FOREST_FEATURES_PER_SPLIT = "4"
+# Most rows of each class that a model is fitted on. MLlib keeps them in memory:
+# 16 features of 8 bytes for two classes are about 1.3 GB over all executors.
+# More rows hardly change models of this kind; scoring always covers all loans.
+FIT_ROWS_PER_CLASS = 5_000_000
 SEED = 42
 PREDICT_CUTOFF = 0.5
 

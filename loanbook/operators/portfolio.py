@@ -165,12 +165,13 @@ def business_curves(sweep: DataFrame) -> DataFrame:
                          "is_optimal").orderBy("threshold")
 
 
-def policy_summary(priced: DataFrame, sweep: DataFrame) -> DataFrame:
+def policy_summary(loans: DataFrame, sweep: DataFrame) -> DataFrame:
     """One row: the chosen cutoff (4 dp), its approval rate (4 dp) and net
-    profit (2 dp), and the portfolio's size and default rate (4 dp)."""
+    profit (2 dp), and the size and default rate (4 dp) of all clean ``loans``,
+    scored or not."""
     best = optimal_threshold(sweep)
-    port = priced.agg(F.count("*").alias("dataset_size"),
-                      F.avg(F.col("actual_default").cast("double")).alias("_dr"))
+    port = loans.agg(F.count("*").alias("dataset_size"),
+                     F.avg(F.col("loan_status").cast("double")).alias("_dr"))
     # Both sides hold one row; they meet on a constant key.
     return best.withColumn("_k", F.lit(1)).join(port.withColumn("_k", F.lit(1)), "_k").select(
         round_half_even("threshold", 4).alias("optimal_threshold"),

@@ -72,6 +72,23 @@ def ranked_split(df: DataFrame, label_col: str = "loan_status", id_col: str = "l
             .unionByName(df.where("split = 'test'").select(id_col, label_col, "split"), allowMissingColumns=True))
 
 
+def bounded_training(split: DataFrame, most_per_class: int) -> DataFrame:
+    """The split with at most ``most_per_class`` training rows of each class:
+    those with the lowest ranks, so the sample depends on the seed and the ids
+    alone, and a smaller training set is kept whole. Test rows stay."""
+    return split.where((F.col("split") != "train") | (F.col("_rank") - F.col("_quota") < most_per_class))
+
+
+def bounded_rows(df: DataFrame, most_per_class: int, label_col: str = "loan_status", id_col: str = "loan_id",
+                 seed: int = SEED) -> DataFrame:
+    """``df`` itself if no class has more rows than ``most_per_class``; otherwise
+    exactly that many rows of each larger class, chosen by a seeded hash of the id."""
+    if not df.groupBy(label_col).count().where(F.col("count") > most_per_class).count():
+        return df
+    chosen = ranked_by_class(df, label_col, id_col, seed).where(F.col("_rank") < most_per_class)
+    return df.join(chosen.select(id_col), id_col, "left_semi")
+
+
 def upsample_minority(split: DataFrame, label_col: str = "loan_status",
                       id_col: str = "loan_id", seed: int = SEED,
                       rows_per_partition: int = 1_000_000,

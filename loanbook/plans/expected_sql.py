@@ -16,14 +16,17 @@ from loanbook.operators.portfolio import sweep_grid
 # Whitespace trimmed from fields, and the null-like tokens.
 WS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 TOKENS = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'null', 'NULL', 'None', '#N/A')"
+# What the common CSV readers take for missing.
+CSV_TOKENS = ("('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NaN', 'nan', '-NaN', '-nan', 'NULL', 'null', "
+              "'None', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')")
 DECIMAL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 DEFAULTS = ("('Charged Off', 'Default', 'Late (31-120 days)', 'Late (16-30 days)', "
             "'Does not meet the credit policy. Status:Charged Off')")
 PAID = "('Fully Paid', 'Does not meet the credit policy. Status:Fully Paid')"
 
 
-def tok(c: str) -> str:
-    return f"(CASE WHEN {c} IN {TOKENS} THEN NULL ELSE {c} END)"
+def tok(c: str, tokens: str = TOKENS) -> str:
+    return f"(CASE WHEN {c} IN {tokens} THEN NULL ELSE {c} END)"
 
 
 def trim(c: str) -> str:
@@ -102,9 +105,8 @@ WHERE loan_status IS NOT NULL
 CLEAN_LOAN_TABLE_SQL = CLEAN_LOANS
 
 READ_LOAN_EXPORTS_SQL = f"""
-SELECT DISTINCT source_file, line_no, {tok('id')} AS id, {tok('loan_amnt')} AS loan_amnt,
-       {tok('int_rate')} AS int_rate, {tok('emp_length')} AS emp_length,
-       {tok('loan_status')} AS loan_status
+SELECT DISTINCT source_file, line_no,
+       {", ".join(f"{tok(c, CSV_TOKENS)} AS {c}" for c in ("id", "loan_amnt", "int_rate", "emp_length", "loan_status"))}
 FROM loan_exports
 """
 
@@ -551,8 +553,8 @@ FROM b LEFT JOIN a USING (model_name)
 POLICY_SUMMARY_SQL = f"""
 SELECT {rint('o.threshold', 4)} AS optimal_threshold, {rint('o.approval_rate', 4)} AS optimal_approval_rate,
        {rint('o.net_profit', 2)} AS estimated_net_profit,
-       (SELECT count(*) FROM ({PRICED})) AS dataset_size,
-       {rint(f"(SELECT avg(actual_default) FROM ({PRICED}))", 4)} AS default_rate
+       (SELECT count(*) FROM ({CLEAN_LOAN_TABLE_SQL})) AS dataset_size,
+       {rint(f"(SELECT avg(loan_status) FROM ({CLEAN_LOAN_TABLE_SQL}))", 4)} AS default_rate
 FROM ({OPTIMUM_SQL}) o
 """
 

@@ -8,10 +8,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.functions.text import clean_text, null_tokens, parse_number_columns
+from loanbook.functions.text import CSV_NULL_TOKENS, clean_text, null_tokens, parse_number_columns
 from loanbook.operators import cleaning as C
 from loanbook.session import input_state, join_path, materialize, output_dir
-from loanbook.sources.tables import EXPORTS, read_exports
+from loanbook.sources.stored import StoredTable
+from loanbook.sources.tables import EXPORTS, read_exports, read_exports_as_text
 
 # Rows of an export, one per delivered line, kept apart by this key.
 KEY = ["source_file", "line_no"]
@@ -64,11 +65,11 @@ def ingest_export_csv(spark: SparkSession, csv_path: str, table_path: str,
 
 
 def read_loan_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export lines with null-like tokens turned into NULL, other text kept."""
-    rows = C.distinct_rows(read_exports(spark, data_dir).select(
-        *KEY, "id", "loan_amnt", "int_rate", "emp_length", "loan_status"))
-    return rows.select(*KEY, *[null_tokens(c).alias(c) for c in
-                               ("id", "loan_amnt", "int_rate", "emp_length", "loan_status")])
+    """Export lines as text. What the common CSV readers take for missing is
+    NULL; other text is kept."""
+    fields = ("id", "loan_amnt", "int_rate", "emp_length", "loan_status")
+    rows = C.distinct_rows(read_exports_as_text(spark, data_dir).select(*KEY, *fields))
+    return rows.select(*KEY, *[null_tokens(c, CSV_NULL_TOKENS).alias(c) for c in fields])
 
 
 def drop_banner_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +82,16 @@ def limit_rows(spark: SparkSession, data_dir: str, nrows: int = 100_000) -> Data
     return C.limit_rows(C.drop_banner_rows(rows), nrows).select(*KEY, "id")
 
 
+def upsert_snapshots(exports: DataFrame, table: StoredTable) -> DataFrame:
+    """Upsert delivered files into the loan snapshot table and return its loans.
+    The table has a row for each loan and file, so a file that is delivered
+    again changes nothing; a batch holds whole files."""
+    return C.newest_snapshots(table.merge(C.file_snapshots(exports), C.merge_file_snapshots))
+
+
 def dedupe_loan_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest snapshot per loan, written as the loan snapshot table."""
-    path = output_dir(spark, "loan_snapshots")
-    C.dedupe_loan_snapshots(read_exports(spark, data_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+    """Latest snapshot per loan, upserted into a new loan snapshot table."""
+    return upsert_snapshots(read_exports(spark, data_dir), StoredTable(spark, output_dir(spark, "loan_snapshots")))
 
 
 def loan_status_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,16 +110,22 @@ def quarantine_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 BATCH_START = datetime(2019, 4, 1, tzinfo=timezone.utc)
 
 
+def merge_exports(exports: DataFrame, table: StoredTable) -> DataFrame:
+    """Merge delivered rows into a stored loan table by loan id and return its
+    clean loans. The table also keeps unresolved loans, so that a newer
+    unresolved snapshot removes a loan, and an older one does not; merging the
+    same rows again changes nothing."""
+    return C.resolved(table.merge(C.clean_loans_versioned(exports), C.merge_snapshots))
+
+
 def merge_export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the exports delivered from April 2019 into the table cleaned from
-    the earlier ones; merging the same batch again changes nothing."""
+    """Merge the exports delivered from April 2019 into the table made from
+    the earlier ones."""
     exports = read_exports(spark, data_dir)
-    micros = int(BATCH_START.timestamp()) * 1_000_000
-    cut = F.col("exported_at") >= F.timestamp_micros(F.lit(micros))
-    existing = C.clean_loans_versioned(exports.where(~cut))
-    batch = C.clean_loans_versioned(exports.where(cut))
-    merged = C.merge_snapshots(existing, batch)
-    return C.resolved(C.merge_snapshots(merged, batch))
+    late = F.col("exported_at") >= F.timestamp_micros(F.lit(int(BATCH_START.timestamp()) * 1_000_000))
+    table = StoredTable(spark, output_dir(spark, "merged_loans"))
+    merge_exports(exports.where(~late), table)
+    return merge_exports(exports.where(late), table)
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,11 +36,13 @@ FOREST = "random_forest"
 class FittedRun:
     """The steps of one run. Each is made when it is first used, so a job pays
     only for the steps it needs; fitted parts are saved as they are made. One
-    seed drives the split, the resample and the forest."""
+    seed drives the split, the resample and the forest. At most
+    ``fit_rows_per_class`` training loans of each class are learned from."""
 
     def __init__(self, spark: SparkSession, data_dir: str, forest_trees: int, forest_depth: int,
-                 nrows: int | None, seed: int):
+                 nrows: int | None, seed: int, fit_rows_per_class: int = MO.FIT_ROWS_PER_CLASS):
         checkpoint_dir(spark)
+        self.fit_rows_per_class = fit_rows_per_class
         self.spark, self.data_dir, self.nrows, self.seed = spark, data_dir, nrows, seed
         self.forest_trees, self.forest_depth = forest_trees, forest_depth
 
@@ -70,7 +72,8 @@ class FittedRun:
     @cached_property
     def balanced(self) -> DataFrame:
         # One row per loan on both sides, so this join has no hot key.
-        split_features = self.split.join(self.features.drop("loan_status"), "loan_id")
+        training = SA.bounded_training(self.split, self.fit_rows_per_class).where("split = 'train'")
+        split_features = training.join(self.features.drop("loan_status"), "loan_id")
         return materialize(SA.upsample_minority(split_features, seed=self.seed).drop("draw"), "balanced")
 
     @cached_property
@@ -106,8 +109,8 @@ class TableRun(FittedRun):
     learned from those alone."""
 
     def __init__(self, loans: DataFrame, forest_trees: int = MO.FOREST_TREES, forest_depth: int = MO.FOREST_DEPTH,
-                 seed: int = SA.SEED):
-        super().__init__(loans.sparkSession, "", forest_trees, forest_depth, None, seed)
+                 seed: int = SA.SEED, fit_rows_per_class: int = MO.FIT_ROWS_PER_CLASS):
+        super().__init__(loans.sparkSession, "", forest_trees, forest_depth, None, seed, fit_rows_per_class)
         self.given = loans
         self.is_split = "split" in loans.columns
 
@@ -138,11 +141,11 @@ _RUNS: dict = {}
 
 def fitted_run(spark: SparkSession, data_dir: str, forest_trees: int = MO.FOREST_TREES,
                forest_depth: int = MO.FOREST_DEPTH, nrows: int | None = None,
-               seed: int = SA.SEED) -> FittedRun:
+               seed: int = SA.SEED, fit_rows_per_class: int = MO.FIT_ROWS_PER_CLASS) -> FittedRun:
     """The run for the exports as they are now, shared by the jobs of a session."""
-    key = exports_key(spark, data_dir, forest_trees, forest_depth, nrows or None, seed)
+    key = exports_key(spark, data_dir, forest_trees, forest_depth, nrows or None, seed, fit_rows_per_class)
     if key not in _RUNS:
-        _RUNS[key] = FittedRun(spark, data_dir, forest_trees, forest_depth, nrows, seed)
+        _RUNS[key] = FittedRun(spark, data_dir, forest_trees, forest_depth, nrows, seed, fit_rows_per_class)
     return _RUNS[key]
 
 
@@ -165,10 +168,11 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the L2 logistic regression fitted on every loan's
-    standardised features (C = 0.5); the model is saved."""
+    standardised features (C = 0.5), or on a bounded sample of each class
+    (``FIT_ROWS_PER_CLASS``); the model is saved."""
     run = fitted_run(spark, data_dir)
-    scaled = MO.PopulationScaler.fit(run.features).transform(run.features)
-    model = MO.train_logistic(scaled)
+    rows = SA.bounded_rows(run.features, run.fit_rows_per_class, seed=run.seed)
+    model = MO.train_logistic(MO.PopulationScaler.fit(run.features).transform(rows))
     model.write().save(output_dir(spark, "models/logistic_all_loans"))
     return spark.createDataFrame(MO.logistic_coefficients(model), "term string, coefficient double")
 

@@ -20,6 +20,7 @@ from loanbook.operators import scoring as SC
 from loanbook.plans.features import feature_table
 from loanbook.plans.ingest import clean_loan_table
 from loanbook.session import output_dir
+from loanbook.sources.stored import stored_output
 from loanbook.sources.tables import read_scores
 
 FOREST = "forest_2019q1"
@@ -285,7 +286,7 @@ def approval_policy_run(spark: SparkSession, data_dir: str) -> DataFrame:
               output_dir(spark, "threshold_sweep"))
     write_csv(PO.tier_business_summary(priced).coalesce(1), output_dir(spark, "tier_summary"))
     write_json(run_metrics(spark, data_dir, priced, sweep), output_dir(spark, "model_metrics"))
-    return PO.policy_summary(priced, sweep)
+    return PO.policy_summary(clean_loan_table(spark, data_dir), sweep)
 
 
 # ------------------------------------------------------------ sinks
@@ -305,22 +306,19 @@ def write_json(df: DataFrame, path: str) -> None:
 
 
 def write_scored_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every priced loan to a CSV folder with a header, read back. Each run
-    writes a new version that supersedes the previous output."""
-    path = output_dir(spark, "scored_loans_csv")
-    write_csv(priced_loans(spark, data_dir).select(*PRICED_SCHEMA.fieldNames()), path)
-    return read_csv(spark, path, PRICED_SCHEMA)
+    """Every priced loan to a CSV folder with a header, read back. The folder
+    replaces the previous output in one step."""
+    priced = priced_loans(spark, data_dir).select(*PRICED_SCHEMA.fieldNames())
+    return read_csv(spark, stored_output(spark, "scored_loans_csv").replace(lambda path: write_csv(priced, path)), PRICED_SCHEMA)
 
 
 def write_sweep_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sweep as one CSV file in threshold order, read back."""
-    path = output_dir(spark, "threshold_sweep_csv")
-    sweep = threshold_sweep(spark, data_dir).select(*SWEEP_SCHEMA.fieldNames())
-    write_csv(sweep.coalesce(1).sortWithinPartitions("threshold"), path)
-    return read_csv(spark, path, SWEEP_SCHEMA)
+    sweep = threshold_sweep(spark, data_dir).select(*SWEEP_SCHEMA.fieldNames()).coalesce(1).sortWithinPartitions("threshold")
+    return read_csv(spark, stored_output(spark, "threshold_sweep_csv").replace(lambda path: write_csv(sweep, path)), SWEEP_SCHEMA)
 
 
 def write_metrics_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = output_dir(spark, "model_metrics_json")
-    write_json(run_metrics(spark, data_dir), path)
+    metrics = run_metrics(spark, data_dir)
+    path = stored_output(spark, "model_metrics_json").replace(lambda path: write_json(metrics, path))
     return spark.read.schema(METRICS_SCHEMA).json(path)

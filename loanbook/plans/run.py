@@ -43,8 +43,9 @@ def score_test_loans(run, model) -> DataFrame:
 
 
 def run_credit_risk(spark: SparkSession, data_dir: str, nrows: int | None = None,
-                    recovery_rate: float = PO.RECOVERY_RATE, seed: int = 42) -> DataFrame:
-    return write_run(fitted_run(spark, data_dir, nrows=nrows, seed=seed), recovery_rate)
+                    recovery_rate: float = PO.RECOVERY_RATE, seed: int = 42,
+                    fit_rows_per_class: int = MO.FIT_ROWS_PER_CLASS) -> DataFrame:
+    return write_run(fitted_run(spark, data_dir, nrows=nrows, seed=seed, fit_rows_per_class=fit_rows_per_class), recovery_rate)
 
 
 def run_from_csv(spark: SparkSession, csv_path: str, recovery_rate: float = PO.RECOVERY_RATE,

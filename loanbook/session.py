@@ -71,21 +71,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one write of a job's output:
-    ``<root>/<name>/v=<UTC time>-<id>``, where the root is
-    ``loanbook.output.dir`` or a ``loanbook-output`` folder beside the
-    checkpoints.
-
-    Every run writes a new version next to the earlier ones, so a rerun
-    supersedes a previous output without deleting anything;
-    :func:`latest_output` finds the newest version."""
+def output_root(spark: SparkSession) -> str:
+    """The folder of all job outputs: ``loanbook.output.dir``, or a
+    ``loanbook-output`` folder beside the checkpoints."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/loanbook-output"
         spark.conf.set(OUTPUT_DIR_CONF, root)
+    return root.rstrip("/")
+
+
+def version_name() -> str:
+    """A new name for a version folder; later ones sort behind earlier ones."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return root.rstrip("/") + f"/{name}/v={stamp}-{uuid.uuid4().hex[:8]}"
+    return f"v={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one write of a job's output, ``<root>/<name>/v=<UTC
+    time>-<id>`` (see :func:`output_root`).
+
+    Every run writes a new version next to the earlier ones, so a rerun
+    supersedes a previous output without deleting anything;
+    :func:`latest_output` finds the newest version. Outputs that readers use
+    while they are replaced are kept by :mod:`loanbook.sources.stored`."""
+    return f"{output_root(spark)}/{name}/{version_name()}"
 
 
 def latest_output(spark: SparkSession, name: str) -> str | None:

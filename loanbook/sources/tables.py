@@ -7,6 +7,7 @@ prunes the columns a job does not use.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from functools import reduce
 
@@ -76,6 +77,12 @@ def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EXPORTS)
 
 
+def read_exports_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports by their declared schema: every loan field is text, whatever
+    the files say."""
+    return spark.read.schema(EXPORT_SCHEMA).parquet(join_path(data_dir, f"{EXPORTS}.parquet"))
+
+
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SCORES)
 
@@ -84,6 +91,29 @@ def read_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, APPLICATIONS)
 
 
+def header_lines(spark: SparkSession, path: str) -> dict[str, str]:
+    """The first line of every CSV file under ``path``, all read in one job. Each
+    file is a partition of its own, and its task stops after the first rows."""
+    most, opening = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(opening)
+
+    def first_of_file(batches):
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.slice(0, 1)
+                return
+
+    # Without separator and quote the line is one field; a multi-line file is never split.
+    lines = (spark.read.schema("line string").option("multiLine", True).option("sep", "\u0001").option("quote", "")
+             .option("recursiveFileLookup", True).csv(path).select(F.col("_metadata.file_path").alias("file"), "line"))
+    spark.conf.set(opening, spark.conf.get(most))
+    try:
+        found = lines.mapInArrow(first_of_file, "file string, line string").collect()
+    finally:
+        spark.conf.set(opening, before)
+    return dict.fromkeys(lines.inputFiles(), "") | {r["file"]: r["line"] for r in found}
+
+
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False,
                     schema: T.StructType | None = None, with_file: bool = False,
                     required: Sequence[str] = ()) -> DataFrame:
@@ -106,8 +136,8 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False,
         return reader.schema(schema).csv(path)
     # Files may order or omit columns differently; those with one header are read together.
     layouts: dict[tuple, list[str]] = {}
-    for file in sorted(reader.option("recursiveFileLookup", True).text(path).inputFiles()):
-        header = tuple(normalize_header(c) for c in reader.option("inferSchema", False).csv(file).columns)
+    for file, line in sorted(header_lines(spark, path).items()):
+        header = tuple(normalize_header(c) for c in next(csv.reader([line]), []))
         absent = [c for c in required if c not in header]
         if absent:
             raise ValueError(f"{file} has no column {', '.join(absent)}")

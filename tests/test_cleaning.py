@@ -148,7 +148,7 @@ def test_latest_snapshot_wins_and_unresolved_latest_drops(spark):
     # 7's newest snapshot is unresolved; 9 ties on time and takes the greater file name.
     assert clean == {8: 1, 9: 1}
     snaps = {r.loan_id: (r.loan_status, r.n_snapshots)
-             for r in C.dedupe_loan_snapshots(df).collect()}
+             for r in C.newest_snapshots(C.file_snapshots(df)).collect()}
     assert snaps == {7: ("Current", 2), 8: ("Charged Off", 2), 9: ("Charged Off", 2)}
     reasons = {(r.source_file, r.line_no): r.reason for r in C.quarantine_rows(df).collect()}
     assert reasons == {("a.csv", 1): "superseded", ("b.csv", 3): "unresolved_status",
