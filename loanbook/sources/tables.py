@@ -8,8 +8,10 @@ prunes the columns a job does not use.
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +113,12 @@ def header_lines(spark: SparkSession, path: str) -> dict[str, str]:
         found = lines.mapInArrow(first_of_file, "file string, line string").collect()
     finally:
         spark.conf.set(opening, before)
-    return dict.fromkeys(lines.inputFiles(), "") | {r["file"]: r["line"] for r in found}
+
+    def readable(name: str) -> str:
+        """Spark names files as encoded URIs but takes plain paths."""
+        return re.sub("^file:/+", "file:/", unquote(name))
+
+    return {readable(f): "" for f in lines.inputFiles()} | {readable(r["file"]): r["line"] for r in found}
 
 
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = False,
