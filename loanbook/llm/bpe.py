@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from loanbook.llm.text import documents_only, map_documents
+from loanbook.llm.text import Remembered, documents_only, kept_by_worker, map_documents
 
 #: Unicode white space, as a regular expression class.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -43,8 +43,8 @@ def byte_letters() -> dict[str, int]:
 class Vocabulary:
     """Merges and token bytes of a byte-level ``tokenizer.json``."""
 
-    #: Most chunks whose ids are remembered.
-    LIMIT = 600_000
+    #: Most chunks whose ids are remembered, about 200 bytes each.
+    LIMIT = 300_000
     #: Longest pretoken, in bytes, that is merged side by side with others.
     SHORT = 64
 
@@ -72,7 +72,7 @@ class Vocabulary:
         self.token_bytes |= {i: token.encode() for token, i in self.added.items()}
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") \
             if self.added else None
-        self.chunks: dict[str, bytes] = {}
+        self.chunks = Remembered(self.LIMIT)
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one pretoken."""
@@ -179,21 +179,20 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian int32 bytes."""
-        if len(self.chunks) > self.LIMIT:
-            self.chunks.clear()
         parts = [self.added_pattern.split(t) if self.added_pattern else [t] for t in texts]
         cut = [[[p] if p in self.added else CHUNKS.findall(p) for p in split] for split in parts]
-        new = set().union(*(chunks for split in cut for chunks in split)).difference(self.chunks)
+        new = self.chunks.missing(set().union(*(chunks for split in cut for chunks in split)))
         # Chunks never share a pretoken.
         pieces = {c: [c] if c.isspace() else PRETOKENS.findall(c) for c in new if c not in self.added}
         ids = self._pretokens(set().union(*pieces.values()))
         known = {c: b"".join(map(ids.__getitem__, p)) for c, p in pieces.items()}
         known |= {token: np.int32(i).tobytes() for token, i in self.added.items()}
-        self.chunks |= known
-        encoded = [b"".join(b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split) for split in cut]
+        values = self.chunks.values
+        values |= known
+        encoded = [b"".join(b"".join(map(values.__getitem__, chunks)) for chunks in split) for split in cut]
         for chunk in known:
             if len(chunk) >= self.SHORT:
-                del self.chunks[chunk]
+                del values[chunk]
         return encoded
 
     def decode(self, ids: list[int]) -> str:
@@ -201,19 +200,6 @@ class Vocabulary:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-_LOADED: dict[int, Vocabulary] = {}
-
-
-def vocabulary(definition: str) -> Vocabulary:
-    """One vocabulary for each worker process; its memory of chunks serves all
-    tasks that the worker runs."""
-    key = hash(definition)
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = Vocabulary(definition)
-    return _LOADED[key]
-
-
 def encode_and_decode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Token ids of every whole text and the text decoded from those ids.
@@ -227,7 +213,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_i
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode_runs(runs):
-        model = vocabulary(definition.value)
+        # Its memory of chunks serves all tasks that the worker runs.
+        model = kept_by_worker(("bpe", hash(definition.value)), lambda: Vocabulary(definition.value))
         for ids, texts in runs:
             encoded = model.encode([t.decode("utf-8", "replace") for t in texts])
             ends = np.cumsum([0] + [len(e) // 4 for e in encoded], dtype=np.int64)
@@ -237,4 +224,4 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_i
                 [ids, pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values)),
                  pa.array(decoded, pa.string())], names=["doc_id", "ids", "decoded"])
 
-    return map_documents(documents_only(docs, id_col, text_col), encode_runs, SCHEMA)
+    return map_documents(documents_only(docs, id_col, text_col), encode_runs, SCHEMA, keeps=True)

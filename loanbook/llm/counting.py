@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 PACKED = "part int, hashes binary, counts binary"
 #: Hashes that a task gathers before it sends them.
-GATHERED = 3_000_000
+GATHERED = 1_000_000
 
 
 def counted(hashes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -24,10 +24,25 @@ def documents_only(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"), *(more or []))
 
 
-def map_documents(docs: DataFrame, function: Callable, schema: str) -> DataFrame:
+_KEPT: dict = {}
+
+
+def kept_by_worker(key: object, make: Callable):
+    """``make()``, kept by a worker process for its next tasks. Only the last
+    key's object stays."""
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
+def map_documents(docs: DataFrame, function: Callable, schema: str, keeps: bool = False) -> DataFrame:
     """Apply ``function(runs) -> batches`` to each partition, where ``runs``
-    yields ``(ids as Arrow array, list of text bytes)`` of bounded size."""
+    yields ``(ids as Arrow array, list of text bytes)`` of bounded size. What
+    workers keep is given back unless the function ``keeps`` it too."""
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not keeps:
+            _KEPT.clear()
         return function(text_runs(batches))
     return docs.mapInArrow(per_partition, schema)
 
@@ -55,7 +70,7 @@ def words_of(text: bytes) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to a bounded number of words."""
 
-    LIMIT = 400_000
+    LIMIT = 150_000
 
     def __missing__(self, word: bytes) -> int:
         value = self[word] = xxhash.xxh3_64_intdigest(word)
@@ -67,6 +82,24 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+class Remembered:
+    """Values of the keys used last, about ``limit`` at most. When half of them
+    are new since the last time, those that were not used since are forgotten."""
+
+    def __init__(self, limit: int):
+        self.half, self.values, self.older = limit // 2, {}, {}
+
+    def missing(self, keys: set) -> set:
+        """Which of the keys have no value; the others are in ``values`` from now
+        on, until the next call."""
+        if len(self.values) > self.half:
+            self.older, self.values = self.values, {}
+        absent = keys.difference(self.values)
+        again = [k for k in absent if k in self.older]
+        self.values.update(zip(again, map(self.older.__getitem__, again)))
+        return absent.difference(again)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that all bits depend on all others."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

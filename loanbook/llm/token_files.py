@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.huffman import CodeBook, code_lengths
-from loanbook.llm.text import documents_only, map_documents
+from loanbook.llm.text import Remembered, documents_only, kept_by_worker, map_documents
 from loanbook.session import materialize
 
 BLOCK_IDS = 1 << 16
@@ -44,7 +44,7 @@ class ChunkTokenizer:
     and remembered, up to a bounded number. Where the vocabulary ignores case
     and cuts before punctuation, words share what is the same in them."""
 
-    #: Most words that are remembered, and the size from which one is not.
+    #: Most words that are remembered, about 200 bytes each, and the size from which one is not.
     LIMIT, LONG = 600_000, 64
     #: Words encoded in one call.
     TOGETHER = 200
@@ -55,7 +55,7 @@ class ChunkTokenizer:
         self.model = Tokenizer.from_str(path_json)
         self.model.no_truncation()
         self.model.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        self.words = Remembered(self.LIMIT)
         vocabulary = self.model.get_vocab()
         suffix = getattr(self.model.model, "end_of_word_suffix", None)
         #: Whether an id ends a piece of text, in vocabularies that mark it.
@@ -74,23 +74,22 @@ class ChunkTokenizer:
     def encode(self, texts: list[bytes], dtype: str) -> list[bytes]:
         """Ids of each text as the bytes of an array of ``dtype``, which must
         be the same in all calls."""
-        if len(self.known) > self.LIMIT:
-            self.known.clear()
         lowered = [t.lower() for t in texts]
         whole = {i for i, t in enumerate(lowered) if any(token in t for token in self.added)}
         split = [() if i in whole else t.split() for i, t in enumerate(lowered if self.ignores_case else texts)]
-        new = set().union(*split).difference(self.known)
+        new = self.words.missing(set().union(*split))
+        known = self.words.values
         stems = {w: self._stem(w) for w in new} if self.cuts_punctuation else {}
         joined = {w: (stem, w[len(stem):]) for w, stem in stems.items() if len(stem) < len(w)}
-        pieces = (new - joined.keys()).union(*joined.values()).difference(self.known)
+        pieces = (new - joined.keys()).union(*joined.values()).difference(known)
         self._learn(pieces, np.dtype(dtype))
-        self.known.update((w, self.known[stem] + self.known[marks]) for w, (stem, marks) in joined.items())
-        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        known.update((w, known[stem] + known[marks]) for w, (stem, marks) in joined.items())
+        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
         for i in whole:
             encoded[i] = np.array(self._ids(texts[i].decode("utf-8", "replace")), dtype).tobytes()
         for word in new | pieces:
             if len(word) >= self.LONG:
-                del self.known[word]
+                del known[word]
         return encoded
 
     def _stem(self, word: bytes) -> bytes:
@@ -115,19 +114,13 @@ class ChunkTokenizer:
             begins = np.cumsum([0] + [len(text) + 1 for _, text in words])
             edges = np.searchsorted(np.array([start for start, _ in coded.offsets], np.int64), begins)
         data, places = ids.tobytes(), (edges * dtype.itemsize).tolist()
-        self.known.update((word, data[a:b]) for (word, _), a, b in zip(words, places, places[1:]))
-
-
-_TOKENIZERS: dict[int, ChunkTokenizer] = {}
+        self.words.values.update((word, data[a:b]) for (word, _), a, b in zip(words, places, places[1:]))
 
 
 def _tokenizer(definition: str) -> ChunkTokenizer:
+    """One tokenizer for each worker process; its memory of words serves all tasks that the worker runs."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    key = hash(definition)
-    if key not in _TOKENIZERS:
-        _TOKENIZERS.clear()
-        _TOKENIZERS[key] = ChunkTokenizer(definition)
-    return _TOKENIZERS[key]
+    return kept_by_worker(("tokens", hash(definition)), lambda: ChunkTokenizer(definition))
 
 
 def _id_counts(coded: DataFrame, dtype: str) -> np.ndarray:
@@ -175,7 +168,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int,
                                              names=["doc_id", "ids"])
 
     # Texts are encoded once; counts and blocks both start from their ids.
-    encoded = materialize(map_documents(documents_only(docs, id_col, text_col), tokens, "doc_id bigint, ids binary"),
+    encoded = materialize(map_documents(documents_only(docs, id_col, text_col), tokens, "doc_id bigint, ids binary", keeps=True),
                           "token-ids")
     lengths = code_lengths(_id_counts(encoded, dtype))
     spark.createDataFrame([(bytearray(lengths.tobytes()),)], "lengths binary").coalesce(1) \
