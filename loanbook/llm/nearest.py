@@ -7,6 +7,11 @@ number of leaves to visit is widened until, for a set of calibration queries,
 the recall against an exact search over all vectors reaches the target. A query
 whose leaves hold too few vectors goes on until it has enough.
 
+A query visits its leaves in rounds, nearest ones first. The scores of one round
+are a lower bound for the next, in which a leaf returns only vectors that can
+still be among the nearest. So the number of vectors that leave the search
+depends on the number of queries, not on how many leaves they visit.
+
 Inner products become distances by one more coordinate that gives all vectors
 the same length. Leaves are searched as joined blocks of queries and vectors;
 a crowded leaf is split into blocks of bounded size, so many equal vectors do
@@ -26,8 +31,8 @@ from loanbook.session import materialize
 FIT_VECTORS = 20_000        # sample on which the tree is fitted
 CALIBRATION_QUERIES = 64    # queries that are also searched exactly
 BRANCHES = 8
-LEAF_VECTORS = 400          # wanted vectors in a leaf
-MOST_LEAVES = 4096
+ROUNDS = 3                  # of leaf visits
+GROWTH = 6                  # each round visits so many times the leaves of all before it
 BLOCK = 8192                # most vectors, or queries, that one block holds
 
 
@@ -123,10 +128,10 @@ class Tree:
 
 
 def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                  k: int, bounds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` largest inner products of each query with the vectors of one
-    block, but for the query's own id. Scores are summed in one fixed order, so
-    equal vectors tie exactly."""
+    block, but for the query's own id, as far as they reach the query's bound.
+    Scores are summed in one fixed order, so equal vectors tie exactly."""
     found = []
     for start in range(0, len(queries), 256):
         rough = queries[start:start + 256] @ vectors.T
@@ -141,6 +146,8 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
             near = near[ids[near] != own]
             scores = (vectors[near] * queries[start + i]).sum(axis=1)
             order = np.lexsort((ids[near], -scores))[:k]
+            if bounds is not None:
+                order = order[scores[order] >= bounds[start + i]]
             found.append((np.full(len(order), own), ids[near][order], scores[order]))
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
@@ -193,7 +200,7 @@ def search_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float =
         return taken["vec_id"].to_numpy(), as_matrix(taken["vector"])
 
     _, points = sample(usable, FIT_VECTORS, n, 1)
-    leaves = min(MOST_LEAVES, max(1, n // LEAF_VECTORS))
+    leaves = max(1, round(n ** (1 / 3)))  # leaves grow with the table too
     tree = Tree(points, radius, max(2, len(points) // leaves))
     shared = spark.sparkContext.broadcast(tree)
 
@@ -215,17 +222,37 @@ def search_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float =
     for row in filed.groupBy("leaf").count().collect():
         sizes[row["leaf"]] = row["count"]
 
+    # Ends of the rounds but the last, which takes all further leaves.
+    ends = [-(-visits // GROWTH ** r) for r in range(ROUNDS - 1, 0, -1)]
+
     def to_leaves(batches):
         for batch in batches:
             if batch.num_rows:
                 found = shared.value.visits(as_matrix(batch.column(1)), visits, sizes, k + 1)
                 row = np.repeat(np.arange(batch.num_rows), [len(f) for f in found])
+                turn = np.searchsorted(ends, np.concatenate([np.arange(len(f)) for f in found]), side="right")
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.take(pa.array(row)) for c in batch.columns), pa.array(np.concatenate(found), pa.int32())],
-                    names=["vec_id", "vector", "leaf"])
+                    [*(c.take(pa.array(row)) for c in batch.columns), pa.array(np.concatenate(found), pa.int32()),
+                     pa.array(turn, pa.int32())], names=["vec_id", "vector", "leaf", "round"])
+
+    asked = materialize(queries.mapInArrow(to_leaves, "vec_id bigint, vector array<double>, leaf int, round int"), "visits")
+    found = None
+    for turn in range(ROUNDS):
+        now = asked.where(F.col("round") == turn).drop("round")
+        if found is None:
+            now = now.withColumn("bound", F.lit(float("-inf")))
+        else:
+            kth = _ranked(found, k).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bound"))
+            now = now.join(kth, "vec_id", "left").fillna(float("-inf"), ["bound"])
+        more = materialize(_search_leaves(now, filed, k), "found")
+        found = more if found is None else found.unionByName(more)
+    return _ranked(found, k)
 
-    asked = materialize(queries.mapInArrow(to_leaves, "vec_id bigint, vector array<double>, leaf int"), "visits")
-    # At most MOST_LEAVES rows: into how many blocks the vectors and the queries of a leaf are dealt.
+
+def _search_leaves(asked: DataFrame, filed: DataFrame, k: int) -> DataFrame:
+    """Search for each query the vectors of one leaf, for rows ``vec_id``,
+    ``vector``, ``leaf``, ``bound``."""
+    # One row for each leaf: into how many blocks its vectors and its queries are dealt.
     blocks = F.broadcast(
         filed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("v_blocks"))
         .join(asked.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("q_blocks")), "leaf"))
@@ -235,18 +262,17 @@ def search_neighbours(vectors: DataFrame, is_query, k: int = 20, recall: float =
         number = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_blocks")).cast("int")
         return rows.join(blocks, "leaf").withColumn(f"{own}_block", number) \
             .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))) \
-            .select("leaf", "v_block", "q_block", "vec_id", "vector")
+            .select(*keys, *(c for c in rows.columns if c != "leaf"))
 
     def search(key, left: pa.Table, right: pa.Table) -> pa.Table:
         found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         if left.num_rows and right.num_rows:
-            found = best_of_block(left["vec_id"].to_numpy(), as_matrix(left["vector"]),
-                                  right["vec_id"].to_numpy(), as_matrix(right["vector"]), k)
+            found = best_of_block(left["vec_id"].to_numpy(), as_matrix(left["vector"]), right["vec_id"].to_numpy(),
+                                  as_matrix(right["vector"]), k, left["bound"].to_numpy())
         return pa.table(dict(zip(["query_id", "vec_id", "score"], found)))
 
     keys = ["leaf", "v_block", "q_block"]
-    found = dealt(asked, "q", "v").groupBy(*keys).cogroup(dealt(filed, "v", "q").groupBy(*keys)).applyInArrow(search, RESULT)
-    return _ranked(found, k)
+    return dealt(asked, "q", "v").groupBy(*keys).cogroup(dealt(filed, "v", "q").groupBy(*keys)).applyInArrow(search, RESULT)
 
 
 def _calibrated_visits(filed: DataFrame, tree: Tree, sampled: tuple[np.ndarray, np.ndarray], k: int, recall: float) -> int:
