@@ -31,6 +31,9 @@ from loanbook.session import materialize
 #: Bytes of the table of shared shingles, at most; it is sent to every task.
 MOST_CELLS = 1 << 27
 
+#: Ids of sets to verify are sent to every task up to this number, 8 bytes each; more meet the sets by a shuffle.
+MOST_SENT_SETS = 1_000_000
+
 MEMBERS = ("doc_id bigint, n_shingles bigint, set_id bigint, group_id bigint, "
            "keys array<bigint>, places array<int>, elements binary")
 _ARROW = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("group_id", pa.int64()),
@@ -84,7 +87,10 @@ def _may_match(percent: int, n1: Column, place1: Column, n2: Column, place2: Col
 
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Of pairs of sets ``a``, ``b`` those that are similar."""
-    wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
+    wanted = materialize(pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct(),
+                         "sets-to-verify")
+    if wanted.count() <= MOST_SENT_SETS:
+        wanted = F.broadcast(wanted)  # so that elements of other sets stay where they are
     elements = members.where("elements is not null").select("set_id", "elements").join(wanted, "set_id", "left_semi") \
         .dropDuplicates(["set_id"])
 
