@@ -80,7 +80,8 @@ class CountFilter:
         return np.packbits(bits, bitorder="little").tobytes()
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Approximate counts of 64-bit hashes; 0 for what was never counted."""
+        """Counts of 64-bit hashes, rounded down to a power of two; 0 for what
+        was never counted. The count is less than twice as large."""
         if len(self.slices) == 1:
             levels = self._levels(self.slices[0].value, hashes, 0)
         else:
@@ -90,7 +91,7 @@ class CountFilter:
                 here = np.flatnonzero(own == number)
                 if len(here):
                     levels[here] = self._levels(_unkept(shared), hashes[here], number * self.parts_per_slice)
-        return np.where(levels > 1, 0.75 * 2.0 ** levels, levels)
+        return np.where(levels > 0, 2.0 ** (levels - 1), 0.0)
 
     def _levels(self, table: np.ndarray, hashes: np.ndarray, first_part: int) -> np.ndarray:
         part_bits = self.parts.bit_length() - 1
@@ -200,6 +201,15 @@ def _frequent(counts: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     return 2 ** least, words[order], rows["n"].to_numpy()[order]
 
 
+def chances(pair: np.ndarray, before: np.ndarray, single: np.ndarray, denominator: float) -> np.ndarray:
+    """Probability of a word after another one, from counts rounded down: of the
+    pair, of the word before and of the word itself. The word before is taken at
+    its largest possible count, so the chances of all words that followed it in
+    training, with the smoothing mass of every other word, sum to 1 at most."""
+    most = np.maximum(2 * before - 1, 0)
+    return (np.minimum(pair, most) + SMOOTHING * (single + 1) / denominator) / (most + SMOOTHING)
+
+
 def score_texts(docs: DataFrame, training: Column | str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text by a model of the rows that meet ``training``.
 
@@ -243,7 +253,7 @@ def score_texts(docs: DataFrame, training: Column | str, id_col: str = "doc_id",
             single, pair = np.split(known.counts(np.concatenate([mix(joined), *(pair_hashes(t) for t in tokens)])), 2)
             before = np.empty_like(single)
             before[1:], before[starts] = single[:-1], single[starts + sizes - 1]
-            chance = (np.minimum(pair, before) + SMOOTHING * (single + 1) / denominator) / (before + SMOOTHING)
+            chance = chances(pair, before, single, denominator)
             at = np.minimum(np.searchsorted(words, joined), max(len(words) - 1, 0))
             common = words[at] == joined if len(words) else np.zeros(len(joined), bool)
             exact = np.where(common, word_counts[at] if len(words) else 0, 0)
