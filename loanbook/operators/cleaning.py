@@ -39,6 +39,7 @@ PAID_STATUSES = (
 
 # Status texts of loans that are still being repaid in time.
 OPEN_STATUSES = ("Current", "In Grace Period")
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 # FICO score assumed from the first letter of the grade when no FICO column exists.
 GRADE_FICO = {"A": 760, "B": 720, "C": 690, "D": 660, "E": 640, "F": 620, "G": 600}
@@ -173,6 +174,12 @@ def issue_year_expr(c="issue_d"):
     return F.when(month != "", month).cast("int")
 
 
+def month_number_expr(c="issue_d"):
+    """Months since year 0 of a month text such as Dec-2017; NULL for any other text."""
+    name = F.lower(F.substring(trim_ws(c), 1, 3))
+    return issue_year_expr(c) * 12 + F.array_position(F.array(*[F.lit(m) for m in MONTHS]), name).cast("int") - 1
+
+
 def state_expr(c="addr_state"):
     return F.nullif(F.upper(clean_text(c)), F.lit(""))
 

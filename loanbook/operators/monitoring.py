@@ -1,4 +1,4 @@
-"""Watching delivered scores and incoming applications for drift."""
+"""Watching delivered files, loans, scores and incoming applications."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import utc_date, utc_week_start
 from loanbook.functions.numeric import finite_or_null, mean_skipna
 from loanbook.functions.ranking import exact_quantiles
+from loanbook.functions.text import NULL_TOKENS, parse_integer_id, parse_number_columns, trim_ws
+from loanbook.operators import cleaning as C
 from loanbook.operators.scoring import TIERS, risk_tier
 
 DRIFT_NUMBERS = ("loan_amnt", "int_rate", "annual_inc", "dti", "fico_range_low", "revol_util")
@@ -88,3 +90,53 @@ def feature_drift(base: DataFrame, incoming: DataFrame) -> DataFrame:
     return shares.groupBy("feature").agg(
         F.sum((a - b) * F.ln(a / b)).alias("psi"), missing("_b", n_base).alias("missing_loans"),
         missing("_a", n_incoming).alias("missing_applications"))
+
+
+def audit_files(exports: DataFrame) -> DataFrame:
+    """One row for each delivered file: lines lost or repeated, loan lines with
+    an unknown status, and number fields that hold unreadable text.
+
+    Lines are counted by file and number first, so copies collapse in the tasks
+    that read them and a very large file is spread over many tasks."""
+    numbers = (*C.NUMERIC_COLUMNS, *C.PERCENT_COLUMNS)
+    given = {f"given_{c}": ~F.coalesce(trim_ws(c), F.lit("")).isin(*NULL_TOKENS) for c in numbers}
+    status = F.coalesce(trim_ws("loan_status"), F.lit(""))
+    rows = exports.withColumns(given | {
+        "is_loan": parse_integer_id("id").isNotNull(),
+        "unknown": C.label_status_expr().isNull() & ~status.isin(*C.OPEN_STATUSES)})
+    parsed = parse_number_columns(rows, C.NUMERIC_COLUMNS, C.PERCENT_COLUMNS, keep=[*C.ROW_KEY, "is_loan", "unknown", *given])
+    unreadable = sum((F.col(f"given_{c}") & F.col(c).isNull()).cast("int") for c in numbers)
+    lines = parsed.select(*C.ROW_KEY, F.struct("is_loan", "unknown", unreadable.alias("unreadable")).alias("line")) \
+        .groupBy(*C.ROW_KEY).agg(F.count("*").alias("times"), F.max("line").alias("line"))
+    loans = F.col("line.is_loan")
+    return lines.groupBy("source_file").agg(
+        F.count("*").alias("n_lines"), (F.sum("times") - F.count("*")).alias("n_repeated"),
+        (F.greatest(F.max("line_no"), F.lit(0)) - F.count_if(F.col("line_no") > 0)).alias("n_missing_lines"),
+        F.count_if(loans).alias("n_loans"), F.count_if(loans & F.col("line.unknown")).alias("n_unknown_status"),
+        F.coalesce(F.sum(F.when(loans, F.col("line.unreadable"))), F.lit(0)).cast("bigint").alias("n_unreadable"))
+
+
+def default_timing(exports: DataFrame) -> DataFrame:
+    """For each grade and number of months after issue, the loans observed that
+    long, those that default or are repaid then, and the shares of the grade that
+    have ended either way. Open loans count for as long as they were observed."""
+    months = C.month_number_expr("last_pymnt_d") - C.month_number_expr("issue_d")
+    loans = C.latest_clean_rows(exports, extra={
+        "months": months, "open": F.coalesce(trim_ws("loan_status").isin(*C.OPEN_STATUSES), F.lit(False))})
+    counts = loans.where((F.col("months") >= 0) & F.col("grade").isin(*"ABCDEFG") & (F.col("loan_status").isNotNull() | F.col("open"))) \
+        .groupBy("grade", "months").agg(F.count("*").alias("n"), F.count_if(F.col("loan_status") == 1).alias("n_defaults"),
+                                        F.count_if(F.col("loan_status") == 0).alias("n_repaid"))
+    # From here on there is one row for each grade and month.
+    by_month = Window.partitionBy("grade").orderBy("months")
+    earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)
+    left = 1 - (F.col("n_defaults") + F.col("n_repaid")) / F.col("n_at_risk")
+
+    def product(window):
+        return F.aggregate(F.collect_list("left").over(window), F.lit(1.0), lambda total, x: total * x)
+
+    curve = counts.withColumn("n_at_risk", F.sum("n").over(Window.partitionBy("grade").orderBy(F.desc("months")))) \
+        .withColumn("left", left).withColumns({"open_share": product(by_month), "before": product(earlier)})
+    shares = {f"{kind}_share": F.sum(F.col("before") * F.col(f"n_{column}") / F.col("n_at_risk")).over(by_month)
+              for kind, column in (("default", "defaults"), ("repaid", "repaid"))}
+    return curve.withColumns(shares).where("n_defaults + n_repaid > 0").select(
+        "grade", "months", "n_at_risk", "n_defaults", "n_repaid", "open_share", "default_share", "repaid_share")

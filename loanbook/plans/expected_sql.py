@@ -669,3 +669,67 @@ FEATURE_DRIFT_SQL = (f"WITH loans AS MATERIALIZED ({CLEAN_LOANS}), applications
                      + "\nUNION ALL\n".join(
                          [drift_sql(c, True) for c in ("loan_amnt", "int_rate", "annual_inc", "dti", "fico_range_low", "revol_util")]
                          + [drift_sql(c, False) for c in ("term", "grade", "emp_length", "home_ownership", "purpose")]))
+
+
+def _unreadable(c: str, value: str) -> str:
+    t = f"coalesce({trim(c)}, '')"
+    return f"({t} NOT IN {TOKENS} AND {value} IS NULL)::INTEGER"
+
+
+_UNREADABLE = " + ".join([_unreadable(c, num(tok(c))) for c in NUMERIC_COLUMNS] + [_unreadable(c, pct(c)) for c in PERCENT_COLUMNS])
+_IS_LOAN = f"{loan_id()} IS NOT NULL"
+EXPORT_FILE_AUDIT_SQL = f"""
+SELECT source_file, count(*) AS n_lines,
+       (SELECT count(*) FROM loan_exports e WHERE e.source_file = l.source_file) - count(*) AS n_repeated,
+       max(line_no) - count(*) AS n_missing_lines, count(*) FILTER (WHERE {_IS_LOAN}) AS n_loans,
+       count(*) FILTER (WHERE {_IS_LOAN} AND {label()} IS NULL
+                        AND coalesce({trim('loan_status')}, '') NOT IN ('Current', 'In Grace Period')) AS n_unknown_status,
+       CAST(coalesce(sum({_UNREADABLE}) FILTER (WHERE {_IS_LOAN}), 0) AS BIGINT) AS n_unreadable
+FROM {ROWS} l GROUP BY source_file
+"""
+
+
+def _month(c: str) -> str:
+    """Months since year 0 of a text such as Dec-2017."""
+    t = f"lower({trim(c)})"
+    names = "'^(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)-[0-9]{{4}}$'".replace("{{", "{").replace("}}", "}")
+    place = f"(position({t}[1:3] IN 'janfebmaraprmayjunjulaugsepoctnovdec') - 1) // 3"
+    return f"(CASE WHEN regexp_matches({t}, {names}) THEN CAST({t}[5:8] AS INTEGER) * 12 + {place} END)"
+
+
+DEFAULT_TIMING_SQL = f"""
+WITH loans AS (SELECT upper({trim(tok('grade'))}) AS grade, {_month('last_pymnt_d')} - {_month('issue_d')} AS months, {label()} AS label
+               FROM ({LATEST_SNAPSHOTS}) WHERE {label()} IS NOT NULL OR {trim('loan_status')} IN ('Current', 'In Grace Period')),
+ends AS (SELECT grade, months, count(*) FILTER (WHERE label = 1) AS n_defaults, count(*) FILTER (WHERE label = 0) AS n_repaid
+         FROM loans WHERE months >= 0 AND grade IN ('A', 'B', 'C', 'D', 'E', 'F', 'G') AND label IS NOT NULL GROUP BY ALL),
+risk AS (SELECT *, (SELECT count(*) FROM loans l WHERE l.grade = e.grade AND l.months >= e.months) AS n_at_risk FROM ends e),
+open AS (SELECT *, product(1 - (n_defaults + n_repaid) / n_at_risk) OVER (PARTITION BY grade ORDER BY months) AS open_share FROM risk),
+before AS (SELECT *, lag(open_share, 1, 1.0) OVER (PARTITION BY grade ORDER BY months) AS was_open FROM open)
+SELECT grade, CAST(months AS INTEGER) AS months, n_at_risk, n_defaults, n_repaid, open_share,
+       sum(was_open * n_defaults / n_at_risk) OVER w AS default_share, sum(was_open * n_repaid / n_at_risk) OVER w AS repaid_share
+FROM before WINDOW w AS (PARTITION BY grade ORDER BY months)
+"""
+
+_PRICED_YEARS = f"SELECT p.*, issue_year FROM ({PRICED}) p JOIN ({LABELLED_LATEST}) y USING (loan_id) WHERE issue_year IS NOT NULL"
+_OUTCOME = priced_sql(pd_expr="c.loan_status")
+POLICY_BACKTEST_SQL = f"""
+WITH p AS MATERIALIZED ({_PRICED_YEARS}),
+cut AS (SELECT threshold AS t FROM ({sweep_sql(_PRICED_YEARS + " AND issue_year < 2016")}) ORDER BY net_profit DESC, threshold LIMIT 1),
+parts AS (SELECT * FROM (VALUES ('choice', TRUE), ('test', FALSE)) v(part, early)),
+rows AS (SELECT p.*, o."EL" AS real_el, o.revenue_est AS real_revenue,
+                p.default_prob IS NOT NULL AND NOT isnan(p.default_prob) AND p.default_prob < (SELECT t FROM cut) AS approved
+         FROM p JOIN ({_OUTCOME}) o USING (loan_id))
+SELECT part, {rint('(SELECT t FROM cut)', 4)} AS threshold, count(loan_id) AS n_loans, count(*) FILTER (WHERE approved) AS n_approved,
+       count(*) FILTER (WHERE approved) / nullif(count(loan_id), 0) AS approval_rate,
+       coalesce(sum(revenue_est) FILTER (WHERE approved), 0) - coalesce(sum("EL") FILTER (WHERE approved), 0) AS promised_profit,
+       coalesce(sum(real_revenue) FILTER (WHERE approved), 0) - coalesce(sum(real_el) FILTER (WHERE approved), 0) AS realised_profit
+FROM parts LEFT JOIN rows ON early = (issue_year < 2016) GROUP BY part
+"""
+
+_EARLY = PRICED_LOANS_SQL.replace("FROM loan_exports", "FROM (SELECT * FROM loan_exports WHERE exported_at < TIMESTAMPTZ '2019-04-01 00:00:00+00')")
+REPUBLISHED_CHANGES_SQL = f"""
+SELECT loan_id, CASE WHEN b.risk_tier IS NULL THEN 'added' WHEN a.risk_tier IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.actual_default AS default_before, b."EL" AS el_before, a.actual_default AS default_after, a."EL" AS el_after
+FROM ({_EARLY}) b FULL JOIN ({PRICED_LOANS_SQL}) a USING (loan_id)
+WHERE b IS DISTINCT FROM a
+"""

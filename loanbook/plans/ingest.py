@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.text import CSV_NULL_TOKENS, clean_text, null_tokens, parse_number_columns
 from loanbook.operators import cleaning as C
+from loanbook.operators import monitoring as MN
 from loanbook.session import input_state, join_path, materialize, output_dir
 from loanbook.sources.stored import StoredTable
 from loanbook.sources.tables import EXPORTS, read_exports, read_exports_as_text
@@ -99,6 +100,16 @@ def loan_status_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.status_migration(read_exports(spark, data_dir))
 
 
+def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signs of a broken delivery, for each delivered file."""
+    return MN.audit_files(read_exports(spark, data_dir))
+
+
+def default_timing_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the loans of each grade default or are repaid."""
+    return MN.default_timing(read_exports(spark, data_dir))
+
+
 def quarantine_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that do not become clean loans, written apart from the table."""
     path = output_dir(spark, "quarantine")
@@ -118,11 +129,16 @@ def merge_exports(exports: DataFrame, table: StoredTable) -> DataFrame:
     return C.resolved(table.merge(C.clean_loans_versioned(exports), C.merge_snapshots))
 
 
+def is_new_batch():
+    """Whether a row was exported from April 2019 on."""
+    return F.col("exported_at") >= F.timestamp_micros(F.lit(int(BATCH_START.timestamp()) * 1_000_000))
+
+
 def merge_export_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exports delivered from April 2019 into the table made from
     the earlier ones."""
     exports = read_exports(spark, data_dir)
-    late = F.col("exported_at") >= F.timestamp_micros(F.lit(int(BATCH_START.timestamp()) * 1_000_000))
+    late = is_new_batch()
     table = StoredTable(spark, output_dir(spark, "merged_loans"))
     merge_exports(exports.where(~late), table)
     return merge_exports(exports.where(late), table)

@@ -18,10 +18,11 @@ from loanbook.operators import monitoring as MN
 from loanbook.operators import portfolio as PO
 from loanbook.operators import scoring as SC
 from loanbook.plans.features import feature_table
-from loanbook.plans.ingest import clean_loan_table
-from loanbook.session import output_dir
-from loanbook.sources.stored import stored_output
-from loanbook.sources.tables import read_scores
+from loanbook.operators.cleaning import clean_loans, issue_year_expr
+from loanbook.plans.ingest import clean_loan_table, is_new_batch
+from loanbook.session import materialize, output_dir
+from loanbook.sources.stored import StoredFolder, stored_output
+from loanbook.sources.tables import read_exports, read_scores
 
 FOREST = "forest_2019q1"
 LOGISTIC = "logistic_2019q1"
@@ -248,8 +249,12 @@ def run_metrics(spark: SparkSession, data_dir: str, priced: DataFrame | None = N
     """One record of the scoring run: both delivered models' AUC, the chosen
     cutoff, profit, sizes and the tier maps. A caller that already priced
     the loans or swept the cutoffs passes them in."""
-    loans = clean_loan_table(spark, data_dir)
-    scores = read_scores(spark, data_dir)
+    return metrics_record(clean_loan_table(spark, data_dir), read_scores(spark, data_dir), priced, sweep)
+
+
+def metrics_record(loans: DataFrame, scores: DataFrame, priced: DataFrame | None = None,
+                   sweep: DataFrame | None = None) -> DataFrame:
+    """The record of :func:`run_metrics` for given clean loans and scores."""
     if priced is None:
         priced = PO.price(scored_inputs(loans, scores, FOREST))
     auc = EV.roc_auc(SC.labelled_scores(loans, scores)).agg(
@@ -289,6 +294,67 @@ def approval_policy_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return PO.policy_summary(clean_loan_table(spark, data_dir), sweep)
 
 
+def backtest_approval_policy(spark: SparkSession, data_dir: str, test_from: int = 2016) -> DataFrame:
+    """Choose the cutoff on loans issued before ``test_from`` and compare, before
+    and after, the profit that the scores promise with what the outcomes gave."""
+    loans = materialize(clean_loans(read_exports(spark, data_dir), extra={"issue_year": issue_year_expr()}), "loans-by-year")
+    part = F.when(F.col("issue_year") < test_from, "choice").otherwise("test")
+    years = loans.where("issue_year is not null").select("loan_id", part.alias("part"))
+    priced = materialize(PO.price(scored_inputs(loans, read_scores(spark, data_dir), FOREST)).join(years, "loan_id"), "priced-parts")
+    best = PO.optimal_threshold(PO.threshold_sweep(priced.where("part = 'choice'"))).first()
+    cutoff = float(best["threshold"]) if best else PO.SWEEP_LOW
+    approved = F.coalesce(F.col("default_prob") < cutoff, F.lit(False))  # NaN is above every cutoff
+
+    def total(value):
+        return F.coalesce(F.sum(F.when(approved, value)), F.lit(0.0))
+
+    results = priced.groupBy("part").agg(
+        F.count("*").alias("n_loans"), F.count_if(approved).alias("n_approved"),
+        (total(F.col("revenue_est")) - total(F.col("EL"))).alias("promised_profit"),
+        (total(PO.revenue_estimate("actual_default")) - total(PO.expected_loss("actual_default"))).alias("realised_profit"))
+    both = spark.createDataFrame([("choice",), ("test",)], "part string")
+    return both.join(results, "part", "left").fillna(0).select(
+        "part", round_half_even(F.lit(cutoff), 4).alias("threshold"), "n_loans", "n_approved",
+        F.when(F.col("n_loans") > 0, F.col("n_approved") / F.col("n_loans")).alias("approval_rate"),
+        "promised_profit", "realised_profit")
+
+
+# ------------------------------------------------------------ published runs
+
+def publish_portfolio(loans: DataFrame, scores: DataFrame, output: StoredFolder) -> DataFrame:
+    """Price the loans and publish the scored loans, the cutoff sweep and the
+    metrics record together, in place of the former run. Readers of ``output``
+    find one complete run at any time. Returns the published loans."""
+    def write(folder: str) -> None:
+        priced = materialize(PO.price(scored_inputs(loans, scores, FOREST)), "scored-loans", path=f"{folder}/scored_loans")
+        sweep = materialize(PO.threshold_sweep(priced), "sweep")
+        write_csv(sweep.coalesce(1).sortWithinPartitions("threshold"), f"{folder}/threshold_sweep")
+        write_json(metrics_record(loans, scores, priced, sweep), f"{folder}/model_metrics")
+
+    return loans.sparkSession.read.parquet(f"{output.replace(write)}/scored_loans")
+
+
+def portfolio_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Loans whose published row differs between two runs: added, removed or changed."""
+    columns = [c for c in after.columns if c != "loan_id"]
+    sides = [df.select("loan_id", F.struct(*columns).alias(name)) for df, name in ((before, "old"), (after, "new"))]
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed") \
+        .when(~F.col("old").eqNullSafe(F.col("new")), "changed")
+    return sides[0].join(sides[1], "loan_id", "full").withColumn("change", change).where("change is not null").select(
+        "loan_id", "change", F.col("old.actual_default").alias("default_before"), F.col("old.EL").alias("el_before"),
+        F.col("new.actual_default").alias("default_after"), F.col("new.EL").alias("el_after"))
+
+
+def republish_portfolio_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the run over the exports delivered before April 2019, replace it by
+    the run over all of them, and list the loans that differ."""
+    exports, scores = read_exports(spark, data_dir), read_scores(spark, data_dir)
+    output = StoredFolder(spark, output_dir(spark, "published_portfolio"))
+    early = materialize(clean_loans(exports.where(~is_new_batch())), "early-loans")
+    before = publish_portfolio(early, scores, output)
+    return portfolio_changes(before, publish_portfolio(clean_loan_table(spark, data_dir), scores, output))
+
+
 # ------------------------------------------------------------ sinks
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -16,6 +16,10 @@ from loanbook.plans import portfolio as P
 from loanbook.plans import expected_sql as S
 
 CASES = {
+    "audit_export_files": (I.audit_export_files, S.EXPORT_FILE_AUDIT_SQL),
+    "default_timing_by_grade": (I.default_timing_by_grade, S.DEFAULT_TIMING_SQL),
+    "backtest_approval_policy": (P.backtest_approval_policy, S.POLICY_BACKTEST_SQL),
+    "republish_portfolio_run": (P.republish_portfolio_run, S.REPUBLISHED_CHANGES_SQL),
     "ingest_loan_exports": (I.ingest_loan_exports, S.CLEAN_LOAN_TABLE_SQL),
     "read_loan_exports": (I.read_loan_exports, S.READ_LOAN_EXPORTS_SQL),
     "drop_banner_rows": (I.drop_banner_rows, S.DROP_BANNER_ROWS_SQL),
