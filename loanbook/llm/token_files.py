@@ -21,9 +21,11 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +69,18 @@ class ChunkTokenizer:
         self.ignores_case = self._ids(string.ascii_uppercase) == self._ids(string.ascii_lowercase)
         self.cuts_punctuation = all(self._ids(c + mark) == self._ids(c) + self._ids(mark)
                                     for c in string.ascii_lowercase + string.digits for mark in string.punctuation)
+        self.letters = self._letters()
+
+    def _letters(self) -> dict[int, str]:
+        """How the merges see each lower-case Latin letter. Empty unless a run
+        of such letters stays one piece, whatever they are."""
+        letters = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and c == c.lower())
+        normalize = self.model.normalizer.normalize_str if self.model.normalizer else str
+        cut = self.model.pre_tokenizer.pre_tokenize_str if self.model.pre_tokenizer else lambda text: [(text, None)]
+        seen = {ord(c): "".join(piece for piece, _ in cut(c)) for c in letters}
+        whole = letters + letters[::-1]
+        same = normalize(whole) == whole and [piece for piece, _ in cut(whole)] == [whole.translate(seen)]
+        return seen if same else {}
 
     def _ids(self, text: str) -> list[int]:
         return self.model.encode(text, add_special_tokens=False).ids
@@ -76,34 +90,68 @@ class ChunkTokenizer:
         be the same in all calls."""
         lowered = [t.lower() for t in texts]
         whole = {i for i, t in enumerate(lowered) if any(token in t for token in self.added)}
-        split = [() if i in whole else t.split() for i, t in enumerate(lowered if self.ignores_case else texts)]
-        new = self.words.missing(set().union(*split))
-        known = self.words.values
-        stems = {w: self._stem(w) for w in new} if self.cuts_punctuation else {}
-        joined = {w: (stem, w[len(stem):]) for w, stem in stems.items() if len(stem) < len(w)}
-        pieces = (new - joined.keys()).union(*joined.values()).difference(known)
-        self._learn(pieces, np.dtype(dtype))
-        known.update((w, known[stem] + known[marks]) for w, (stem, marks) in joined.items())
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
+        split = pc.ascii_split_whitespace(pa.array(
+            [b"" if i in whole else t for i, t in enumerate(lowered if self.ignores_case else texts)], pa.binary()).view(pa.string()))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        ids, edges = self._joined(self._ids_of(distinct, np.dtype(dtype)), words.indices.to_numpy(), np.dtype(dtype))
+        ends = edges[split.offsets.to_numpy()].tolist()
+        encoded = [ids[a:b].tobytes() for a, b in zip(ends, ends[1:])]
         for i in whole:
             encoded[i] = np.array(self._ids(texts[i].decode("utf-8", "replace")), dtype).tobytes()
+        return encoded
+
+    @staticmethod
+    def _joined(values: list[bytes], order: np.ndarray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """The values one after another in the given order, and where each begins and ends."""
+        sizes = np.fromiter(map(len, values), np.int64, len(values)) // dtype.itemsize
+        begins = np.cumsum(sizes) - sizes
+        edges = np.concatenate([[0], np.cumsum(sizes[order])])
+        places = np.repeat(begins[order] - edges[:-1], sizes[order])
+        places += np.arange(len(places))
+        return np.frombuffer(b"".join(values), dtype)[places], edges
+
+    def _ids_of(self, distinct: list[bytes], dtype: np.dtype) -> list[bytes]:
+        """Ids of each word, remembered or encoded now."""
+        new = self.words.missing(set(distinct))
+        known = self.words.values
+        # Words without the punctuation after their last ASCII letter or digit.
+        stems = {w: stem for w in new if len(stem := w.rstrip(self.PUNCTUATION)) < len(w)
+                 and stem[-1:].isalnum()} if self.cuts_punctuation else {}
+        pieces = (new - stems.keys()).union(stems.values(), {w[len(stem):] for w, stem in stems.items()}).difference(known)
+        self._learn(pieces, dtype)
+        for word, stem in stems.items():
+            known[word] = known[stem] + known[word[len(stem):]]
+        values = list(map(known.__getitem__, distinct))
         for word in new | pieces:
             if len(word) >= self.LONG:
                 del known[word]
-        return encoded
-
-    def _stem(self, word: bytes) -> bytes:
-        """The word without the punctuation after its last ASCII letter or digit."""
-        stem = word.rstrip(self.PUNCTUATION)
-        return stem if stem[-1:].isalnum() else word
+        return values
 
     def _learn(self, words: set[bytes], dtype: np.dtype) -> None:
-        """Encode words many at a time, which is faster than one by one."""
-        plain = [(w, w.decode("utf-8", "replace")) for w in words]
-        for group in ([p for p in plain if p[1].isalpha()], [p for p in plain if not p[1].isalpha()]):
+        """Encode words: Latin ones by the merges alone, others many at a time,
+        which is faster than one by one."""
+        tokenize, latin = self.model.model.tokenize, set(map(chr, self.letters))
+        simple, others, ids, places = [], [], [], [0]
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            if latin.issuperset(text):
+                ids += [token.id for token in tokenize(text.translate(self.letters))]
+                simple.append(word)
+                places.append(len(ids) * dtype.itemsize)
+            else:
+                others.append((word, text))
+        self._remember(simple, np.array(ids, dtype), places)
+        for group in ([p for p in others if p[1].isalpha()], [p for p in others if not p[1].isalpha()]):
             for start in range(0, len(group), self.TOGETHER):
                 self._learn_together(group[start:start + self.TOGETHER], dtype)
 
+    def _remember(self, words: Iterable[bytes], ids: np.ndarray, places: list[int]) -> None:
+        """Keep the bytes of the ids between two places for each word."""
+        data, values = ids.tobytes(), self.words.values
+        for word, a, b in zip(words, places, places[1:]):
+            values[word] = data[a:b]
+
     def _learn_together(self, words: list[tuple[bytes, str]], dtype: np.dtype) -> None:
         """Encode words as one text and cut the ids between words."""
         coded = self.model.encode(" ".join(text for _, text in words), add_special_tokens=False)
@@ -113,8 +161,7 @@ class ChunkTokenizer:
         if len(edges) != len(words) + 1 or not all(text.isalpha() for _, text in words):
             begins = np.cumsum([0] + [len(text) + 1 for _, text in words])
             edges = np.searchsorted(np.array([start for start, _ in coded.offsets], np.int64), begins)
-        data, places = ids.tobytes(), (edges * dtype.itemsize).tolist()
-        self.words.values.update((word, data[a:b]) for (word, _), a, b in zip(words, places, places[1:]))
+        self._remember((word for word, _ in words), ids, (edges * dtype.itemsize).tolist())
 
 
 def _tokenizer(definition: str) -> ChunkTokenizer:
