@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from loanbook.functions.numeric import round_half_even
 from loanbook.operators import evaluation as EV
 from loanbook.operators import features as FE
+from loanbook.operators import losses as LO
 from loanbook.operators import monitoring as MN
 from loanbook.operators import portfolio as PO
 from loanbook.operators import scoring as SC
@@ -228,18 +229,29 @@ def approval_cutoff(spark: SparkSession, data_dir: str) -> float:
     return float(PO.optimal_threshold(PO.threshold_sweep(priced_loans(spark, data_dir))).first()["threshold"])
 
 
+def calibrated_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest-scored loans with ``calibrated_prob``."""
+    loans = clean_loan_table(spark, data_dir)
+    return PO.calibrate(scored_inputs(loans, read_scores(spark, data_dir), FOREST),
+                        loans.agg(F.avg("loan_status")).first()[0])
+
+
 def calibrate_scored_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio priced with probabilities corrected to the real share of
     defaults; the delivered models saw as many defaults as repayments."""
-    loans = clean_loan_table(spark, data_dir)
-    scored = PO.calibrate(scored_inputs(loans, read_scores(spark, data_dir), FOREST),
-                          loans.agg(F.avg("loan_status")).first()[0])
-    corrected = scored.withColumnsRenamed({"default_prob": "delivered_prob", "calibrated_prob": "default_prob"})
+    corrected = calibrated_loans(spark, data_dir) \
+        .withColumnsRenamed({"default_prob": "delivered_prob", "calibrated_prob": "default_prob"})
     return PO.price(corrected).select(
         "loan_id", F.col("delivered_prob").alias("default_prob"), F.col("default_prob").alias("calibrated_prob"),
         SC.risk_tier().alias("risk_tier"), "EL", "revenue_est")
 
 
+def portfolio_loss_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the portfolio can lose when many loans default together, at
+    four confidences, beside the loss expected on average."""
+    return LO.loss_distribution(calibrated_loans(spark, data_dir), "calibrated_prob")
+
+
 def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return MN.score_drift_by_month(read_scores(spark, data_dir))
 
