@@ -83,12 +83,12 @@ class CodeBook:
             first = np.flatnonzero(np.diff(at, prepend=-1))
             if len(first):
                 words[at[first]] += np.add.reduceat(part, first)
-        return words.astype(">u4").tobytes()[:(total + 7) // 8], starts[::CHECKPOINT].astype("<u4").tobytes()
+        return words.astype(">u4").tobytes()[:(total + 7) // 8], starts[::CHECKPOINT].astype("<u8").tobytes()
 
     def decode(self, payload: bytes, checkpoints: bytes, n_ids: int) -> np.ndarray:
         """Ids of a block. All runs between checkpoints advance together, one
         table look-up per id."""
-        at = np.frombuffer(checkpoints, "<u4").astype(np.int64)
+        at = np.frombuffer(checkpoints, "<u8").astype(np.int64)
         data = np.frombuffer(payload + b"\0\0\0\0", np.uint8)
         windows = (data[:-2].astype(np.uint32) << 16) | (data[1:-1].astype(np.uint32) << 8) | data[2:]
         out = np.zeros((CHECKPOINT, len(at)), np.uint32)

@@ -7,7 +7,7 @@ A token folder holds three Parquet tables:
     ids: ``part``, ``position`` (ids before it in its part), ``doc_ids``,
     ``n_tokens`` (of each document), ``payload`` (canonical Huffman code bits)
     and ``checkpoints`` (bit offset of every 256th id as little-endian unsigned
-    32-bit integers). A block needs only the code book to be read, so readers
+    64-bit integers). A block needs only the code book to be read, so readers
     start anywhere and share nothing.
 ``parts``
     ``part`` and ``start``, the ids in all earlier parts.

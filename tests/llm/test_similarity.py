@@ -1,5 +1,7 @@
 """Copies, repeats and leaks against brute force on small made-up rows."""
 
+import itertools
+
 import numpy as np
 import pytest
 
@@ -127,3 +129,26 @@ def test_queries_in_tiny_clusters_get_all_neighbours(spark):
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id bigint, embedding array<double>")
     got = nearest.search_neighbours(vectors, "vec_id % 20 = 0 or vec_id = 4003", k=20, recall=0.5).groupBy("query_id").count().collect()
     assert len(got) == 202 and {r["count"] for r in got} == {20}
+
+
+def test_shard_cuts_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+
+    def least(sizes, n):
+        """Over all ways to cut, the smallest largest shard."""
+        cuts = itertools.combinations_with_replacement(range(len(sizes) + 1), n - 1)
+        return min(max(sum(sizes[a:b]) for a, b in zip((0, *c), (*c, len(sizes)))) for c in cuts)
+
+    for _ in range(200):
+        sizes, n = rng.integers(1, rng.choice([4, 1000]), rng.integers(1, 10)), int(rng.integers(1, 5))
+        assert shards.smallest_capacity(sizes, n) == least(sizes.tolist(), n)
+    # Places that share their leading bits need finer ranges to be told apart.
+    for step in (1, 1 << 53):
+        places, sizes = np.sort(rng.integers(-1000, 1000, 12)) * step, rng.integers(1, 50, 12)
+        frame = spark.createDataFrame([(int(p), int(s)) for p, s in zip(places, sizes)], "place bigint, size bigint")
+        groups = {}
+        for p, s in zip(places.tolist(), sizes.tolist()):
+            groups[p] = groups.get(p, 0) + s
+        cuts = [c for c in shards.cut_points(frame, 3) if c is not None]
+        filled = np.bincount(np.searchsorted(cuts, list(groups), side="right"), list(groups.values()))
+        assert filled.max() == least(list(groups.values()), 3)
