@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm import (bpe, decontaminate, fill_middle, jaccard, nearest, ngram_lm, quality, repeats, shards, simhash,
                           token_files, toxicity)
-from loanbook.llm.labels import fold, labelled_sample
+from loanbook.llm.labels import fold, labelled_ids, labelled_sample
 from loanbook.session import join_path, scratch_dir
 
 
@@ -70,9 +70,8 @@ def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> toxicity.ToxicityModel:
-    """Fitted on labelled documents of folds 0 and 2 of 3; fold 1 stays unseen."""
-    labelled = labelled_sample(table(spark, data_dir, "labels"), "toxic", toxicity.FIT_DOCUMENTS, fold("doc_id", 3) != 1)
-    return toxicity.fit_toxicity(docs, labelled)
+    """Fitted on all labelled documents of folds 0 and 2 of 3; fold 1 stays unseen."""
+    return toxicity.fit_toxicity(docs, labelled_ids(table(spark, data_dir, "labels"), "toxic", fold("doc_id", 3) != 1))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,16 +19,22 @@ def fold_of(doc_id: int | None, folds: int) -> int:
     return 0 if doc_id is None else zlib.crc32(str(doc_id).encode()) % folds
 
 
-def labelled_sample(labels: DataFrame, label_col: str, most: int, keep: Column | None = None,
-                    id_col: str = "doc_id") -> DataFrame:
-    """``doc_id`` and ``label`` (0 or 1) of at most about ``most`` labelled ids,
-    chosen by a hash of the id. Repeated ids count once and are positive if any
-    of their rows is; rows without an id or a label are left out."""
+def labelled_ids(labels: DataFrame, label_col: str, keep: Column | None = None, id_col: str = "doc_id") -> DataFrame:
+    """``doc_id`` and ``label`` (0 or 1) of every labelled id. Repeated ids count
+    once and are positive if any of their rows is; rows without an id or a label
+    are left out."""
     rows = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
     if keep is not None:
         rows = rows.where(keep)
-    rows = rows.groupBy(F.col(id_col).cast("bigint").alias("doc_id")) \
+    return rows.groupBy(F.col(id_col).cast("bigint").alias("doc_id")) \
         .agg((F.max(F.col(label_col)) > 0).cast("int").alias("label"))
+
+
+def labelled_sample(labels: DataFrame, label_col: str, most: int, keep: Column | None = None,
+                    id_col: str = "doc_id") -> DataFrame:
+    """:func:`labelled_ids`, but at most about ``most`` of them, chosen by a hash
+    of the id."""
+    rows = labelled_ids(labels, label_col, keep, id_col)
     total = rows.count()
     if total <= most:
         return rows

@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from loanbook.llm.text import documents_only, map_documents
 from loanbook.session import materialize
 
-#: Most labelled documents used to fit lexicon, character model and score.
-FIT_DOCUMENTS = 20_000
+#: Labels are sent to every task up to this number; more are joined by a shuffle.
+MOST_SENT_LABELS = 1_000_000
+#: A task hands on its counts when it has so many, so that its memory is bounded.
+MOST_COUNTS = 200_000
 #: Most entries of the lexicon, and most trigrams of the character model.
 MOST_ENTRIES, MOST_TRIGRAMS = 20_000, 200_000
-#: A lexicon entry must occur in so many toxic documents of the sample.
+#: A lexicon entry must occur in so many labelled toxic documents.
 LEAST_TOXIC = 4
 
 #: Letters that a character can stand for.
@@ -146,14 +148,15 @@ def entries(word: str) -> list[str]:
 
 
 def _fit_texts(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Texts of the labelled sample, whose size is bounded, with ``label``."""
-    return materialize(docs.join(F.broadcast(labelled), "doc_id")
+    """Texts of the labelled documents, with ``label``."""
+    return materialize(docs.join(labelled, "doc_id")
                        .withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2))), "labelled-texts")
 
 
 def _document_counts(texts: DataFrame, only: set[str] | None) -> DataFrame:
     """``entry``, ``n``: in how many of the texts each entry occurs."""
     shared = texts.sparkSession.sparkContext.broadcast(only)
+    schema = pa.schema([("entry", pa.string()), ("n", pa.int64())])
 
     def count(runs):
         total, wanted = Counter(), shared.value
@@ -162,15 +165,17 @@ def _document_counts(texts: DataFrame, only: set[str] | None) -> DataFrame:
                 words = {plain_word(t, None) for t in set(text.decode("utf-8", "replace").lower().split())}
                 found = {e for w in words for e in entries(w)}
                 total.update(found if wanted is None else found & wanted)
-        yield pa.RecordBatch.from_pydict({"entry": list(total), "n": list(total.values())},
-                                         schema=pa.schema([("entry", pa.string()), ("n", pa.int64())]))
+            if len(total) > MOST_COUNTS:
+                yield pa.RecordBatch.from_pydict({"entry": list(total), "n": list(total.values())}, schema=schema)
+                total.clear()
+        yield pa.RecordBatch.from_pydict({"entry": list(total), "n": list(total.values())}, schema=schema)
 
     return map_documents(texts.select("doc_id", "text"), count, "entry string, n bigint") \
         .groupBy("entry").agg(F.sum("n").alias("n"))
 
 
 def _trigram_counts(texts: DataFrame) -> dict[str, float]:
-    """Letter trigrams of the sample's words, the most frequent ones."""
+    """Letter trigrams of the texts' words, the most frequent ones."""
     def count(runs):
         total = Counter()
         for _, batch in runs:
@@ -207,14 +212,34 @@ def evidence_features(values: list[float], n_words: int) -> list[float]:
     return [1.0, top[0], top[1], top[2], min(sum(values), 60.0) / 10, 100 * min(len(values) / max(n_words, 1), 0.05)]
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
-    """Logistic weights by Newton steps; the first column is the constant."""
-    weights = np.zeros(x.shape[1])
-    penalty = ridge * np.eye(x.shape[1])
+def _newton_sums(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """Over all ``features`` and ``label``: the curvature of the logistic loss at
+    ``weights``, with its downward slope as last column."""
+    size = len(weights)
+
+    def add_up(batches):
+        total = np.zeros((size, size + 1))
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy().reshape(-1, size)
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            total += x.T @ np.column_stack([x * (p * (1 - p))[:, None], batch.column(1).to_numpy() - p])
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], names=["sums"])
+
+    found = rows.select("features", "label").mapInArrow(add_up, "sums array<double>").collect()
+    return np.sum([r["sums"] for r in found] + [np.zeros(size * (size + 1))], axis=0).reshape(size, size + 1)
+
+
+def fit_logistic(rows: DataFrame, size: int, ridge: float = 0.05) -> np.ndarray:
+    """Logistic weights by Newton steps; the first feature is the constant."""
+    weights = np.zeros(size)
+    penalty = ridge * np.eye(size)
     penalty[0, 0] = 1e-3
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (y - p) - penalty @ weights)
+        sums = _newton_sums(rows, weights)
+        step = np.linalg.solve(sums[:, :-1] + penalty, sums[:, -1] - penalty @ weights)
+        weights += step
+        if np.abs(step).max() < 1e-9:
+            break
     return weights
 
 
@@ -260,18 +285,19 @@ def _lexicon(toxic: DataFrame, clean: DataFrame) -> dict[str, float]:
 
 
 def fit_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Fit on labelled documents: ``labelled`` has ``doc_id`` and ``label`` of at
-    most about 20,000 documents. One half teaches the lexicon, the other how
-    far to trust it."""
+    """Fit on every labelled document: ``labelled`` has ``doc_id`` and ``label``,
+    each id once. One half teaches the lexicon, the other how far to trust it;
+    both teach the character model."""
+    labelled = materialize(labelled, "labels")
+    if labelled.count() <= MOST_SENT_LABELS:
+        labelled = F.broadcast(labelled)
     texts = _fit_texts(documents_only(docs, id_col, text_col), labelled)
     learn = texts.where("half = 0")
     lexicon = _lexicon(learn.where("label = 1"), learn.where("label = 0"))
     restorer = Restorer(with_words(_trigram_counts(texts), {e: v for e, v in lexicon.items() if e.isalpha()}))
     model = ToxicityModel(lexicon, restorer, np.zeros(6))
-    rows = _features(texts.where("half = 1").select("doc_id", "text"), model).join(F.broadcast(labelled), "doc_id") \
-        .select("doc_id", "features", "label").toArrow().sort_by("doc_id")
-    x = np.array(rows["features"].to_pylist(), np.float64).reshape(-1, 6)
-    return ToxicityModel(lexicon, restorer, fit_logistic(x, rows["label"].to_numpy().astype(np.float64)))
+    rows = _features(texts.where("half = 1").select("doc_id", "text"), model).join(labelled, "doc_id")
+    return ToxicityModel(lexicon, restorer, fit_logistic(materialize(rows.select("features", "label"), "toxicity-features"), 6))
 
 
 def _features(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -5,8 +5,9 @@ import math
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from loanbook.llm import ngram_lm, quality, toxicity
+from loanbook.llm import jobs, ngram_lm, quality, toxicity
 from loanbook.llm.labels import fold_of
 
 
@@ -73,6 +74,28 @@ def test_toxicity_of_unseen_texts(spark, nothing):
     assert toxicity.score_toxicity(nothing, model).isEmpty()
 
 
+def test_toxicity_learns_from_all_labelled_texts(spark, tmp_path, monkeypatch):
+    """More labelled texts than any sample had: words of a few of them count, and
+    neither many labels nor many words change the model."""
+    rows = [(i, f"plain words {i % 50}" + (" dunce" if i % 3000 == 7 else ""), int(i % 3000 == 7)) for i in range(60_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int").repartition(4)
+    for name in ("documents", "labels"):
+        docs.write.parquet(str(tmp_path / f"{name}.parquet"))
+    taught = []
+    with monkeypatch.context() as patch:
+        fit = toxicity._fit_texts
+        patch.setattr(toxicity, "_fit_texts", lambda *a: taught.append(fit(*a)) or taught[-1])
+        jobs.toxicity_model(spark, str(tmp_path), docs)
+    assert taught[0].count() == sum(fold_of(i, 3) != 1 for i, _, _ in rows)
+    some = docs.where("doc_id % 10 = 7")
+    labelled = some.select("doc_id", F.col("toxic").alias("label"))
+    whole = toxicity.fit_toxicity(some, labelled)
+    monkeypatch.setattr(toxicity, "MOST_SENT_LABELS", 10)
+    monkeypatch.setattr(toxicity, "MOST_COUNTS", 5)
+    parted = toxicity.fit_toxicity(some, labelled)
+    assert parted.lexicon == whole.lexicon and np.allclose(parted.weights, whole.weights)
+
+
 def test_quality_of_unseen_texts(spark, corpus, nothing):
     rng = np.random.default_rng(2)
     rows = [(i, " ".join(f"word{k}" for k in rng.integers(0, 300, 60)) if i % 2 else f"SPAM{i}!! " * 50, i % 2) for i in range(300)]
