@@ -151,3 +151,12 @@ def test_forest_on_tables(spark, sf001):
     assert imp.sum() == pytest.approx(1.0) and (imp >= 0).all()
     test_ids = run.split.where("split = 'test'").select("loan_id")
     assert run.balanced.join(test_ids, "loan_id").count() == 0
+
+
+@pytest.mark.parametrize("present, least, expected", [(1, 1, 4), (4, 1, 4), (5, 1, 4), (9, 1, 8), (3, 6, 8), (8, 3, 8)])
+def test_training_parts_fill_all_cores(spark, present, least, expected):
+    rows = spark.range(100).select(F.col("id").alias("x"), (F.col("id") % 2).alias("label")).repartition(present)
+    data = MO.training_input(rows, ["x"], "label", least)
+    assert spark.sparkContext.defaultParallelism == 4
+    assert data.rdd.getNumPartitions() == expected and data.count() == 100
+    data.unpersist()
