@@ -160,3 +160,12 @@ def test_training_parts_fill_all_cores(spark, present, least, expected):
     assert spark.sparkContext.defaultParallelism == 4
     assert data.rdd.getNumPartitions() == expected and data.count() == 100
     data.unpersist()
+
+
+def test_large_logistic_fits_read_little_per_task(spark, monkeypatch):
+    rows = spark.range(1000).select(F.sin("id").alias("x"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+    parts, make = [], MO.training_input
+    monkeypatch.setattr(MO, "training_input", lambda *a: parts.append(make(*a).rdd.getNumPartitions()) or make(*a))
+    monkeypatch.setattr(MO, "LOGISTIC_ROWS_PER_TASK", 50)
+    MO.train_logistic(rows, ["x"], "label")
+    assert parts == [20]
