@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loanbook.operators import features as FE
 from loanbook.operators import models as MO
 from loanbook.operators import sampling as SA
+from loanbook.plans import modeling
 
 
 @pytest.fixture(scope="module")
@@ -169,3 +170,10 @@ def test_large_logistic_fits_read_little_per_task(spark, monkeypatch):
     monkeypatch.setattr(MO, "LOGISTIC_ROWS_PER_TASK", 50)
     MO.train_logistic(rows, ["x"], "label")
     assert parts == [20]
+
+
+def test_preparation_joins_the_split_once(spark, sf0001, monkeypatch):
+    seen, fit = [], modeling.FE.fit_preparation
+    monkeypatch.setattr(modeling.FE, "fit_preparation", lambda loans, **more: seen.append(loans) or fit(loans, **more))
+    modeling.fit_feature_preparation(spark, sf0001)
+    assert "Join" not in seen[-1]._jdf.queryExecution().optimizedPlan().toString()
