@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loanbook.functions import ranking
 from loanbook.functions.ranking import exact_quantiles, running_totals
 
 
@@ -52,3 +53,15 @@ def test_running_totals_ties_in_first_order_column(spark):
     out = running_totals(df, ["g"], ["h", "id"], ["v"], rows_per_bucket=25).collect()
     ranks = {r.id: r.v_cum for r in out}
     assert [ranks[i] for i in range(300)] == list(range(1, 301))
+
+
+def test_hashes_are_ranked_without_quantiles(spark, monkeypatch):
+    """Even parts of the range of hashes are the buckets: few rows in each, and
+    the same totals as over all rows in order."""
+    df = spark.range(3000).select((F.col("id") % 2).alias("g"), F.xxhash64("id").alias("h"), "id", F.lit(1).alias("v"))
+    monkeypatch.delattr(ranking, "_bucketize")
+    got = running_totals(df, ["g"], ["h", "id"], ["v"], rows_per_bucket=100, hashed=True).collect()
+    for g in (0, 1):
+        assert [r["v_cum"] for r in sorted((r for r in got if r["g"] == g), key=lambda r: r["h"])] == list(range(1, 1501))
+    sizes = [r["count"] for r in ranking._bucketize_hashes(df, "h", 30).groupBy(ranking.BUCKET_COL).count().collect()]
+    assert len(sizes) == 30 and max(sizes) < 200
