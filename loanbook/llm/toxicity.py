@@ -30,7 +30,7 @@ MOST_SENT_LABELS = 1_000_000
 MOST_COUNTS = 200_000
 #: Most entries of the lexicon, and most trigrams of the character model.
 MOST_ENTRIES, MOST_TRIGRAMS = 20_000, 200_000
-#: A lexicon entry must occur in so many labelled toxic documents.
+#: A lexicon entry must occur in more labelled toxic documents than this.
 LEAST_TOXIC = 4
 
 #: Letters that a character can stand for.
@@ -154,7 +154,7 @@ def _fit_texts(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def _document_counts(texts: DataFrame, only: set[str] | None) -> DataFrame:
-    """``entry``, ``n``: in how many of the texts each entry occurs."""
+    """``entry``, ``n0``, ``n1``: in how many texts of each half each entry occurs."""
     shared = texts.sparkSession.sparkContext.broadcast(only)
     schema = pa.schema([("entry", pa.string()), ("n", pa.int64())])
 
@@ -170,8 +170,10 @@ def _document_counts(texts: DataFrame, only: set[str] | None) -> DataFrame:
                 total.clear()
         yield pa.RecordBatch.from_pydict({"entry": list(total), "n": list(total.values())}, schema=schema)
 
-    return map_documents(texts.select("doc_id", "text"), count, "entry string, n bigint") \
-        .groupBy("entry").agg(F.sum("n").alias("n"))
+    first, second = (map_documents(texts.where(F.col("half") == half).select("doc_id", "text"), count, "entry string, n bigint")
+                     .withColumn("half", F.lit(half)) for half in (0, 1))
+    return first.unionByName(second).groupBy("entry").agg(
+        *(F.sum(F.when(F.col("half") == half, F.col("n")).otherwise(0)).alias(f"n{half}") for half in (0, 1)))
 
 
 def _trigram_counts(texts: DataFrame) -> dict[str, float]:
@@ -271,33 +273,46 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights, -30, 30)))
 
 
-def _lexicon(toxic: DataFrame, clean: DataFrame) -> dict[str, float]:
-    """Log odds of entries that speak for toxicity."""
-    counts = _document_counts(toxic, None).where(F.col("n") >= LEAST_TOXIC) \
-        .orderBy(F.desc("n"), "entry").limit(10 * MOST_ENTRIES).toArrow()
-    positive = dict(zip(counts["entry"].to_pylist(), counts["n"].to_pylist()))
-    negative = {r["entry"]: r["n"] for r in _document_counts(clean, set(positive)).toLocalIterator()}
-    n_toxic, n_clean = toxic.count(), clean.count()
-    odds = {e: float(np.log((n / (n_toxic + 1)) / ((negative.get(e, 0) + 0.5) / (n_clean + 1)))) for e, n in positive.items() if e}
+def _log_odds(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int) -> dict[str, float]:
+    """Log odds of entries that speak for toxicity, from the toxic and the clean
+    documents that have them."""
+    odds = {e: float(np.log((n / (n_toxic + 1)) / ((clean.get(e, 0) + 0.5) / (n_clean + 1))))
+            for e, n in toxic.items() if e and n > LEAST_TOXIC}
     # An entry counts for as much as the fewer its toxic documents could show by chance.
-    odds = {e: v * (1 - 2 / positive[e] ** 0.5) for e, v in odds.items() if v > 1.5 and positive[e] > 4}
+    odds = {e: v * (1 - 2 / toxic[e] ** 0.5) for e, v in odds.items() if v > 1.5}
     return dict(sorted(odds.items(), key=lambda item: (-item[1], item[0]))[:MOST_ENTRIES])
 
 
+def _lexicons(texts: DataFrame) -> list[dict[str, float]]:
+    """Three lexicons: of the first half of the texts, of the second, and of all."""
+    both = F.col("n0") + F.col("n1")
+    found = _document_counts(texts.where("label = 1"), None).where(both > LEAST_TOXIC) \
+        .orderBy(both.desc(), "entry").limit(10 * MOST_ENTRIES).collect()
+    toxic = {r["entry"]: (r["n0"], r["n1"]) for r in found}
+    clean = {r["entry"]: (r["n0"], r["n1"]) for r in _document_counts(texts.where("label = 0"), set(toxic)).toLocalIterator()}
+    sizes = Counter({(r["half"], r["label"]): r["count"] for r in texts.groupBy("half", "label").count().collect()})
+    return [_log_odds(*({e: sum(n[h] for h in halves) for e, n in counts.items()} for counts in (toxic, clean)),
+                      *(sum(sizes[h, label] for h in halves) for label in (1, 0)))
+            for halves in ((0,), (1,), (0, 1))]
+
+
 def fit_toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Fit on every labelled document: ``labelled`` has ``doc_id`` and ``label``,
-    each id once. One half teaches the lexicon, the other how far to trust it;
-    both teach the character model."""
+    each id once. All of them teach the lexicon, the character model and how far
+    to trust the lexicon. For the last, each half is read with a lexicon of the
+    other one, as a text says too much about words that it taught itself."""
     labelled = materialize(labelled, "labels")
     if labelled.count() <= MOST_SENT_LABELS:
         labelled = F.broadcast(labelled)
     texts = _fit_texts(documents_only(docs, id_col, text_col), labelled)
-    learn = texts.where("half = 0")
-    lexicon = _lexicon(learn.where("label = 1"), learn.where("label = 0"))
-    restorer = Restorer(with_words(_trigram_counts(texts), {e: v for e, v in lexicon.items() if e.isalpha()}))
-    model = ToxicityModel(lexicon, restorer, np.zeros(6))
-    rows = _features(texts.where("half = 1").select("doc_id", "text"), model).join(labelled, "doc_id")
-    return ToxicityModel(lexicon, restorer, fit_logistic(materialize(rows.select("features", "label"), "toxicity-features"), 6))
+    trigrams = _trigram_counts(texts)
+    first, second, whole = (
+        ToxicityModel(lexicon, Restorer(with_words(trigrams, {e: v for e, v in lexicon.items() if e.isalpha()})), np.zeros(6))
+        for lexicon in _lexicons(texts))
+    read = [_features(texts.where(F.col("half") == half).select("doc_id", "text"), other) for half, other in ((0, second), (1, first))]
+    rows = read[0].unionByName(read[1]).join(labelled, "doc_id")
+    whole.weights = fit_logistic(materialize(rows.select("features", "label"), "toxicity-features"), 6)
+    return whole
 
 
 def _features(docs: DataFrame, model: ToxicityModel) -> DataFrame:

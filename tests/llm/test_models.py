@@ -96,6 +96,15 @@ def test_toxicity_learns_from_all_labelled_texts(spark, tmp_path, monkeypatch):
     assert parted.lexicon == whole.lexicon and np.allclose(parted.weights, whole.weights)
 
 
+def test_every_toxic_text_teaches_the_lexicon(spark):
+    """Six texts have the insult, which is enough together but not in either half alone."""
+    rows = [(i, f"plain words {i % 50}" + (" dunce" if i % 50 == 7 else ""), int(i % 50 == 7)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    halves = docs.where("label = 1").groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(2))).count().collect()
+    assert max(r["count"] for r in halves) <= toxicity.LEAST_TOXIC
+    assert "dunce" in toxicity.fit_toxicity(docs, docs.select("doc_id", "label")).lexicon
+
+
 def test_quality_of_unseen_texts(spark, corpus, nothing):
     rng = np.random.default_rng(2)
     rows = [(i, " ".join(f"word{k}" for k in rng.integers(0, 300, 60)) if i % 2 else f"SPAM{i}!! " * 50, i % 2) for i in range(300)]
