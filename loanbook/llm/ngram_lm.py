@@ -201,6 +201,12 @@ def _frequent(counts: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     return 2 ** least, words[order], rows["n"].to_numpy()[order]
 
 
+def kept_counts(known: CountFilter, words: np.ndarray) -> np.ndarray:
+    """The filter's counts of ``words``. It is probed once for each doubling of a
+    count, so the most frequent words would cost most if each text asked again."""
+    return np.concatenate([np.zeros(0), *(known.counts(mix(words[i:i + 65_536])) for i in range(0, len(words), 65_536))])
+
+
 def chances(pair: np.ndarray, before: np.ndarray, single: np.ndarray, denominator: float) -> np.ndarray:
     """Probability of a word after another one, from counts rounded down: of the
     pair, of the word before and of the word itself. The word before is taken at
@@ -239,24 +245,26 @@ def score_texts(docs: DataFrame, training: Column | str, id_col: str = "doc_id",
     n_all, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     denominator = float(n_all + n_distinct + 1)
     _, words, word_counts = _frequent(counts)
-    frequent = spark.sparkContext.broadcast((words, word_counts))
+    frequent = spark.sparkContext.broadcast((words, word_counts, kept_counts(known, words)))
 
     def score(runs):
         hashes = WordHashes()
-        words, word_counts = frequent.value
+        words, word_counts, word_kept = frequent.value
         for ids, found in _together(runs, LOOKED_UP if len(known.slices) > 1 else 0):
             rows = {name: [] for name in ("n_tokens", "n_known", "base_score", "score", "rare")}
             tokens = [_tokens(t, hashes) for t in found]
             sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
             starts = np.cumsum(sizes) - sizes
             joined = np.concatenate(tokens)
-            single, pair = np.split(known.counts(np.concatenate([mix(joined), *(pair_hashes(t) for t in tokens)])), 2)
-            before = np.empty_like(single)
-            before[1:], before[starts] = single[:-1], single[starts + sizes - 1]
-            chance = chances(pair, before, single, denominator)
             at = np.minimum(np.searchsorted(words, joined), max(len(words) - 1, 0))
             common = words[at] == joined if len(words) else np.zeros(len(joined), bool)
             exact = np.where(common, word_counts[at] if len(words) else 0, 0)
+            seen = known.counts(np.concatenate([mix(joined[~common]), *(pair_hashes(t) for t in tokens)]))
+            single, pair = np.where(common, word_kept[at] if len(words) else 0.0, 0.0), seen[-len(joined):]
+            single[~common] = seen[:-len(joined)]
+            before = np.empty_like(single)
+            before[1:], before[starts] = single[:-1], single[starts + sizes - 1]
+            chance = chances(pair, before, single, denominator)
             rows["n_tokens"] = sizes
             rows["n_known"] = np.add.reduceat(common.astype(np.int64), starts)
             rows["base_score"] = np.add.reduceat(np.where(common, np.log10((exact + 1) / denominator), 0.0), starts)

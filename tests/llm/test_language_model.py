@@ -31,3 +31,17 @@ def test_unseen_texts_of_known_phrases_score_better_than_by_single_words(spark):
     docs = spark.createDataFrame([(i, " ".join(phrases[k] for k in rng.integers(0, 60, 12))) for i in range(300)], "doc_id bigint, text string")
     rows = ngram_lm.score_texts(docs, "doc_id < 250").where("doc_id >= 250").collect()
     assert len(rows) == 50 and all(r["base_score"] < r["score"] < 0 for r in rows)
+
+
+def test_frequent_words_are_looked_up_once():
+    class Filter:
+        asked = 0
+
+        def counts(self, hashes):
+            self.asked += len(hashes)
+            return (hashes % np.uint64(7)).astype(float)
+
+    known, words = Filter(), np.arange(150_000, dtype=np.uint64)
+    kept = ngram_lm.kept_counts(known, words)
+    assert known.asked == len(words) and (kept == ngram_lm.mix(words) % np.uint64(7)).all()
+    assert len(ngram_lm.kept_counts(known, words[:0])) == 0
