@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanbook.functions import ranking
-from loanbook.functions.ranking import exact_quantiles, running_totals
+from loanbook.functions.ranking import exact_medians, exact_quantiles, running_totals
 
 
 @pytest.mark.parametrize("rows_per_bucket", [1_000_000, 7])
@@ -65,3 +65,22 @@ def test_hashes_are_ranked_without_quantiles(spark, monkeypatch):
         assert [r["v_cum"] for r in sorted((r for r in got if r["g"] == g), key=lambda r: r["h"])] == list(range(1, 1501))
     sizes = [r["count"] for r in ranking._bucketize_hashes(df, "h", 30).groupBy(ranking.BUCKET_COL).count().collect()]
     assert len(sizes) == 30 and max(sizes) < 200
+
+
+@pytest.mark.parametrize("pivot_rows", [500_000, 900, 1])
+def test_medians_of_many_columns_match_numpy(spark, pivot_rows, monkeypatch):
+    if pivot_rows == 900:  # Pivots must do without ranking a whole column.
+        monkeypatch.setattr(ranking, "exact_quantiles", None)
+    rng = np.random.default_rng(7)
+    data = {"a": rng.normal(size=6000), "b": rng.integers(0, 3, 6000).astype(float), "c": np.full(6000, np.nan)}
+    data["d"] = np.where(rng.random(6000) < 0.3, np.nan, rng.normal(size=6000))
+    df = spark.createDataFrame([tuple(map(float, r)) for r in zip(*data.values())], "a double, b double, c double, d double")
+    got = exact_medians(df.repartition(3), list(data), pivot_rows=pivot_rows)
+    assert got.pop("c") == (0, None)
+    assert got == {k: ((~np.isnan(data[k])).sum(), np.nanmedian(data[k])) for k in got}
+
+
+def test_median_outside_its_pivots_is_still_found(spark, monkeypatch):
+    df = spark.range(4001).select(F.col("id").cast("double").alias("a"))
+    monkeypatch.setattr(type(df), "sample", lambda rows, *_, **__: rows.where("a < 900"))
+    assert exact_medians(df, ["a"], pivot_rows=900) == {"a": (4001, 2000.0)}
