@@ -55,3 +55,15 @@ def test_forest_learns_from_all_parts_and_scores_the_same_when_loaded(spark, tmp
 def test_forest_refuses_loans_without_a_value(spark):
     with pytest.raises(ValueError):
         FO.to_ranges(spark.sql("select 1d a, cast(null as double) b").toPandas(), [np.array([0.0]), np.array([0.0])])
+
+
+def test_each_tree_draws_its_own_loans_as_often_as_a_bootstrap():
+    cells = np.zeros(20_000 * 3, np.uint8)
+    _, firsts, starts, times = FO.with_draws(cells, 3, 40, [1, 2, 3])
+    drawn = np.zeros((40, 20_000))
+    for tree, first in enumerate(firsts):
+        places, often = FO.turned(starts, times, first * 3, len(cells))
+        assert (np.diff(places) > 0).all() and places[0] >= 0 and (places % 3 == 0).all()
+        drawn[tree, places // 3] = often
+    assert drawn.mean() == pytest.approx(1, abs=0.03) and drawn.var() == pytest.approx(1, abs=0.05)
+    assert np.abs(np.corrcoef(drawn) - np.eye(40)).max() < 0.05
